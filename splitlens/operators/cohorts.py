@@ -58,7 +58,9 @@ def first_sessions(flat: DataFrame, assigned: DataFrame) -> DataFrame:
         .groupBy("user_pseudo_id")
         .agg(F.min("event_time").alias("session_start"))
     )
-    return starts.join(participants(assigned), "user_pseudo_id", "left_semi")
+    return starts.join(participants(assigned), "user_pseudo_id", "left_semi").select(
+        "user_pseudo_id", "session_start"
+    )
 
 
 def participant_purchases(flat: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -138,7 +140,11 @@ def leaked_users(assigned: DataFrame, control: str, treatment: str) -> DataFrame
 
 def without_users(df: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of ``df`` whose user is not in ``users``; NULL users stay."""
-    keyed = df.where(F.col("user_pseudo_id").isNotNull()).join(users, "user_pseudo_id", "left_anti")
+    keyed = (
+        df.where(F.col("user_pseudo_id").isNotNull())
+        .join(users, "user_pseudo_id", "left_anti")
+        .select(*df.columns)
+    )
     return keyed.unionByName(df.where(F.col("user_pseudo_id").isNull()))
 
 

@@ -16,7 +16,7 @@ def anti_join_keep_nulls(df: DataFrame, ids: DataFrame, key: str, id_col: str |
     """Rows of ``df`` whose ``key`` is not listed in ``ids``; NULL keys stay."""
     id_col = id_col or key
     listed = ids.select(F.col(id_col).alias(key)).where(F.col(key).isNotNull())
-    with_key = df.where(F.col(key).isNotNull()).join(listed, key, "left_anti")
+    with_key = df.where(F.col(key).isNotNull()).join(listed, key, "left_anti").select(*df.columns)
     return with_key.unionByName(df.where(F.col(key).isNull()))
 
 

@@ -63,6 +63,7 @@ def rows_with_repeated_key(df: DataFrame, key: str) -> DataFrame:
     return (
         df.where(F.col(key).isNotNull())
         .join(repeated_keys(df, key), key, "left_semi")
+        .select(*df.columns)
         .orderBy(F.asc_nulls_last(key))
     )
 
