@@ -134,7 +134,7 @@ leaked AS (
   SELECT user_pseudo_id FROM asg CROSS JOIN exp
   WHERE user_group IN (exp.control_group, exp.treatment_group)
   GROUP BY user_pseudo_id HAVING count(DISTINCT user_group) = 2),
-lfb AS (SELECT * FROM ub WHERE user_pseudo_id IS NULL OR user_pseudo_id NOT IN (SELECT user_pseudo_id FROM leaked)),
+lfb AS (SELECT * FROM ub WHERE user_pseudo_id IS NULL OR user_pseudo_id NOT IN (SELECT user_pseudo_id FROM leaked WHERE user_pseudo_id IS NOT NULL)),
 exposed AS (SELECT * FROM lfb WHERE user_item_views > 0)"""
 
 FACTS = f"""pf AS (
@@ -161,7 +161,7 @@ nf AS (
          CASE WHEN isnan(logistics_ratio) THEN NULL ELSE logistics_ratio END AS logistics_ratio,
          {_norm('user_pseudo_id')} AS user_pseudo_id
   FROM pf),
-lff AS (SELECT * FROM nf WHERE user_pseudo_id IS NULL OR user_pseudo_id NOT IN (SELECT user_pseudo_id FROM leaked)),
+lff AS (SELECT * FROM nf WHERE user_pseudo_id IS NULL OR user_pseudo_id NOT IN (SELECT user_pseudo_id FROM leaked WHERE user_pseudo_id IS NOT NULL)),
 grp AS (
   SELECT transaction_id, order_status,
          count(*) OVER w AS n,
