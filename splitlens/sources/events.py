@@ -117,8 +117,12 @@ def traffic_source_medium() -> Column:
     return source_medium(mc["source"], mc["medium"])
 
 
-def flatten(events: DataFrame, property_key: str | Column) -> DataFrame:
-    """The flat event columns every report reads; text is copied unchanged."""
+def flatten(events: DataFrame, property_key: str | Column, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The flat event columns every report reads; text is copied unchanged.
+
+    ``extra`` adds further named columns computed from the raw event.
+    """
+    extra_cols = [c.alias(name) for name, c in (extra or {}).items()]
     return events.select(
         "event_date",
         event_time().alias("event_time"),
@@ -131,6 +135,7 @@ def flatten(events: DataFrame, property_key: str | Column) -> DataFrame:
         F.col("device.category").alias("category"),
         F.col("geo.city").alias("city"),
         traffic_source_medium().alias("source_medium"),
+        *extra_cols,
     )
 
 
