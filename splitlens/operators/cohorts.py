@@ -127,6 +127,41 @@ def user_behavior(flat: DataFrame, assigned: DataFrame) -> DataFrame:
     )
 
 
+def user_profiles(flat: DataFrame, control: str, treatment: str) -> DataFrame:
+    """One row per user of ``flat``: the set of groups recorded for them, the
+    behaviour totals and whether they sit in both test groups.
+
+    A single aggregation serves assignments, behaviour and leak detection.
+    The group set per user is bounded by the few distinct group values and
+    is combined map-side, so a heavy cookie never gathers in one task.
+    NULL users keep zero totals, as an equality join would give them.
+    """
+    prof = flat.groupBy("user_pseudo_id").agg(
+        F.collect_set("user_group").alias("groups"),
+        F.count_if(is_event("view_item")).alias("user_item_views"),
+        F.count_if(is_event("add_to_cart")).alias("user_carts"),
+        F.count_distinct(F.when(is_event("purchase"), F.col("transaction_id"))).alias("user_orders"),
+        F.sum(
+            F.when(is_event("purchase"), F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).cast(MONEY_DECIMAL)
+        ).alias("_revenue"),
+    )
+    known = F.col("user_pseudo_id").isNotNull()
+    return prof.where(F.size("groups") > 0).select(
+        "user_pseudo_id",
+        "groups",
+        F.when(known, F.col("user_item_views")).otherwise(0).cast("bigint").alias("user_item_views"),
+        F.when(known, F.col("user_carts")).otherwise(0).cast("bigint").alias("user_carts"),
+        F.when(known, F.col("user_orders")).otherwise(0).cast("bigint").alias("user_orders"),
+        F.when(known, F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0))).otherwise(0.0).alias("user_revenue"),
+        (F.array_contains("groups", control) & F.array_contains("groups", treatment)).alias("leaked"),
+    )
+
+
+def behavior_from_profiles(profiles: DataFrame) -> DataFrame:
+    """user_behavior rows: one per (user, recorded group) with the user's totals."""
+    return profiles.select(F.explode("groups").alias("user_group"), *BEHAVIOR_COLUMNS[1:], "leaked")
+
+
 def leaked_users(assigned: DataFrame, control: str, treatment: str) -> DataFrame:
     """Users recorded in both the control and the treatment group."""
     both = assigned.where(F.col("user_group").isin(control, treatment))

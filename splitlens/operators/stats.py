@@ -30,10 +30,14 @@ SUMMARY_COLUMNS = [
 
 
 def conversion_summary(behavior: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Six totals and four unrounded rates per group (and optional keys)."""
+    """Six totals and four unrounded rates per group (and optional keys).
+
+    ``behavior`` holds one row per (user, group), so distinct users are the
+    non-null user ids, counted without a distinct aggregation.
+    """
     keys = list(keys or [])
     agg = behavior.groupBy(*keys, "user_group").agg(
-        F.count_distinct("user_pseudo_id").alias("total_users"),
+        F.count("user_pseudo_id").alias("total_users"),
         F.coalesce(F.sum("user_item_views"), F.lit(0)).cast("bigint").alias("total_item_views"),
         F.coalesce(F.sum("user_carts"), F.lit(0)).cast("bigint").alias("total_carts"),
         F.coalesce(F.sum("user_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
@@ -90,7 +94,8 @@ def srm_columns(control_users: Column, treatment_users: Column, control_share: f
 
 
 def _distinct_users(in_group: Column) -> Column:
-    return F.count_distinct(F.when(in_group, F.col("user_pseudo_id")))
+    # Behaviour rows are unique per (user, group): a plain count is distinct.
+    return F.count(F.when(in_group, F.col("user_pseudo_id")))
 
 
 def srm_counts(behavior: DataFrame, control: str, treatment: str, keys: list[str] | None = None) -> DataFrame:

@@ -88,9 +88,17 @@ class Study:
         )
 
     # participants -----------------------------------------------------
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return cohorts.user_profiles(self.flat, self.exp.control_group, self.exp.treatment_group)
+
+    @cached_property
+    def _behavior_flagged(self) -> DataFrame:
+        return cohorts.behavior_from_profiles(self.profiles)
+
     @cached_property
     def assigned(self) -> DataFrame:
-        return cohorts.assignments(self.flat)
+        return self._behavior_flagged.select("user_pseudo_id", "user_group")
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -98,15 +106,17 @@ class Study:
 
     @cached_property
     def behavior(self) -> DataFrame:
-        return cohorts.user_behavior(self.flat, self.assigned)
+        return self._behavior_flagged.select(*cohorts.BEHAVIOR_COLUMNS)
 
     @cached_property
     def leaked(self) -> DataFrame:
-        return cohorts.leaked_users(self.assigned, self.exp.control_group, self.exp.treatment_group)
+        return self.profiles.where(F.col("leaked")).select("user_pseudo_id")
 
     @cached_property
     def leak_free(self) -> DataFrame:
-        return cohorts.without_users(self.behavior, self.leaked)
+        """Behaviour rows of users not in both groups; NULL users stay."""
+        keep = ~F.col("leaked") | F.col("user_pseudo_id").isNull()
+        return self._behavior_flagged.where(keep).select(*cohorts.BEHAVIOR_COLUMNS)
 
     @cached_property
     def exposed(self) -> DataFrame:
