@@ -84,3 +84,25 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sync date of the merged store: loads, unreadable documents, new orders and status changes."""
     return history.order_sync_audit(merged_store(spark, data_dir))
+
+
+def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cookies linked into people through the buyer phone of their orders."""
+    from splitlens.operators import identity
+    from splitlens.session import work_dir
+
+    tables = Tables(spark, data_dir)
+    work_dir(spark)
+    snapshot = history.order_snapshot_state(_all_versions(spark, data_dir))
+    edges = identity.purchase_phone_edges(tables.events(), snapshot)
+    return identity.identity_components(edges)
+
+
+def cross_device_leaks(spark: SparkSession, data_dir: str, experiment: str = "delivery_banner") -> DataFrame:
+    """People whose linked cookies sit in both groups of the test."""
+    from splitlens.operators import identity
+    from splitlens.plans.study import Study
+
+    s = Study.open(spark, data_dir, experiment)
+    components = identity_components(spark, data_dir)
+    return identity.cross_device_leaks(components, s.assigned, s.exp.control_group, s.exp.treatment_group)
