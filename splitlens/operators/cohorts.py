@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitlens.functions.columns import MONEY_DECIMAL
-from splitlens.operators.joins import left_join_nullable_key
+from splitlens.operators.joins import anti_join_keep_nulls, left_join_nullable_key
 
 PURCHASE_COLUMNS = [
     "user_pseudo_id",
@@ -175,12 +175,7 @@ def leaked_users(assigned: DataFrame, control: str, treatment: str) -> DataFrame
 
 def without_users(df: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of ``df`` whose user is not in ``users``; NULL users stay."""
-    keyed = (
-        df.where(F.col("user_pseudo_id").isNotNull())
-        .join(users, "user_pseudo_id", "left_anti")
-        .select(*df.columns)
-    )
-    return keyed.unionByName(df.where(F.col("user_pseudo_id").isNull()))
+    return anti_join_keep_nulls(df, users, "user_pseudo_id")
 
 
 def exposed(behavior: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from splitlens.config import Experiment, load_experiment
 from splitlens.operators import cohorts, orders as order_ops, quality, stats
-from splitlens.session import prepare
+from splitlens.session import prepare, work_dir
 from splitlens.sources.events import flatten, in_shards, read_events
 from splitlens.sources.orders import read_pull, read_versions
 
@@ -133,7 +133,14 @@ class Study:
 
     @cached_property
     def normalized_facts(self) -> DataFrame:
-        return quality.normalize_nulls(self.facts)
+        """Normalised facts, checkpointed to the shared work folder.
+
+        Every cleaning report starts from this table and joins it with keys
+        derived from itself; materialising it once keeps those plans small
+        and lets a lost executor resume from the checkpoint.
+        """
+        work_dir(self.spark)
+        return quality.normalize_nulls(self.facts).checkpoint(eager=True)
 
     @cached_property
     def leak_free_facts(self) -> DataFrame:
