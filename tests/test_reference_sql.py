@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from splitlens.plans import jobs, reference_sql
+from splitlens.plans import jobs, reference_sql, store_jobs
 from tests.conftest import assert_same_rows, data_root, duckdb_over
 
 PAIRS = {
@@ -19,6 +19,7 @@ PAIRS = {
     "negative_margin_orders": reference_sql.NEGATIVE_MARGIN_ORDERS_SQL,
     "order_status_counts": reference_sql.ORDER_STATUS_COUNTS_SQL,
     "tracking_gap": reference_sql.TRACKING_GAP_SQL,
+    "invalid_order_documents": reference_sql.INVALID_ORDER_DOCUMENTS_SQL,
     "assignments": reference_sql.ASSIGNMENTS_SQL,
     "first_sessions": reference_sql.FIRST_SESSIONS_SQL,
     "participant_purchases": reference_sql.PARTICIPANT_PURCHASES_SQL,
@@ -56,6 +57,15 @@ PAIRS = {
 
 FOLDERS = ["sf0.01", "odd"]
 
+# A larger sample for the main reports.
+LARGE = ["current_orders", "participant_facts", "unit_economics", "revenue_metrics", "experiment_verdict",
+         "clean_transaction_rows", "invalid_order_documents"]
+
+
+@pytest.mark.parametrize("name", LARGE)
+def test_matches_reference_sf01(spark, name):
+    test_matches_reference(spark, name, "sf0.1")
+
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(PAIRS))
@@ -63,5 +73,6 @@ def test_matches_reference(spark, name, folder):
     path = os.path.join(data_root(), folder)
     con = duckdb_over(path)
     expected = con.sql(PAIRS[name])
-    actual = getattr(jobs, name)(spark, path)
+    job = getattr(jobs, name, None) or getattr(store_jobs, name)
+    actual = job(spark, path)
     assert_same_rows(actual, expected)
