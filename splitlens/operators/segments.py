@@ -133,7 +133,9 @@ def bootstrap_arpu_ci(exposed_rows: DataFrame, control: str, treatment: str,
             for i, g in enumerate((control, treatment))
         ],
     )
-    diffs = sums.select((F.col("_s1") / F.col("_n1") - F.col("_s0") / F.col("_n0")).alias("_d"))
+    diffs = sums.select(
+        (F.try_divide(F.col("_s1"), F.col("_n1")) - F.try_divide(F.col("_s0"), F.col("_n0"))).alias("_d")
+    )
     ci = diffs.agg(
         F.percentile("_d", 0.025).alias("ci_low"), F.percentile("_d", 0.975).alias("ci_high")
     )

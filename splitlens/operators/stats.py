@@ -87,7 +87,7 @@ def srm_columns(control_users: Column, treatment_users: Column, control_share: f
     exp_t = n * F.lit(1.0 - control_share)
     chi = F.when(
         n > 0,
-        F.pow(control_users - exp_c, 2) / exp_c + F.pow(treatment_users - exp_t, 2) / exp_t,
+        F.try_divide(F.pow(control_users - exp_c, 2), exp_c) + F.try_divide(F.pow(treatment_users - exp_t, 2), exp_t),
     )
     p = chi_square_1df_p(chi)
     return [chi.alias("chi_square"), p.alias("p_value"), (p < F.lit(alpha)).alias("mismatch")]
@@ -124,12 +124,13 @@ def conversion_counts(summary: DataFrame, control: str, treatment: str, keys: li
 
 
 def ztest_columns(n1: Column, x1: Column, n2: Column, x2: Column, alpha: float) -> list[Column]:
-    p1 = x1 / n1
-    p2 = x2 / n2
-    pooled = (x1 + x2) / (n1 + n2)
+    # try_divide everywhere: an empty group must give NULL, not an error.
+    p1 = F.try_divide(x1, n1)
+    p2 = F.try_divide(x2, n2)
+    pooled = F.try_divide(x1 + x2, n1 + n2)
     valid = (n1 > 0) & (n2 > 0) & (pooled > 0) & (pooled < 1)
-    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
-    z = F.when(valid, (p1 - p2) / se)
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+    z = F.when(valid, F.try_divide(p1 - p2, se))
     p = two_sided_normal_p(z)
     return [z.alias("z"), p.alias("p_value"), (p < F.lit(alpha)).alias("significant")]
 
@@ -180,9 +181,9 @@ def revenue_ttest(exposed_rows: DataFrame, control: str, treatment: str, alpha:
             aggs.append(agg.alias(f"{prefix}_{name}"))
     m = rows.agg(*aggs)
     diff = F.col("t_mean") - F.col("c_mean")
-    se = F.sqrt(F.col("c_var") / F.col("c_n") + F.col("t_var") / F.col("t_n"))
+    se = F.sqrt(F.try_divide(F.col("c_var"), F.col("c_n")) + F.try_divide(F.col("t_var"), F.col("t_n")))
     ok = (F.col("c_n") >= 2) & (F.col("t_n") >= 2) & (se > 0)
-    t_stat = F.when(ok, diff / se)
+    t_stat = F.when(ok, F.try_divide(diff, se))
     p = two_sided_normal_p(t_stat)
     q = normal_quantile(1.0 - alpha / 2.0)
     return m.select(
@@ -222,7 +223,7 @@ def cuped_revenue(users: DataFrame, control: str, treatment: str) -> DataFrame:
         F.var_samp("pre_revenue").alias("_varx"),
         F.avg("pre_revenue").alias("_meanx"),
     ).select(
-        F.coalesce(F.when(F.col("_varx") > 0, F.col("_cov") / F.col("_varx")), F.lit(0.0)).alias("theta"),
+        F.coalesce(F.when(F.col("_varx") > 0, F.try_divide(F.col("_cov"), F.col("_varx"))), F.lit(0.0)).alias("theta"),
         "_meanx",
     )
     adjusted = attach_one_row(rows, pooled).withColumn(
@@ -259,16 +260,16 @@ def mde_power(summary: DataFrame, control: str, treatment: str, alpha: float) ->
     p_t = safe_ratio(F.col("treatment_converted"), F.col("treatment_users"))
     ok = p.isNotNull() & (p > 0) & (p < 1) & (n_c > 0) & (n_t > 0)
     z_a = normal_quantile(1.0 - alpha / 2.0)
-    se0 = F.sqrt(p * (F.lit(1.0) - p) * (F.lit(1.0) / n_c + F.lit(1.0) / n_t))
+    se0 = F.sqrt(p * (F.lit(1.0) - p) * (F.try_divide(F.lit(1.0), n_c) + F.try_divide(F.lit(1.0), n_t)))
     mde = F.when(ok, F.lit(z_a + POWER_Z) * se0)
     d = p_t - p
-    power = F.when(ok, normal_cdf(F.abs(d) / se0 - F.lit(z_a)))
+    power = F.when(ok, normal_cdf(F.try_divide(F.abs(d), se0) - F.lit(z_a)))
     return counts.select(
         F.when(ok, p).alias("control_rate"),
         "control_users",
         "treatment_users",
         mde.alias("mde_absolute"),
-        F.when(ok, mde / p).alias("mde_relative"),
+        F.when(ok, F.try_divide(mde, p)).alias("mde_relative"),
         power.alias("achieved_power"),
     )
 
