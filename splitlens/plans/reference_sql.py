@@ -498,3 +498,315 @@ REVENUE_TTEST_SQL = _with(EXP, EVENTS, COHORT, _TTEST_MOMENTS) + f"""SELECT cn A
        CASE WHEN ok THEN diff - {Z_975} * se END AS ci_low,
        CASE WHEN ok THEN diff + {Z_975} * se END AS ci_high
 FROM t"""
+
+
+# Monitoring and history reports -------------------------------------------
+
+_LOCAL = "CAST(timezone(exp.time_zone, timezone('UTC', make_timestamp(w.event_timestamp))) AS DATE)"
+
+ALL_EVENTS = f"""allev AS (
+  SELECT w.*, {_LOCAL} AS local_date FROM web_events w CROSS JOIN exp)"""
+
+LATE_EVENTS_SQL = _with(EXP, ALL_EVENTS) + """SELECT user_pseudo_id, event_name, make_timestamp(event_timestamp) AS event_time,
+       local_date, event_date, CAST(date_diff('day', local_date, event_date) AS INTEGER) AS days_late
+FROM allev WHERE event_date > local_date"""
+
+SHARD_LATENESS_PROFILE_SQL = _with(EXP, ALL_EVENTS) + """SELECT event_date, count(*) AS rows,
+       count_if(local_date = event_date) AS on_time, count_if(local_date < event_date) AS late,
+       count_if(local_date > event_date) AS early,
+       CAST(count_if(local_date < event_date) AS DOUBLE) / count(*) AS late_share,
+       count(DISTINCT user_pseudo_id) AS distinct_users
+FROM allev GROUP BY event_date"""
+
+DEDUPE_EVENT_SHARDS_SQL = "SELECT DISTINCT * FROM web_events"
+
+STREAM_EVENT_INGEST_SQL = "SELECT * FROM web_events"
+
+STREAM_DAILY_EVENT_COUNTS_SQL = _with(EXP, ALL_EVENTS) + """SELECT local_date, event_name, count(*) AS events,
+       count(DISTINCT user_pseudo_id) AS users
+FROM allev GROUP BY local_date, event_name"""
+
+HEAVIEST_USERS_SQL = _with(EXP, EVENTS) + """SELECT user_pseudo_id, events, active_days, groups,
+       CAST(events AS DOUBLE) / (SELECT count(*) FROM ev) AS share, CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (ORDER BY events DESC) AS rnk
+      FROM (SELECT user_pseudo_id, count(*) AS events, count(DISTINCT event_date) AS active_days,
+                   count(DISTINCT user_group) AS groups
+            FROM ev GROUP BY user_pseudo_id))
+WHERE rnk <= 20"""
+
+_WINDOW_RAW = """wraw AS (
+  SELECT w.*, list_filter(w.user_properties, lambda x: x.key = exp.property_key)[1].value.string_value AS user_group,
+         len(list_filter(w.user_properties, lambda x: x.key = exp.property_key)) AS n_group_entries,
+         list_filter(w.event_params, lambda x: x.key = 'page_location')[1].value.string_value AS page_location
+  FROM web_events w CROSS JOIN exp
+  WHERE w.event_date BETWEEN exp.start_date AND exp.end_date)"""
+
+TOP_LANDING_PAGES_SQL = _with(EXP, _WINDOW_RAW) + """SELECT user_group, page_path, sessions, users, CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY user_group ORDER BY sessions DESC) AS rnk
+      FROM (SELECT user_group, regexp_extract(page_location, '^[^?#]*', 0) AS page_path,
+                   count(*) AS sessions, count(DISTINCT user_pseudo_id) AS users
+            FROM wraw WHERE event_name = 'session_start' AND user_group IS NOT NULL
+            GROUP BY 1, 2))
+WHERE rnk <= 10"""
+
+CONFLICTING_GROUP_EVENTS_SQL = _with(EXP, _WINDOW_RAW) + """SELECT user_pseudo_id, event_name, make_timestamp(event_timestamp) AS event_time,
+       group_values
+FROM (SELECT *, list_transform(list_filter(user_properties, lambda x: x.key = exp.property_key),
+                               lambda x: x.value.string_value) AS group_values
+      FROM wraw CROSS JOIN exp)
+WHERE len(group_values) >= 2
+  AND len(list_distinct(list_transform(group_values, lambda v: coalesce('=' || v, '')))) > 1"""
+
+GROUP_PROPERTY_COVERAGE_SQL = _with(EXP, EVENTS, COHORT, _WINDOW_RAW) + """SELECT a.user_group, w.event_name, count(*) AS events,
+       count_if(w.n_group_entries > 0) AS tagged,
+       CAST(count_if(w.n_group_entries > 0) AS DOUBLE) / count(*) AS tagged_share,
+       count(DISTINCT w.user_pseudo_id) AS users
+FROM wraw w JOIN asg a ON w.user_pseudo_id = a.user_pseudo_id
+GROUP BY a.user_group, w.event_name"""
+
+_STRIPPED_TXN = f"regexp_replace(transaction_id, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
+
+PURCHASE_EVENT_ANOMALIES_SQL = _with(EXP, EVENTS) + f"""SELECT user_pseudo_id, transaction_id, event_time, purchase_revenue, reason
+FROM (SELECT *, CASE WHEN transaction_id IS NULL OR {_STRIPPED_TXN} = '' THEN 'missing_transaction'
+                     WHEN purchase_revenue IS NULL THEN 'missing_revenue'
+                     WHEN purchase_revenue <= 0 THEN 'zero_revenue'
+                     WHEN rn > 1 THEN 'repeat_fire' END AS reason
+      FROM (SELECT *, row_number() OVER (PARTITION BY user_pseudo_id, transaction_id
+                                         ORDER BY event_time, purchase_revenue DESC NULLS LAST) AS rn
+            FROM ev WHERE event_name = 'purchase'))
+WHERE reason IS NOT NULL"""
+
+DAILY_GROUP_METRICS_SQL = _with(EXP, EVENTS, COHORT) + f"""SELECT CAST(timezone(exp.time_zone, timezone('UTC', e.event_time)) AS DATE) AS local_date,
+       u.user_group,
+       count(DISTINCT e.user_pseudo_id) AS active_users,
+       count(DISTINCT CASE WHEN e.event_name = 'view_item' THEN e.user_pseudo_id END) AS viewers,
+       count(DISTINCT CASE WHEN e.event_name = 'purchase' AND e.transaction_id IS NOT NULL THEN e.user_pseudo_id END) AS buyers,
+       count(DISTINCT CASE WHEN e.event_name = 'purchase' THEN e.transaction_id END) AS orders,
+       coalesce({_money("CASE WHEN e.event_name = 'purchase' THEN coalesce(e.purchase_revenue, 0) END")}, 0.0) AS revenue
+FROM ev e
+JOIN (SELECT DISTINCT l.user_pseudo_id, l.user_group FROM lfb l CROSS JOIN exp
+      WHERE l.user_group IN (exp.control_group, exp.treatment_group)) u ON e.user_pseudo_id = u.user_pseudo_id
+CROSS JOIN exp
+GROUP BY 1, 2"""
+
+
+def _first(col: str, expr: str) -> str:
+    return (
+        f"first_value({expr}) OVER (PARTITION BY user_pseudo_id ORDER BY event_time, {expr} NULLS FIRST "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {col}"
+    )
+
+
+SEGMENT_CONVERSION_SQL = _with(EXP, EVENTS, COHORT).rstrip() + f""",
+fr AS (
+  SELECT DISTINCT user_pseudo_id, {_first('category', 'category')}, {_first('source_medium', 'source_medium')},
+         {_first('city', _norm('city'))}
+  FROM ev),
+su AS (
+  SELECT x.user_pseudo_id, x.user_group, x.user_orders, fr.category, fr.source_medium, fr.city
+  FROM exposed x JOIN fr ON x.user_pseudo_id = fr.user_pseudo_id CROSS JOIN exp
+  WHERE x.user_group IN (exp.control_group, exp.treatment_group)),
+st AS (
+  SELECT 'category' AS dimension, category AS segment, user_group, user_pseudo_id, user_orders FROM su
+  UNION ALL SELECT 'source_medium', source_medium, user_group, user_pseudo_id, user_orders FROM su
+  UNION ALL SELECT 'city', city, user_group, user_pseudo_id, user_orders FROM su)
+SELECT dimension, segment, user_group, count(DISTINCT user_pseudo_id) AS users,
+       count(DISTINCT CASE WHEN user_orders > 0 THEN user_pseudo_id END) AS converted_users,
+       CAST(count(DISTINCT CASE WHEN user_orders > 0 THEN user_pseudo_id END) AS DOUBLE)
+         / count(DISTINCT user_pseudo_id) AS conversion_rate
+FROM st GROUP BY 1, 2, 3"""
+
+DAILY_SRM_SQL = _with(EXP, EVENTS, COHORT).rstrip() + f""",
+fd AS (
+  SELECT CAST(timezone(exp.time_zone, timezone('UTC', f.t)) AS DATE) AS first_date, l.user_group, l.user_pseudo_id,
+         exp.control_group, exp.treatment_group, exp.control_share AS s, exp.alpha
+  FROM lfb l JOIN (SELECT user_pseudo_id, min(event_time) AS t FROM ev GROUP BY 1) f ON l.user_pseudo_id = f.user_pseudo_id
+  CROSS JOIN exp
+  WHERE l.user_group IN (exp.control_group, exp.treatment_group)),
+dn AS (
+  SELECT first_date, count(DISTINCT CASE WHEN user_group = control_group THEN user_pseudo_id END) AS c,
+         count(DISTINCT CASE WHEN user_group = treatment_group THEN user_pseudo_id END) AS t,
+         any_value(s) AS s, any_value(alpha) AS alpha
+  FROM fd GROUP BY first_date),
+dc AS (
+  SELECT *, CASE WHEN c + t > 0 THEN pow(c - (c + t) * s, 2) / ((c + t) * s)
+                                   + pow(t - (c + t) * (1 - s), 2) / ((c + t) * (1 - s)) END AS chi_square
+  FROM dn)
+SELECT first_date, c AS control_users, t AS treatment_users, chi_square,
+       {_erfc('sqrt(chi_square / 2)')} AS p_value, {_erfc('sqrt(chi_square / 2)')} < alpha AS mismatch
+FROM dc"""
+
+MDE_POWER_SQL = _with(EXP, EVENTS, COHORT, SUMMARY, ZTEST).rstrip() + f""",
+mk AS (
+  SELECT *, p1 AS p, p1 IS NOT NULL AND p1 > 0 AND p1 < 1 AND control_users > 0 AND treatment_users > 0 AS ok,
+         sqrt(p1 * (1 - p1) * (1.0 / NULLIF(control_users, 0) + 1.0 / NULLIF(treatment_users, 0))) AS se0
+  FROM zp)
+SELECT CASE WHEN ok THEN p END AS control_rate, control_users, treatment_users,
+       CASE WHEN ok THEN ({Z_975} + 0.841621) * se0 END AS mde_absolute,
+       CASE WHEN ok THEN ({Z_975} + 0.841621) * se0 / p END AS mde_relative,
+       CASE WHEN ok THEN 1 - {_erfc(f'(abs(p2 - p) / se0 - {Z_975}) / sqrt(2.0)')} / 2 END AS achieved_power
+FROM mk"""
+
+CUPED_REVENUE_SQL = _with(EXP, EVENTS, COHORT).rstrip() + f""",
+pre AS (
+  SELECT w.user_pseudo_id,
+         CAST(sum(CAST(coalesce(w.ecommerce.purchase_revenue, 0) AS DECIMAL(28,6))) AS DOUBLE) AS x
+  FROM web_events w CROSS JOIN exp
+  WHERE w.event_name = 'purchase' AND w.event_date BETWEEN exp.start_date - 7 AND exp.start_date - 1
+  GROUP BY 1),
+cu AS (
+  SELECT e.user_group, e.user_revenue AS y, coalesce(pre.x, 0.0) AS x
+  FROM exposed e LEFT JOIN pre ON e.user_pseudo_id = pre.user_pseudo_id CROSS JOIN exp
+  WHERE e.user_group IN (exp.control_group, exp.treatment_group)),
+th AS (SELECT coalesce(CASE WHEN var_samp(x) > 0 THEN covar_samp(x, y) / var_samp(x) END, 0.0) AS theta,
+              avg(x) AS mx FROM cu),
+adj AS (SELECT cu.*, th.theta, cu.y - th.theta * (cu.x - th.mx) AS ya FROM cu CROSS JOIN th),
+pg AS (SELECT user_group, count(*) AS users, avg(y) AS mean_revenue, var_samp(y) AS var_revenue,
+              avg(ya) AS mean_adjusted, var_samp(ya) AS var_adjusted, any_value(theta) AS theta
+       FROM adj GROUP BY user_group)
+SELECT pg.*, (SELECT max(CASE WHEN user_group = exp.treatment_group THEN mean_adjusted END)
+                   - max(CASE WHEN user_group = exp.control_group THEN mean_adjusted END) FROM pg CROSS JOIN exp) AS diff_adjusted
+FROM pg"""
+
+# Whole-store history ------------------------------------------------------
+
+PULL_DAYS = "pull_days AS (SELECT DISTINCT CAST(pulled_at AS DATE) AS d FROM crm_daily_pull)"
+
+MERGED_STORE = f"""{PULL_DAYS},
+store AS (
+  SELECT raw_content, updated_at, sync_date FROM crm_order_versions WHERE sync_date NOT IN (SELECT d FROM pull_days)
+  UNION ALL
+  SELECT DISTINCT raw_content, pulled_at, CAST(pulled_at AS DATE) FROM crm_daily_pull)"""
+
+SYNC_ORDERS_SQL = _with(MERGED_STORE) + "SELECT * FROM store"
+
+_ID_TEXT = "json_extract_string(doc, '$.id')"
+
+
+def _typed(source: str) -> str:
+    return f"""tdocs AS (
+  SELECT raw_content, updated_at,
+         CASE WHEN json_valid(raw_content) AND json_type(raw_content) = 'OBJECT' THEN CAST(raw_content AS JSON) END AS doc
+  FROM {source}),
+typed AS (
+  SELECT raw_content, updated_at,
+         CASE WHEN regexp_full_match({_ID_TEXT}, '-?[0-9]+') THEN CAST({_ID_TEXT} AS BIGINT) END AS crm_order_id,
+         {_text('$.source_uuid')} AS site_order_id,
+         {_text('$.status.name')} AS order_status,
+         timezone('UTC', {_CREATED_UTC}) AS created_at,
+         TRY_CAST(json_extract_string(doc, '$.grand_total') AS DOUBLE) AS revenue,
+         {_text('$.shipping.delivery_service.source_name')} AS delivery_service,
+         {_text('$.buyer.phone')} AS phone
+  FROM tdocs WHERE doc IS NOT NULL),
+vers AS (SELECT * FROM typed WHERE crm_order_id IS NOT NULL),
+snap AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crm_order_id ORDER BY updated_at DESC, raw_content DESC) AS rn,
+                        count(*) OVER (PARTITION BY crm_order_id) AS version_count
+                 FROM vers) WHERE rn = 1),
+dedup AS (
+  SELECT crm_order_id, updated_at, order_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY crm_order_id, updated_at ORDER BY raw_content DESC) AS rn FROM vers)
+  WHERE rn = 1),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(order_status) OVER w IS NOT DISTINCT FROM order_status
+                 THEN 0 ELSE 1 END AS new_run
+  FROM dedup WINDOW w AS (PARTITION BY crm_order_id ORDER BY updated_at)),
+runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY crm_order_id ORDER BY updated_at ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+hist AS (
+  SELECT crm_order_id, run, any_value(order_status) AS order_status, min(updated_at) AS valid_from, count(*) AS versions
+  FROM runs GROUP BY crm_order_id, run),
+hist2 AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY crm_order_id ORDER BY valid_from) AS valid_to,
+         lag(order_status) OVER (PARTITION BY crm_order_id ORDER BY valid_from) AS prev_status,
+         lag(valid_from) OVER (PARTITION BY crm_order_id ORDER BY valid_from) AS prev_from
+  FROM hist)"""
+
+
+_ALL_VERSIONS = """allv AS (
+  SELECT raw_content, updated_at FROM crm_order_versions
+  UNION ALL SELECT raw_content, pulled_at FROM crm_daily_pull)"""
+
+ORDER_SNAPSHOT_SQL = _with(_ALL_VERSIONS, _typed("allv")) + """SELECT crm_order_id, site_order_id, order_status, created_at, revenue,
+       updated_at, version_count
+FROM snap"""
+
+ORDER_STATUS_HISTORY_SQL = _with(_ALL_VERSIONS, _typed("allv")) + """SELECT crm_order_id, order_status, valid_from, valid_to,
+       valid_to IS NULL AS is_current, versions
+FROM hist2"""
+
+ORDER_STATUS_TRANSITIONS_SQL = _with(_ALL_VERSIONS, _typed("allv")) + """SELECT CASE WHEN run > 1 THEN prev_status END AS from_status,
+       order_status AS to_status, count(DISTINCT crm_order_id) AS orders, count(*) AS transitions,
+       median(CASE WHEN run > 1 THEN (epoch_us(valid_from) - epoch_us(prev_from)) / 3600000000.0 END) AS median_hours
+FROM hist2 GROUP BY 1, 2"""
+
+ORDER_SYNC_AUDIT_SQL = _with(MERGED_STORE, _typed("store")).rstrip() + """,
+sd AS (
+  SELECT s.sync_date, count(*) AS versions,
+         count_if(NOT coalesce(json_valid(s.raw_content) AND json_type(s.raw_content) = 'OBJECT'
+                               AND regexp_full_match(json_extract_string(s.raw_content, '$.id'), '-?[0-9]+'), false)) AS invalid,
+         count(DISTINCT CASE WHEN json_valid(s.raw_content) AND json_type(s.raw_content) = 'OBJECT'
+                              AND regexp_full_match(json_extract_string(s.raw_content, '$.id'), '-?[0-9]+')
+                             THEN CAST(json_extract_string(s.raw_content, '$.id') AS BIGINT) END) AS orders
+  FROM store s GROUP BY s.sync_date),
+nw AS (SELECT CAST(min(updated_at) AS DATE) AS d, crm_order_id FROM vers GROUP BY crm_order_id),
+ch AS (SELECT CAST(valid_from AS DATE) AS d, count(*) AS n FROM hist2 WHERE run > 1 GROUP BY 1)
+SELECT sd.sync_date, sd.versions, sd.invalid, sd.orders,
+       CAST(coalesce((SELECT count(*) FROM nw WHERE nw.d = sd.sync_date), 0) AS BIGINT) AS new_orders,
+       CAST(coalesce((SELECT n FROM ch WHERE ch.d = sd.sync_date), 0) AS BIGINT) AS status_changes
+FROM sd"""
+
+DELIVERY_SERVICE_PERFORMANCE_SQL = _with(_ALL_VERSIONS, _typed("allv")).rstrip() + """,
+rc AS (
+  SELECT crm_order_id, min(valid_from) AS received_at FROM hist2 WHERE order_status = 'ПОЛУЧЕН' GROUP BY 1)
+SELECT s.delivery_service, count(*) AS orders,
+       count_if(s.order_status = 'ПОЛУЧЕН') AS received,
+       count_if(s.order_status = 'canceled') AS cancelled,
+       CAST(count_if(s.order_status = 'ПОЛУЧЕН') AS DOUBLE) / count(*) AS received_share,
+       CAST(count_if(s.order_status = 'canceled') AS DOUBLE) / count(*) AS cancelled_share,
+       median(CASE WHEN s.order_status = 'ПОЛУЧЕН' AND s.created_at IS NOT NULL
+                   THEN (epoch_us(rc.received_at) - epoch_us(s.created_at)) / 86400000000.0 END) AS median_days_to_receipt
+FROM snap s LEFT JOIN rc ON rc.crm_order_id = s.crm_order_id
+GROUP BY s.delivery_service"""
+
+_PHONE = f"regexp_replace(phone, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
+
+CUSTOMER_ORDER_HISTORY_SQL = _with(_ALL_VERSIONS, _typed("allv")) + f"""SELECT p AS phone, count(DISTINCT crm_order_id) AS orders,
+       count(DISTINCT CASE WHEN order_status = 'ПОЛУЧЕН' THEN crm_order_id END) AS received_orders,
+       count(DISTINCT CASE WHEN order_status = 'canceled' THEN crm_order_id END) AS cancelled_orders,
+       coalesce({_money("CASE WHEN order_status = 'ПОЛУЧЕН' THEN coalesce(revenue, 0) END")}, 0.0) AS received_revenue,
+       count(DISTINCT site_order_id) AS site_orders, min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM (SELECT *, {_PHONE} AS p FROM snap) WHERE p IS NOT NULL AND p <> ''
+GROUP BY p"""
+
+SESSIONIZE_BY_INACTIVITY_SQL = _with(EXP).rstrip() + """,
+sw AS (
+  SELECT w.user_pseudo_id, w.event_timestamp AS ts, w.event_name, w.ecommerce.transaction_id AS transaction_id
+  FROM web_events w CROSS JOIN exp WHERE w.event_date BETWEEN exp.start_date AND exp.end_date),
+sm AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM sw WINDOW w AS (PARTITION BY user_pseudo_id ORDER BY ts)),
+si AS (SELECT *, sum(s) OVER (PARTITION BY user_pseudo_id ORDER BY ts, s DESC ROWS UNBOUNDED PRECEDING) AS session_index FROM sm)
+SELECT user_pseudo_id, CAST(session_index AS BIGINT) AS session_index, make_timestamp(min(ts)) AS session_start,
+       make_timestamp(max(ts)) AS session_end, count(*) AS events,
+       count(DISTINCT CASE WHEN event_name = 'purchase' THEN transaction_id END) AS purchases
+FROM si GROUP BY user_pseudo_id, session_index"""
+
+EXPERIMENT_OVERLAP_SQL = """WITH e AS (SELECT * FROM experiments),
+ea AS (
+  SELECT DISTINCT e.experiment_key, w.user_pseudo_id,
+         list_filter(w.user_properties, lambda x: x.key = e.property_key)[1].value.string_value AS g,
+         e.control_group, e.treatment_group
+  FROM web_events w JOIN e ON w.event_date BETWEEN e.start_date AND e.end_date
+  WHERE w.user_pseudo_id IS NOT NULL),
+grp AS (
+  SELECT experiment_key, user_pseudo_id, CASE WHEN count(DISTINCT g) > 1 THEN 'both' ELSE max(g) END AS grp
+  FROM ea WHERE g IN (control_group, treatment_group) GROUP BY 1, 2),
+pairs AS (SELECT a.experiment_key AS ka, b.experiment_key AS kb FROM e a JOIN e b ON a.experiment_key < b.experiment_key),
+u AS (SELECT DISTINCT p.ka, p.kb, g.user_pseudo_id FROM pairs p JOIN grp g ON g.experiment_key IN (p.ka, p.kb))
+SELECT u.ka AS experiment_a, ga.grp AS group_a, u.kb AS experiment_b, gb.grp AS group_b,
+       count(DISTINCT u.user_pseudo_id) AS users
+FROM u
+LEFT JOIN grp ga ON ga.experiment_key = u.ka AND ga.user_pseudo_id = u.user_pseudo_id
+LEFT JOIN grp gb ON gb.experiment_key = u.kb AND gb.user_pseudo_id = u.user_pseudo_id
+GROUP BY 1, 2, 3, 4"""

@@ -67,7 +67,9 @@ def all_experiment_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _experiment_groups(study: Study) -> DataFrame:
     """Each participant's group: the control or treatment value, or 'both'."""
     e = study.exp
-    rows = study.assigned.where(F.col("user_group").isin(e.control_group, e.treatment_group))
+    rows = study.assigned.where(
+        F.col("user_group").isin(e.control_group, e.treatment_group) & F.col("user_pseudo_id").isNotNull()
+    )
     return rows.groupBy("user_pseudo_id").agg(
         F.when(F.count_distinct("user_group") > 1, F.lit("both")).otherwise(F.max("user_group")).alias("grp")
     )

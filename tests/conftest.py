@@ -66,6 +66,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return _norm_value(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from splitlens.plans import jobs, reference_sql, store_jobs
+from splitlens.plans import jobs, monitor_jobs, reference_sql, store_jobs, stream_jobs, suite
 from tests.conftest import assert_same_rows, data_root, duckdb_over
 
 PAIRS = {
@@ -53,6 +53,31 @@ PAIRS = {
     "city_value_counts": reference_sql.CITY_VALUE_COUNTS_SQL,
     "revenue_reconciliation": reference_sql.REVENUE_RECONCILIATION_SQL,
     "revenue_ttest": reference_sql.REVENUE_TTEST_SQL,
+    "late_events": reference_sql.LATE_EVENTS_SQL,
+    "shard_lateness_profile": reference_sql.SHARD_LATENESS_PROFILE_SQL,
+    "dedupe_event_shards": reference_sql.DEDUPE_EVENT_SHARDS_SQL,
+    "stream_event_ingest": reference_sql.STREAM_EVENT_INGEST_SQL,
+    "stream_daily_event_counts": reference_sql.STREAM_DAILY_EVENT_COUNTS_SQL,
+    "heaviest_users": reference_sql.HEAVIEST_USERS_SQL,
+    "top_landing_pages": reference_sql.TOP_LANDING_PAGES_SQL,
+    "conflicting_group_events": reference_sql.CONFLICTING_GROUP_EVENTS_SQL,
+    "group_property_coverage": reference_sql.GROUP_PROPERTY_COVERAGE_SQL,
+    "purchase_event_anomalies": reference_sql.PURCHASE_EVENT_ANOMALIES_SQL,
+    "daily_group_metrics": reference_sql.DAILY_GROUP_METRICS_SQL,
+    "segment_conversion": reference_sql.SEGMENT_CONVERSION_SQL,
+    "daily_srm": reference_sql.DAILY_SRM_SQL,
+    "mde_power": reference_sql.MDE_POWER_SQL,
+    "cuped_revenue": reference_sql.CUPED_REVENUE_SQL,
+    "sync_orders": reference_sql.SYNC_ORDERS_SQL,
+    "stream_order_sync": reference_sql.SYNC_ORDERS_SQL,
+    "order_snapshot": reference_sql.ORDER_SNAPSHOT_SQL,
+    "order_status_history": reference_sql.ORDER_STATUS_HISTORY_SQL,
+    "order_status_transitions": reference_sql.ORDER_STATUS_TRANSITIONS_SQL,
+    "order_sync_audit": reference_sql.ORDER_SYNC_AUDIT_SQL,
+    "delivery_service_performance": reference_sql.DELIVERY_SERVICE_PERFORMANCE_SQL,
+    "customer_order_history": reference_sql.CUSTOMER_ORDER_HISTORY_SQL,
+    "sessionize_by_inactivity": reference_sql.SESSIONIZE_BY_INACTIVITY_SQL,
+    "experiment_overlap": reference_sql.EXPERIMENT_OVERLAP_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
@@ -73,6 +98,6 @@ def test_matches_reference(spark, name, folder):
     path = os.path.join(data_root(), folder)
     con = duckdb_over(path)
     expected = con.sql(PAIRS[name])
-    job = getattr(jobs, name, None) or getattr(store_jobs, name)
+    job = next(getattr(m, name) for m in (jobs, monitor_jobs, store_jobs, stream_jobs, suite) if hasattr(m, name))
     actual = job(spark, path)
     assert_same_rows(actual, expected)
