@@ -51,15 +51,27 @@ class Tables:
 class Study:
     """Intermediate results of one experiment over one set of tables."""
 
-    def __init__(self, tables: Tables, experiment: Experiment, flat: DataFrame | None = None):
+    def __init__(self, tables: Tables, experiment: Experiment, flat: DataFrame | None = None,
+                 materialize: bool = False):
+        """``materialize`` checkpoints the derived tables that many reports
+        share (current orders, per-user profiles), for runs that build
+        several reports from one study."""
         self.tables = tables
         self.exp = experiment
         self._flat = flat
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        work_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> "Study":
+    def open(cls, spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT,
+             materialize: bool = False) -> "Study":
         tables = Tables(spark, data_dir)
-        return cls(tables, tables.experiment(experiment))
+        return cls(tables, tables.experiment(experiment), materialize=materialize)
 
     @property
     def spark(self) -> SparkSession:
@@ -78,9 +90,9 @@ class Study:
     # orders -----------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        return order_ops.current_orders(
+        return self._keep(order_ops.current_orders(
             self.tables.versions(), self.exp.time_zone, self.exp.start_date, self.exp.end_date
-        )
+        ))
 
     def order_versions(self) -> DataFrame:
         return order_ops.order_versions(
@@ -90,7 +102,7 @@ class Study:
     # participants -----------------------------------------------------
     @cached_property
     def profiles(self) -> DataFrame:
-        return cohorts.user_profiles(self.flat, self.exp.control_group, self.exp.treatment_group)
+        return self._keep(cohorts.user_profiles(self.flat, self.exp.control_group, self.exp.treatment_group))
 
     @cached_property
     def _behavior_flagged(self) -> DataFrame:
@@ -172,7 +184,7 @@ class Study:
         return experiment_verdict(self)
 
     def with_window(self, start: dt.date, end: dt.date) -> "Study":
-        return Study(self.tables, self.exp.with_window(start, end))
+        return Study(self.tables, self.exp.with_window(start, end), materialize=self.materialize)
 
     def group_users(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` in the control or treatment group only."""

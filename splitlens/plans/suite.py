@@ -9,6 +9,7 @@ so a lost executor recomputes from the checkpoint, not from the source.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from splitlens.sources import store
 from splitlens.sources.events import FLAT_COLUMNS, flatten, group_of
 
 
+# Reports written at the same time by the suite.
+REPORT_WRITERS = 4
+
+
 def shared_flat_events(tables: Tables, experiments: list[Experiment]) -> DataFrame:
     """Flat events of all the experiments' windows, one group column per
     experiment (``group_0``, ``group_1``, ...), read once and checkpointed."""
@@ -37,14 +42,15 @@ def shared_flat_events(tables: Tables, experiments: list[Experiment]) -> DataFra
     return flat.checkpoint(eager=True)
 
 
-def study_from_shared(tables: Tables, shared: DataFrame, experiments: list[Experiment], i: int) -> Study:
+def study_from_shared(tables: Tables, shared: DataFrame, experiments: list[Experiment], i: int,
+                      materialize: bool = False) -> Study:
     e = experiments[i]
     flat = (
         shared.where(F.col("event_date").between(F.lit(e.start_date), F.lit(e.end_date)))
         .withColumn("user_group", F.col(f"group_{i}"))
         .select(*FLAT_COLUMNS)
     )
-    return Study(tables, e, flat=flat)
+    return Study(tables, e, flat=flat, materialize=materialize)
 
 
 def all_experiment_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +114,7 @@ def clean_transactions_job(spark: SparkSession, data_dir: str, out_dir: str,
     and ``negative_margin_orders``; the negative-margin orders are only
     reported, never removed. Returns the clean table as written.
     """
-    s = Study.open(spark, data_dir, experiment)
+    s = Study.open(spark, data_dir, experiment, materialize=True)
     outputs = {
         "clean": s.clean.select(*FACT_COLUMNS),
         "missing_in_crm": reports.missing_in_crm(s.purchases, s.orders),
@@ -161,12 +167,17 @@ def report_suite_job(spark: SparkSession, data_dir: str, out_dir: str,
     tables = Tables(spark, data_dir)
     exp = tables.experiment(experiment)
     shared = shared_flat_events(tables, [exp])
-    study = study_from_shared(tables, shared, [exp], 0)
-    counts = []
-    for name, df in suite_reports(study).items():
+    study = study_from_shared(tables, shared, [exp], 0, materialize=True)
+    def write(item):
+        name, df = item
         path = f"{out_dir}/{name}"
         store.write_table(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # Reports are independent Spark jobs; submitting a few at once keeps
+    # the executors busy while small jobs schedule.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        counts = list(pool.map(write, suite_reports(study).items()))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     manifest = spark.createDataFrame(counts, schema)
     store.write_table(manifest.coalesce(1), f"{out_dir}/_manifest")
