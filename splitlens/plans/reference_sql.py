@@ -810,3 +810,42 @@ FROM u
 LEFT JOIN grp ga ON ga.experiment_key = u.ka AND ga.user_pseudo_id = u.user_pseudo_id
 LEFT JOIN grp gb ON gb.experiment_key = u.kb AND gb.user_pseudo_id = u.user_pseudo_id
 GROUP BY 1, 2, 3, 4"""
+
+CUMULATIVE_ZTEST_SQL = _with(EXP, EVENTS).rstrip() + f""",
+days AS (
+  SELECT CAST(unnest(generate_series(exp.start_date, exp.end_date, INTERVAL 1 DAY)) AS DATE) AS d FROM exp),
+evd AS (SELECT days.d, ev.* FROM ev JOIN days ON ev.event_date <= days.d),
+dasg AS (SELECT DISTINCT d, user_pseudo_id, user_group FROM evd WHERE user_group IS NOT NULL),
+dtot AS (
+  SELECT d, user_pseudo_id, count_if(event_name = 'view_item') AS v,
+         count(DISTINCT CASE WHEN event_name = 'purchase' THEN transaction_id END) AS o
+  FROM evd GROUP BY 1, 2),
+dub AS (
+  SELECT a.d, a.user_group, a.user_pseudo_id, coalesce(t.v, 0) AS v, coalesce(t.o, 0) AS o
+  FROM dasg a LEFT JOIN dtot t ON a.d = t.d AND a.user_pseudo_id = t.user_pseudo_id),
+dleak AS (
+  SELECT d, user_pseudo_id FROM dasg CROSS JOIN exp
+  WHERE user_group IN (exp.control_group, exp.treatment_group)
+  GROUP BY 1, 2 HAVING count(DISTINCT user_group) = 2),
+dex AS (
+  SELECT * FROM dub
+  WHERE v > 0 AND (user_pseudo_id IS NULL OR NOT EXISTS (
+    SELECT 1 FROM dleak l WHERE l.d = dub.d AND l.user_pseudo_id = dub.user_pseudo_id))),
+dcnt AS (
+  SELECT days.d,
+         count(DISTINCT CASE WHEN dex.user_group = exp.control_group THEN dex.user_pseudo_id END) AS control_users,
+         count(DISTINCT CASE WHEN dex.user_group = exp.control_group AND dex.o > 0 THEN dex.user_pseudo_id END) AS control_converted,
+         count(DISTINCT CASE WHEN dex.user_group = exp.treatment_group THEN dex.user_pseudo_id END) AS treatment_users,
+         count(DISTINCT CASE WHEN dex.user_group = exp.treatment_group AND dex.o > 0 THEN dex.user_pseudo_id END) AS treatment_converted,
+         any_value(exp.alpha) AS alpha
+  FROM days CROSS JOIN exp LEFT JOIN dex ON dex.d = days.d
+  GROUP BY days.d),
+dzp AS (
+  SELECT *, CAST(control_converted AS DOUBLE) / NULLIF(control_users, 0) AS p1,
+         CAST(treatment_converted AS DOUBLE) / NULLIF(treatment_users, 0) AS p2,
+         CAST(control_converted + treatment_converted AS DOUBLE) / NULLIF(control_users + treatment_users, 0) AS pooled
+  FROM dcnt),
+dzz AS (SELECT *, {_Z} AS z FROM dzp)
+SELECT d AS as_of_date, control_users, control_converted, treatment_users, treatment_converted, z,
+       {_erfc('abs(z) / sqrt(2.0)')} AS p_value, {_erfc('abs(z) / sqrt(2.0)')} < alpha AS significant
+FROM dzz"""

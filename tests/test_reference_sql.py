@@ -78,6 +78,7 @@ PAIRS = {
     "customer_order_history": reference_sql.CUSTOMER_ORDER_HISTORY_SQL,
     "sessionize_by_inactivity": reference_sql.SESSIONIZE_BY_INACTIVITY_SQL,
     "experiment_overlap": reference_sql.EXPERIMENT_OVERLAP_SQL,
+    "cumulative_ztest": reference_sql.CUMULATIVE_ZTEST_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
