@@ -115,6 +115,36 @@ def srm_check(before: DataFrame, after: DataFrame, control: str, treatment: str,
                        *srm_columns(c, t, control_share, alpha))
 
 
+def srm_check_flagged(flagged: DataFrame, control: str, treatment: str, control_share: float,
+                      alpha: float) -> DataFrame:
+    """srm_check from behaviour rows carrying a ``leaked`` flag, in one pass.
+
+    'before' counts every row, 'after' only rows of users not in both
+    groups (NULL users stay), as leak removal would leave them.
+    """
+    kept = ~F.col("leaked") | F.col("user_pseudo_id").isNull()
+    user = F.col("user_pseudo_id")
+    c, t = F.col("user_group") == F.lit(control), F.col("user_group") == F.lit(treatment)
+    counts = flagged.agg(
+        F.count(F.when(c, user)).alias("c0"), F.count(F.when(t, user)).alias("t0"),
+        F.count(F.when(c & kept, user)).alias("c1"), F.count(F.when(t & kept, user)).alias("t1"),
+    )
+    stages = counts.select(F.explode(F.array(
+        F.struct(F.lit("before").alias("stage"), F.col("c0").alias("control_users"), F.col("t0").alias("treatment_users")),
+        F.struct(F.lit("after").alias("stage"), F.col("c1").alias("control_users"), F.col("t1").alias("treatment_users")),
+    )).alias("s")).select("s.*")
+    return stages.select("stage", "control_users", "treatment_users",
+                         *srm_columns(F.col("control_users"), F.col("treatment_users"), control_share, alpha))
+
+
+def test_results(summary: DataFrame, control: str, treatment: str, alpha: float) -> DataFrame:
+    """One row with the z-test and the lift, from one aggregation of the summary."""
+    counts = conversion_counts(summary, control, treatment)
+    n1, x1 = F.col("control_users").cast("double"), F.col("control_converted").cast("double")
+    n2, x2 = F.col("treatment_users").cast("double"), F.col("treatment_converted").cast("double")
+    return counts.select(*ZTEST_COLUMNS[:4], *ztest_columns(n1, x1, n2, x2, alpha), *lift_columns(n1, x1, n2, x2))
+
+
 def conversion_counts(summary: DataFrame, control: str, treatment: str, keys: list[str] | None = None) -> DataFrame:
     """Users and converted users of both groups, 0 when a group is absent."""
     def pick(col: str):

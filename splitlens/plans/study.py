@@ -167,9 +167,10 @@ class Study:
 
     # statistics -------------------------------------------------------
     def srm(self) -> DataFrame:
+        """Sample-ratio check before and after leak removal, in one pass."""
         e = self.exp
-        return stats.srm_check(self.behavior, self.leak_free, e.control_group, e.treatment_group,
-                               e.control_share, e.alpha)
+        return stats.srm_check_flagged(self._behavior_flagged, e.control_group, e.treatment_group,
+                                       e.control_share, e.alpha)
 
     def ztest(self) -> DataFrame:
         return stats.conversion_ztest(self.summary, self.exp.control_group, self.exp.treatment_group,

@@ -41,9 +41,9 @@ def experiment_verdict(study) -> DataFrame:
     """
     summary = study.summary.select("user_group", "total_users", "converted_users", "conversion_rate")
     per_group = group_rows(study).join(summary, "user_group", "left")
-    tests = attach_one_row(
-        study.ztest().select("z", "p_value", "significant"),
-        study.lift().select("absolute_change", "relative_change"),
+    e = study.exp
+    tests = stats.test_results(study.summary, e.control_group, e.treatment_group, e.alpha).select(
+        "z", "p_value", "significant", "absolute_change", "relative_change"
     )
     srm_after = study.srm().where(F.col("stage") == "after").select(
         F.col("p_value").alias("srm_p_value"), F.col("mismatch").alias("srm_mismatch")
