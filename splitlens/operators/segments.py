@@ -72,6 +72,26 @@ def segment_conversion(flat: DataFrame, exposed_rows: DataFrame) -> DataFrame:
     return agg.withColumn("conversion_rate", F.col("converted_users") / F.col("users"))
 
 
+
+def uplift_by_segment(segment_rates: DataFrame, control: str, treatment: str, alpha: float) -> DataFrame:
+    """Per device, source and city segment: the z-test and lift of treatment
+    over control, from the per-group rows of ``segment_conversion``.
+
+    A plain stratified estimate to read next to the uplift model: one row per
+    (dimension, segment) with both groups' counts side by side.
+    """
+    keys = ["dimension", "segment"]
+    counts = stats.conversion_counts(
+        segment_rates.withColumnRenamed("users", "total_users"), control, treatment, keys
+    )
+    n1, x1 = F.col("control_users").cast("double"), F.col("control_converted").cast("double")
+    n2, x2 = F.col("treatment_users").cast("double"), F.col("treatment_converted").cast("double")
+    return counts.select(
+        *keys, *stats.ZTEST_COLUMNS[:4],
+        *stats.lift_columns(n1, x1, n2, x2),
+        *stats.ztest_columns(n1, x1, n2, x2, alpha),
+    )
+
 def daily_srm(flat: DataFrame, users: DataFrame, tz: str, control: str, treatment: str,
               control_share: float, alpha: float) -> DataFrame:
     """Sample-ratio check of users by the local day they were first seen."""

@@ -81,6 +81,14 @@ def segment_conversion(spark: SparkSession, data_dir: str, experiment: str = DEF
     return segments.segment_conversion(s.flat, s.group_users(s.exposed))
 
 
+
+def uplift_by_segment(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Treatment effect on conversion within each device, source and city segment."""
+    s = _study(spark, data_dir, experiment)
+    e = s.exp
+    rates = segments.segment_conversion(s.flat, s.group_users(s.exposed))
+    return segments.uplift_by_segment(rates, e.control_group, e.treatment_group, e.alpha)
+
 def daily_srm(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Sample-ratio check per day of first appearance."""
     s = _study(spark, data_dir, experiment)

@@ -597,8 +597,7 @@ def _first(col: str, expr: str) -> str:
     )
 
 
-SEGMENT_CONVERSION_SQL = _with(EXP, EVENTS, COHORT).rstrip() + f""",
-fr AS (
+_SEGMENT_ROWS = f"""fr AS (
   SELECT DISTINCT user_pseudo_id, {_first('category', 'category')}, {_first('source_medium', 'source_medium')},
          {_first('city', _norm('city'))}
   FROM ev),
@@ -609,12 +608,40 @@ su AS (
 st AS (
   SELECT 'category' AS dimension, category AS segment, user_group, user_pseudo_id, user_orders FROM su
   UNION ALL SELECT 'source_medium', source_medium, user_group, user_pseudo_id, user_orders FROM su
-  UNION ALL SELECT 'city', city, user_group, user_pseudo_id, user_orders FROM su)
-SELECT dimension, segment, user_group, count(DISTINCT user_pseudo_id) AS users,
-       count(DISTINCT CASE WHEN user_orders > 0 THEN user_pseudo_id END) AS converted_users,
-       CAST(count(DISTINCT CASE WHEN user_orders > 0 THEN user_pseudo_id END) AS DOUBLE)
-         / count(DISTINCT user_pseudo_id) AS conversion_rate
-FROM st GROUP BY 1, 2, 3"""
+  UNION ALL SELECT 'city', city, user_group, user_pseudo_id, user_orders FROM su),
+sc AS (
+  SELECT dimension, segment, user_group, count(DISTINCT user_pseudo_id) AS users,
+         count(DISTINCT CASE WHEN user_orders > 0 THEN user_pseudo_id END) AS converted_users
+  FROM st GROUP BY 1, 2, 3)"""
+
+SEGMENT_CONVERSION_SQL = _with(EXP, EVENTS, COHORT).rstrip() + ",\n" + _SEGMENT_ROWS + """
+SELECT dimension, segment, user_group, users, converted_users,
+       CAST(converted_users AS DOUBLE) / users AS conversion_rate
+FROM sc"""
+
+UPLIFT_BY_SEGMENT_SQL = _with(EXP, EVENTS, COHORT).rstrip() + ",\n" + _SEGMENT_ROWS + f""",
+zc AS (
+  SELECT dimension, segment,
+         CAST(coalesce(sum(CASE WHEN user_group = exp.control_group THEN users END), 0) AS BIGINT) AS control_users,
+         CAST(coalesce(sum(CASE WHEN user_group = exp.control_group THEN converted_users END), 0) AS BIGINT)
+           AS control_converted,
+         CAST(coalesce(sum(CASE WHEN user_group = exp.treatment_group THEN users END), 0) AS BIGINT) AS treatment_users,
+         CAST(coalesce(sum(CASE WHEN user_group = exp.treatment_group THEN converted_users END), 0) AS BIGINT)
+           AS treatment_converted,
+         any_value(exp.alpha) AS alpha
+  FROM sc CROSS JOIN exp GROUP BY dimension, segment),
+zp AS (
+  SELECT *, CAST(control_converted AS DOUBLE) / NULLIF(control_users, 0) AS p1,
+         CAST(treatment_converted AS DOUBLE) / NULLIF(treatment_users, 0) AS p2,
+         CAST(control_converted + treatment_converted AS DOUBLE) / NULLIF(control_users + treatment_users, 0) AS pooled
+  FROM zc),
+zz AS (SELECT *, {_Z} AS z FROM zp)
+SELECT dimension, segment, control_users, control_converted, treatment_users, treatment_converted,
+       p1 AS control_rate, p2 AS treatment_rate, p2 - p1 AS absolute_change,
+       (p2 - p1) / NULLIF(p1, 0) AS relative_change, z,
+       {_erfc('abs(z) / sqrt(2.0)')} AS p_value,
+       {_erfc('abs(z) / sqrt(2.0)')} < alpha AS significant
+FROM zz"""
 
 DAILY_SRM_SQL = _with(EXP, EVENTS, COHORT).rstrip() + f""",
 fd AS (

@@ -65,6 +65,7 @@ PAIRS = {
     "purchase_event_anomalies": reference_sql.PURCHASE_EVENT_ANOMALIES_SQL,
     "daily_group_metrics": reference_sql.DAILY_GROUP_METRICS_SQL,
     "segment_conversion": reference_sql.SEGMENT_CONVERSION_SQL,
+    "uplift_by_segment": reference_sql.UPLIFT_BY_SEGMENT_SQL,
     "daily_srm": reference_sql.DAILY_SRM_SQL,
     "mde_power": reference_sql.MDE_POWER_SQL,
     "cuped_revenue": reference_sql.CUPED_REVENUE_SQL,
