@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitlens.functions.columns import MONEY_DECIMAL, local_date, normalize_text
+from splitlens.functions.columns import MONEY_DECIMAL, local_date, normalize_text, safe_ratio
+from splitlens.functions.stats import normal_quantile, two_sided_normal_p
 from splitlens.operators import stats
 
 
@@ -92,6 +93,101 @@ def uplift_by_segment(segment_rates: DataFrame, control: str, treatment: str, al
         *stats.ztest_columns(n1, x1, n2, x2, alpha),
     )
 
+
+def revenue_per_visitor_daily(window_events: DataFrame, users: DataFrame, tz: str, control: str,
+                              treatment: str, alpha: float) -> DataFrame:
+    """Per local day: each group's active users and revenue per active user,
+    and a Welch interval of the revenue-per-user difference over every user
+    active from the first day up to that day.
+
+    ``users`` holds (user_pseudo_id, user_group), one group per user. Events
+    are reduced to one row per (user, day) before anything else; a window over
+    each user's own days (at most one row per day) gives the running revenue,
+    and each day contributes only changes: a user's first active day adds
+    one user, and every day adds the change of the user's running revenue
+    and of its square. Running sums of those per-day changes give the counts,
+    sums and sums of squares behind the interval, so the cumulative test
+    never re-reads earlier days.
+    """
+    purchase = F.col("event_name") == "purchase"
+    per_user_day = window_events.groupBy(
+        "user_pseudo_id", local_date("event_timestamp", tz).alias("local_date")
+    ).agg(
+        F.sum(F.when(purchase, F.coalesce(F.col("ecommerce.purchase_revenue"), F.lit(0.0))).cast(MONEY_DECIMAL))
+        .alias("_rev"),
+    )
+    days = per_user_day.join(users, "user_pseudo_id", "inner").select(
+        "user_pseudo_id", "user_group", "local_date",
+        F.coalesce(F.col("_rev"), F.lit(0).cast(MONEY_DECIMAL)).alias("rev"),
+    )
+    own_days = Window.partitionBy("user_pseudo_id", "user_group").orderBy("local_date")
+    running = days.withColumn("_cum", F.sum("rev").over(own_days)).withColumn(
+        "_first", F.row_number().over(own_days) == 1
+    )
+    prev = F.col("_cum") - F.col("rev")
+    changes = running.select(
+        "user_group", "local_date", "rev",
+        F.col("_first").cast("int").alias("_dn"),
+        (F.col("_cum") * F.col("_cum") - prev * prev).alias("_dq"),
+    )
+
+    def per_group(prefix: str, group: str) -> list:
+        g = F.col("user_group") == F.lit(group)
+        return [
+            F.count(F.when(g, F.lit(1))).alias(f"{prefix}_active_users"),
+            F.coalesce(F.sum(F.when(g, F.col("rev"))), F.lit(0).cast(MONEY_DECIMAL)).alias(f"_{prefix}_rev"),
+            F.coalesce(F.sum(F.when(g, F.col("_dn"))), F.lit(0)).alias(f"_{prefix}_dn"),
+            F.coalesce(F.sum(F.when(g, F.col("_dq"))), F.lit(0).cast(MONEY_DECIMAL)).alias(f"_{prefix}_dq"),
+        ]
+
+    daily = changes.where(F.col("user_group").isin(control, treatment)).groupBy("local_date").agg(
+        *per_group("control", control), *per_group("treatment", treatment)
+    )
+    # One row per day: the running sums run over a table of days only.
+    to_date = Window.orderBy("local_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = []
+    for p in ("control", "treatment"):
+        n = F.sum(F.col(f"_{p}_dn")).over(to_date).cast("double")
+        total = F.sum(F.col(f"_{p}_rev")).over(to_date).cast("double")
+        sq = F.sum(F.col(f"_{p}_dq")).over(to_date).cast("double")
+        cols += [n.alias(f"_{p}_n"), total.alias(f"_{p}_s"), sq.alias(f"_{p}_q")]
+    run = daily.select("*", *cols)
+
+    def moments(p: str):
+        n, total, sq = F.col(f"_{p}_n"), F.col(f"_{p}_s"), F.col(f"_{p}_q")
+        mean = F.try_divide(total, n)
+        var = F.when(n >= 2, F.greatest(F.lit(0.0), F.try_divide(sq - total * total / n, n - F.lit(1.0))))
+        return n, mean, var
+
+    cn, cm, cv = moments("control")
+    tn, tm, tv = moments("treatment")
+    diff = tm - cm
+    se = F.sqrt(F.try_divide(cv, cn) + F.try_divide(tv, tn))
+    ok = (cn >= 2) & (tn >= 2) & (se > 0)
+    t_stat = F.when(ok, F.try_divide(diff, se))
+    p_value = two_sided_normal_p(t_stat)
+    q = normal_quantile(1.0 - alpha / 2.0)
+    return run.select(
+        "local_date",
+        "control_active_users",
+        F.col("_control_rev").cast("double").alias("control_revenue"),
+        safe_ratio(F.col("_control_rev"), F.col("control_active_users")).alias("control_revenue_per_user"),
+        "treatment_active_users",
+        F.col("_treatment_rev").cast("double").alias("treatment_revenue"),
+        safe_ratio(F.col("_treatment_rev"), F.col("treatment_active_users")).alias("treatment_revenue_per_user"),
+        cn.cast("bigint").alias("control_users_to_date"),
+        tn.cast("bigint").alias("treatment_users_to_date"),
+        cm.alias("control_mean_to_date"),
+        tm.alias("treatment_mean_to_date"),
+        diff.alias("diff"),
+        se.alias("se"),
+        t_stat.alias("t_stat"),
+        p_value.alias("p_value"),
+        (p_value < F.lit(alpha)).alias("significant"),
+        F.when(ok, diff - F.lit(q) * se).alias("ci_low"),
+        F.when(ok, diff + F.lit(q) * se).alias("ci_high"),
+    )
+
 def daily_srm(flat: DataFrame, users: DataFrame, tz: str, control: str, treatment: str,
               control_share: float, alpha: float) -> DataFrame:
     """Sample-ratio check of users by the local day they were first seen."""

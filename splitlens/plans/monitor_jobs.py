@@ -89,6 +89,15 @@ def uplift_by_segment(spark: SparkSession, data_dir: str, experiment: str = DEFA
     rates = segments.segment_conversion(s.flat, s.group_users(s.exposed))
     return segments.uplift_by_segment(rates, e.control_group, e.treatment_group, e.alpha)
 
+
+def revenue_per_visitor_daily(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per local day: revenue per active user by group, and a running Welch interval."""
+    s = _study(spark, data_dir, experiment)
+    e = s.exp
+    users = s.group_users(s.leak_free).select("user_pseudo_id", "user_group").distinct()
+    return segments.revenue_per_visitor_daily(s.window_events(), users, e.time_zone, e.control_group,
+                                              e.treatment_group, e.alpha)
+
 def daily_srm(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Sample-ratio check per day of first appearance."""
     s = _study(spark, data_dir, experiment)

@@ -590,6 +590,53 @@ CROSS JOIN exp
 GROUP BY 1, 2"""
 
 
+REVENUE_PER_VISITOR_DAILY_SQL = _with(EXP, EVENTS, COHORT).rstrip() + f""",
+ud AS (
+  SELECT e.user_pseudo_id, u.user_group,
+         CAST(timezone(exp.time_zone, timezone('UTC', e.event_time)) AS DATE) AS local_date,
+         coalesce({_money("CASE WHEN e.event_name = 'purchase' THEN coalesce(e.purchase_revenue, 0) END")}, 0.0) AS rev
+  FROM ev e
+  JOIN (SELECT DISTINCT l.user_pseudo_id, l.user_group FROM lfb l CROSS JOIN exp
+        WHERE l.user_group IN (exp.control_group, exp.treatment_group)) u ON e.user_pseudo_id = u.user_pseudo_id
+  CROSS JOIN exp
+  GROUP BY 1, 2, 3),
+dy AS (
+  SELECT local_date,
+         count(CASE WHEN user_group = exp.control_group THEN 1 END) AS control_active_users,
+         coalesce(sum(CASE WHEN user_group = exp.control_group THEN rev END), 0.0) AS control_revenue,
+         count(CASE WHEN user_group = exp.treatment_group THEN 1 END) AS treatment_active_users,
+         coalesce(sum(CASE WHEN user_group = exp.treatment_group THEN rev END), 0.0) AS treatment_revenue
+  FROM ud CROSS JOIN exp GROUP BY local_date),
+td AS (
+  SELECT dy.local_date AS as_of, ud.user_pseudo_id, ud.user_group, sum(ud.rev) AS r
+  FROM dy JOIN ud ON ud.local_date <= dy.local_date GROUP BY 1, 2, 3),
+tm AS (
+  SELECT as_of,
+         count(CASE WHEN user_group = exp.control_group THEN 1 END) AS cn,
+         count(CASE WHEN user_group = exp.treatment_group THEN 1 END) AS tn,
+         avg(CASE WHEN user_group = exp.control_group THEN r END) AS cm,
+         avg(CASE WHEN user_group = exp.treatment_group THEN r END) AS tm,
+         var_samp(CASE WHEN user_group = exp.control_group THEN r END) AS cv,
+         var_samp(CASE WHEN user_group = exp.treatment_group THEN r END) AS tv,
+         any_value(exp.alpha) AS alpha
+  FROM td CROSS JOIN exp GROUP BY as_of),
+wt AS (
+  SELECT *, tm - cm AS diff, sqrt(cv / NULLIF(cn, 0) + tv / NULLIF(tn, 0)) AS se FROM tm),
+wz AS (
+  SELECT *, cn >= 2 AND tn >= 2 AND se > 0 AS ok,
+         CASE WHEN cn >= 2 AND tn >= 2 AND se > 0 THEN diff / se END AS t_stat FROM wt)
+SELECT dy.local_date, dy.control_active_users, dy.control_revenue,
+       dy.control_revenue / NULLIF(dy.control_active_users, 0) AS control_revenue_per_user,
+       dy.treatment_active_users, dy.treatment_revenue,
+       dy.treatment_revenue / NULLIF(dy.treatment_active_users, 0) AS treatment_revenue_per_user,
+       wz.cn AS control_users_to_date, wz.tn AS treatment_users_to_date,
+       wz.cm AS control_mean_to_date, wz.tm AS treatment_mean_to_date, wz.diff, wz.se, wz.t_stat,
+       {_erfc('abs(t_stat) / sqrt(2.0)')} AS p_value,
+       {_erfc('abs(t_stat) / sqrt(2.0)')} < wz.alpha AS significant,
+       CASE WHEN ok THEN diff - {Z_975} * se END AS ci_low,
+       CASE WHEN ok THEN diff + {Z_975} * se END AS ci_high
+FROM dy JOIN wz ON wz.as_of = dy.local_date"""
+
 def _first(col: str, expr: str) -> str:
     return (
         f"first_value({expr}) OVER (PARTITION BY user_pseudo_id ORDER BY event_time, {expr} NULLS FIRST "

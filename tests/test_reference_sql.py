@@ -66,6 +66,7 @@ PAIRS = {
     "daily_group_metrics": reference_sql.DAILY_GROUP_METRICS_SQL,
     "segment_conversion": reference_sql.SEGMENT_CONVERSION_SQL,
     "uplift_by_segment": reference_sql.UPLIFT_BY_SEGMENT_SQL,
+    "revenue_per_visitor_daily": reference_sql.REVENUE_PER_VISITOR_DAILY_SQL,
     "daily_srm": reference_sql.DAILY_SRM_SQL,
     "mde_power": reference_sql.MDE_POWER_SQL,
     "cuped_revenue": reference_sql.CUPED_REVENUE_SQL,
