@@ -4,8 +4,13 @@ Connected components of the cookie-phone graph are found by alternating
 minimum-label propagation: every cookie starts with its own id as label, a
 phone takes the smallest label of its cookies, a cookie the smallest label
 of its phones, until no label changes. Labels are cookie ids, so a
-component's final label is its smallest cookie id. Each round is a pair of
-joins and map-side-combined aggregations; the labels are checkpointed to
+component's final label is its smallest cookie id. A smaller label found
+through a phone is also handed to the cookie that the current label names
+(hooking), and after each step a cookie takes the label of its label
+(pointer jumping), so labels spread along trees rather than one hop per
+round: a long chain of linked cookies needs far fewer rounds than its
+length. Each round is a
+few joins and map-side-combined aggregations; the labels are checkpointed to
 the shared folder every round, which keeps the lineage short and lets a lost
 executor recompute from the last round only.
 """
@@ -39,6 +44,21 @@ def purchase_phone_edges(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def jump(labels: DataFrame) -> DataFrame:
+    """Each cookie takes the smaller of its label and its label's label.
+
+    A label is the id of a cookie in the same component, so this keeps
+    every label inside its component and never raises one. The right side
+    holds one row per cookie; a label shared by a huge component is a
+    skewed key on the left side only, which adaptive skew-join splitting
+    handles.
+    """
+    parent = labels.select(F.col("user_pseudo_id").alias("_label"), F.col("label").alias("_grand"))
+    return labels.join(parent, labels["label"] == parent["_label"], "left").select(
+        "user_pseudo_id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+    )
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(user_pseudo_id, person_id) for every cookie with an edge."""
     edges = edges.checkpoint(eager=True)
@@ -48,11 +68,15 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         phone_labels = (
             edges.join(labels, "user_pseudo_id", "inner").groupBy("phone").agg(F.min("label").alias("plabel"))
         )
-        new_labels = (
-            edges.join(phone_labels, "phone", "inner")
-            .groupBy("user_pseudo_id")
-            .agg(F.min("plabel").alias("label"))
-        ).checkpoint(eager=True)
+        # A cookie offers the smallest label among its phones both to itself
+        # and to the cookie its label names (hooking), so whole trees of
+        # cookies that share a label move together.
+        seen = edges.join(phone_labels, "phone", "inner").join(labels, "user_pseudo_id", "inner")
+        offers = seen.select(
+            F.explode(F.array(F.col("user_pseudo_id"), F.col("label"))).alias("user_pseudo_id"), "plabel"
+        )
+        propagated = offers.groupBy("user_pseudo_id").agg(F.min("plabel").alias("label"))
+        new_labels = jump(propagated).checkpoint(eager=True)
         changed = (
             new_labels.join(labels.withColumnRenamed("label", "_old"), "user_pseudo_id", "inner")
             .where(F.col("label") != F.col("_old"))

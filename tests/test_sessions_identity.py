@@ -97,6 +97,18 @@ def test_components_match_union_find(spark):
     assert got == components_brute(edges)
 
 
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A chain of 600 cookies, each sharing a phone with the next, with ids in
+    # shuffled order: plain propagation would need hundreds of rounds.
+    rnd = random.Random(4)
+    ids = [f"k{i:04d}" for i in range(600)]
+    rnd.shuffle(ids)
+    edges = [(ids[i], f"r{i}") for i in range(600)] + [(ids[i + 1], f"r{i}") for i in range(599)]
+    df = spark.createDataFrame(edges, "user_pseudo_id string, phone string")
+    got = {r.user_pseudo_id: r.person_id for r in identity.connected_components(df, max_rounds=40).collect()}
+    assert got == {c: min(ids) for c in ids}
+
 def test_purchase_phone_edges(spark):
     events = spark.createDataFrame([
         event("a", "purchase", "2026-04-01 10:00", txn="s1"),
