@@ -845,6 +845,45 @@ GROUP BY s.delivery_service"""
 
 _PHONE = f"regexp_replace(phone, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
 
+# Components by brute-force reachability: cookie pairs that share a phone,
+# closed transitively by a recursive union (fine for sample tables only).
+_PHONE_EDGES = f"""ph AS (
+  SELECT site_order_id, {_PHONE} AS phone FROM snap WHERE site_order_id IS NOT NULL),
+ed AS (
+  SELECT DISTINCT w.user_pseudo_id, ph.phone
+  FROM web_events w JOIN ph ON w.ecommerce.transaction_id = ph.site_order_id
+  WHERE w.event_name = 'purchase' AND w.user_pseudo_id IS NOT NULL AND ph.phone IS NOT NULL AND ph.phone <> ''),
+cc AS (SELECT DISTINCT a.user_pseudo_id AS c1, b.user_pseudo_id AS c2 FROM ed a JOIN ed b ON a.phone = b.phone),
+reach(c, r) AS (
+  SELECT DISTINCT user_pseudo_id, user_pseudo_id FROM ed
+  UNION SELECT reach.c, cc.c2 FROM reach JOIN cc ON cc.c1 = reach.r),
+person AS (SELECT c AS user_pseudo_id, min(r) AS person_id FROM reach GROUP BY c),
+sizes AS (
+  SELECT p.person_id, count(DISTINCT p.user_pseudo_id) AS cookies, count(DISTINCT ed.phone) AS phones
+  FROM person p JOIN ed ON ed.user_pseudo_id = p.user_pseudo_id GROUP BY p.person_id),
+ic AS (
+  SELECT p.user_pseudo_id, p.person_id, s.cookies, s.phones FROM person p JOIN sizes s ON s.person_id = p.person_id)"""
+
+IDENTITY_COMPONENTS_SQL = "WITH RECURSIVE " + _with(_ALL_VERSIONS, _typed("allv"), _PHONE_EDGES)[len("WITH "):] + (
+    "SELECT * FROM ic")
+
+CROSS_DEVICE_LEAKS_SQL = "WITH RECURSIVE " + _with(
+    EXP, EVENTS, COHORT, _ALL_VERSIONS, _typed("allv"), _PHONE_EDGES
+)[len("WITH "):].rstrip() + """,
+g AS (
+  SELECT a.user_pseudo_id, a.user_group FROM asg a CROSS JOIN exp
+  WHERE a.user_group IN (exp.control_group, exp.treatment_group)),
+cb AS (SELECT user_pseudo_id, count(DISTINCT user_group) > 1 AS in_both FROM g GROUP BY 1)
+SELECT ic.person_id, any_value(ic.cookies) AS cookies,
+       count(DISTINCT CASE WHEN g.user_group = exp.control_group THEN g.user_pseudo_id END) AS control_cookies,
+       count(DISTINCT CASE WHEN g.user_group = exp.treatment_group THEN g.user_pseudo_id END) AS treatment_cookies,
+       bool_or(cb.in_both) AS cookie_level_leak
+FROM ic JOIN g ON g.user_pseudo_id = ic.user_pseudo_id JOIN cb ON cb.user_pseudo_id = ic.user_pseudo_id
+CROSS JOIN exp
+GROUP BY ic.person_id
+HAVING count(DISTINCT CASE WHEN g.user_group = exp.control_group THEN g.user_pseudo_id END) > 0
+   AND count(DISTINCT CASE WHEN g.user_group = exp.treatment_group THEN g.user_pseudo_id END) > 0"""
+
 CUSTOMER_ORDER_HISTORY_SQL = _with(_ALL_VERSIONS, _typed("allv")) + f"""SELECT p AS phone, count(DISTINCT crm_order_id) AS orders,
        count(DISTINCT CASE WHEN order_status = 'ПОЛУЧЕН' THEN crm_order_id END) AS received_orders,
        count(DISTINCT CASE WHEN order_status = 'canceled' THEN crm_order_id END) AS cancelled_orders,
