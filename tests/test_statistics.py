@@ -68,3 +68,71 @@ def test_welch_test_against_formula(spark):
     assert got.t_stat == pytest.approx(diff / se)
     assert got.p_value == pytest.approx(math.erfc(abs(diff / se) / math.sqrt(2)), abs=1e-7)
     assert got.ci_low == pytest.approx(diff - 1.959964 * se, abs=1e-5)
+
+
+def _brute_revenue_per_visitor(rows, groups, offset_hours, alpha_q=1.959963984540054):
+    """Per local day: daily and to-date figures recomputed from scratch."""
+    import datetime as dt
+    import statistics
+
+    by_user_day = {}
+    for _, t, name, user, _, _, eco, *_ in rows:
+        if user not in groups:
+            continue
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=t, hours=offset_hours)).date()
+        rev = (eco[1] or 0.0) if name == "purchase" and eco is not None else 0.0
+        by_user_day[(user, day)] = by_user_day.get((user, day), 0.0) + rev
+    out = {}
+    for d in sorted({day for _, day in by_user_day}):
+        row = {}
+        for g in ("A", "B"):
+            active = [r for (u, day), r in by_user_day.items() if day == d and groups[u] == g]
+            totals = {}
+            for (u, day), r in by_user_day.items():
+                if day <= d and groups[u] == g:
+                    totals[u] = totals.get(u, 0.0) + r
+            row[g] = (len(active), sum(active), list(totals.values()))
+        (cn, crev, cvals), (tn, trev, tvals) = row["A"], row["B"]
+        cm, tm = statistics.fmean(cvals), statistics.fmean(tvals)
+        se = (statistics.variance(cvals) / len(cvals) + statistics.variance(tvals) / len(tvals)) ** 0.5
+        out[d] = (cn, crev, tn, trev, len(cvals), len(tvals), cm, tm, tm - cm, se, tm - cm - alpha_q * se)
+    return out
+
+
+def test_revenue_per_visitor_daily_against_recomputation(spark):
+    from splitlens.operators.segments import revenue_per_visitor_daily
+    from splitlens.sources.events import EVENT_SCHEMA
+    from tests.shop_rows import event
+
+    rows = [
+        event("u1", "session_start", "2026-04-01 08:00", group="A"),
+        event("u1", "purchase", "2026-04-01 08:10", group="A", txn="t1", revenue=100.0),
+        event("u1", "purchase", "2026-04-02 09:00", group="A", txn="t2", revenue=40.5),
+        event("u2", "view_item", "2026-04-01 10:00", group="A"),
+        # Late evening UTC: the next local day at UTC+3.
+        event("u2", "purchase", "2026-04-01 22:30", group="A", txn="t3", revenue=12.25),
+        event("u3", "view_item", "2026-04-03 07:00", group="A"),
+        event("u4", "purchase", "2026-04-01 09:00", group="B", txn="t4", revenue=None),
+        event("u4", "purchase", "2026-04-01 09:05", group="B", txn="t4", revenue=70.0),
+        event("u5", "view_item", "2026-04-01 11:00", group="B"),
+        event("u5", "purchase", "2026-04-03 12:00", group="B", txn="t5", revenue=310.0),
+        event("u6", "view_item", "2026-04-02 15:00", group="B"),
+        event("u6", "view_item", "2026-04-02 15:01", group="B"),
+        # Not a participant of either group: ignored.
+        event("u7", "purchase", "2026-04-01 12:00", txn="t7", revenue=999.0),
+    ]
+    groups = {"u1": "A", "u2": "A", "u3": "A", "u4": "B", "u5": "B", "u6": "B"}
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    users = spark.createDataFrame(sorted(groups.items()), "user_pseudo_id string, user_group string")
+    got = revenue_per_visitor_daily(events, users, "Etc/GMT-3", "A", "B", 0.05).collect()
+    want = _brute_revenue_per_visitor(rows, groups, 3)
+    assert sorted(r.local_date for r in got) == sorted(want)
+    for r in got:
+        cn, crev, tn, trev, cu, tu, cm, tm, diff, se, low = want[r.local_date]
+        assert (r.control_active_users, r.treatment_active_users) == (cn, tn)
+        assert r.control_revenue == pytest.approx(crev) and r.treatment_revenue == pytest.approx(trev)
+        assert (r.control_users_to_date, r.treatment_users_to_date) == (cu, tu)
+        assert r.control_mean_to_date == pytest.approx(cm) and r.treatment_mean_to_date == pytest.approx(tm)
+        assert r.diff == pytest.approx(diff)
+        assert r.se == pytest.approx(se)
+        assert r.ci_low == pytest.approx(low)
