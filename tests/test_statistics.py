@@ -136,3 +136,32 @@ def test_revenue_per_visitor_daily_against_recomputation(spark):
         assert r.diff == pytest.approx(diff)
         assert r.se == pytest.approx(se)
         assert r.ci_low == pytest.approx(low)
+
+
+def test_uplift_by_segment_pairs_groups_per_segment(spark):
+    from splitlens.operators.segments import uplift_by_segment
+
+    rates = spark.createDataFrame(
+        [
+            ("category", "mobile", "A", 1000, 80),
+            ("category", "mobile", "B", 1000, 100),
+            # A segment seen in one group only: counts 0, no test.
+            ("city", "Lviv", "B", 5, 1),
+            # A NULL segment is a segment of its own.
+            ("city", None, "A", 10, 0),
+            ("city", None, "B", 10, 0),
+        ],
+        "dimension string, segment string, user_group string, users bigint, converted_users bigint",
+    )
+    got = {(r.dimension, r.segment): r for r in uplift_by_segment(rates, "A", "B", 0.05).collect()}
+    mobile = got[("category", "mobile")]
+    p1, p2, pooled = 0.08, 0.10, 0.09
+    z = (p1 - p2) / (pooled * (1 - pooled) * (2 / 1000)) ** 0.5
+    assert mobile.z == pytest.approx(z)
+    assert mobile.absolute_change == pytest.approx(0.02)
+    assert mobile.relative_change == pytest.approx(0.25)
+    lviv = got[("city", "Lviv")]
+    assert (lviv.control_users, lviv.treatment_users, lviv.treatment_converted) == (0, 5, 1)
+    assert lviv.z is None and lviv.control_rate is None
+    missing = got[("city", None)]
+    assert missing.z is None and missing.absolute_change == 0.0
