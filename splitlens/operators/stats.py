@@ -197,6 +197,34 @@ def conversion_lift(summary: DataFrame, control: str, treatment: str, keys: list
                                               F.col("treatment_users"), F.col("treatment_converted")))
 
 
+
+def cancellation_guardrail(facts: DataFrame, control: str, treatment: str, alpha: float,
+                           cancelled_status: str) -> DataFrame:
+    """Share of matched CRM orders cancelled in each group, with the pooled
+    two-proportion z-test and the change of treatment over control.
+
+    A guardrail next to the conversion test: a change can raise purchases
+    while more of them are cancelled. Orders are distinct CRM ids per group.
+    """
+    orders = facts.where(F.col("crm_order_id").isNotNull() & F.col("user_group").isin(control, treatment))
+    per_group = orders.groupBy("user_group").agg(
+        F.count_distinct("crm_order_id").alias("total_users"),
+        F.count_distinct(
+            F.when(F.col("order_status") == F.lit(cancelled_status), F.col("crm_order_id"))
+        ).alias("converted_users"),
+    )
+    counts = conversion_counts(per_group, control, treatment)
+    n1, x1 = F.col("control_users").cast("double"), F.col("control_converted").cast("double")
+    n2, x2 = F.col("treatment_users").cast("double"), F.col("treatment_converted").cast("double")
+    return counts.select(
+        F.col("control_users").alias("control_orders"),
+        F.col("control_converted").alias("control_cancelled"),
+        F.col("treatment_users").alias("treatment_orders"),
+        F.col("treatment_converted").alias("treatment_cancelled"),
+        *lift_columns(n1, x1, n2, x2),
+        *ztest_columns(n1, x1, n2, x2, alpha),
+    )
+
 def _moments(in_group: Column, value: str) -> dict[str, Column]:
     v = F.when(in_group, F.col(value))
     return {"n": F.count(v), "mean": F.avg(v), "var": F.var_samp(v)}

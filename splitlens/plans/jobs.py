@@ -232,6 +232,16 @@ def leak_free_facts(spark: SparkSession, data_dir: str, experiment: str = DEFAUL
     return _study(spark, data_dir, experiment).leak_free_facts
 
 
+
+def cancellation_guardrail(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Cancelled share of leak-free participants' CRM orders per group, with a z-test."""
+    from splitlens.config import CANCELLED_STATUS
+
+    s = _study(spark, data_dir, experiment)
+    e = s.exp
+    return stats.cancellation_guardrail(s.leak_free_facts, e.control_group, e.treatment_group, e.alpha,
+                                        CANCELLED_STATUS)
+
 def duplicate_user_statuses(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Order statuses among rows of users with several rows."""
     return quality.duplicate_user_statuses(_study(spark, data_dir, experiment).leak_free_facts)

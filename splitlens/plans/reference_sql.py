@@ -425,6 +425,30 @@ FROM (SELECT *, count(*) OVER (PARTITION BY user_pseudo_id) AS k FROM lff WHERE
 WHERE k >= 2 GROUP BY order_status ORDER BY rows DESC"""
 
 
+CANCELLATION_GUARDRAIL_SQL = _with(EXP, EVENTS, PARSED, COHORT, FACTS).rstrip() + f""",
+zc AS (
+  SELECT count(DISTINCT CASE WHEN l.user_group = exp.control_group THEN l.crm_order_id END) AS control_users,
+         count(DISTINCT CASE WHEN l.user_group = exp.control_group AND l.order_status = 'canceled'
+                             THEN l.crm_order_id END) AS control_converted,
+         count(DISTINCT CASE WHEN l.user_group = exp.treatment_group THEN l.crm_order_id END) AS treatment_users,
+         count(DISTINCT CASE WHEN l.user_group = exp.treatment_group AND l.order_status = 'canceled'
+                             THEN l.crm_order_id END) AS treatment_converted,
+         any_value(exp.alpha) AS alpha
+  FROM exp LEFT JOIN lff l ON l.crm_order_id IS NOT NULL),
+zp AS (
+  SELECT *, CAST(control_converted AS DOUBLE) / NULLIF(control_users, 0) AS p1,
+         CAST(treatment_converted AS DOUBLE) / NULLIF(treatment_users, 0) AS p2,
+         CAST(control_converted + treatment_converted AS DOUBLE) / NULLIF(control_users + treatment_users, 0) AS pooled
+  FROM zc),
+zz AS (SELECT *, {_Z} AS z FROM zp)
+SELECT control_users AS control_orders, control_converted AS control_cancelled,
+       treatment_users AS treatment_orders, treatment_converted AS treatment_cancelled,
+       p1 AS control_rate, p2 AS treatment_rate, p2 - p1 AS absolute_change,
+       (p2 - p1) / NULLIF(p1, 0) AS relative_change, z,
+       {_erfc('abs(z) / sqrt(2.0)')} AS p_value,
+       {_erfc('abs(z) / sqrt(2.0)')} < alpha AS significant
+FROM zz"""
+
 def _surplus(source: str, name: str) -> str:
     return (
         f"SELECT '{name}' AS dataset, count(*) AS rows, count(DISTINCT coalesce(user_pseudo_id, chr(0) || 'null')) "
