@@ -165,3 +165,25 @@ def test_uplift_by_segment_pairs_groups_per_segment(spark):
     assert lviv.z is None and lviv.control_rate is None
     missing = got[("city", None)]
     assert missing.z is None and missing.absolute_change == 0.0
+
+
+def test_cancellation_guardrail_counts_distinct_orders(spark):
+    facts = spark.createDataFrame(
+        [
+            ("A", 1, "canceled"),
+            ("A", 1, "canceled"),  # the same order on two fact rows counts once
+            ("A", 2, "received"),
+            ("A", None, None),  # a purchase without a CRM order is not an order
+            ("A", 3, None),
+            ("B", 4, "canceled"),
+            ("B", 5, "canceled"),
+            ("C", 6, "canceled"),  # a third group value is ignored
+        ],
+        "user_group string, crm_order_id bigint, order_status string",
+    )
+    r = stats.cancellation_guardrail(facts, "A", "B", 0.05, "canceled").collect()[0]
+    assert (r.control_orders, r.control_cancelled, r.treatment_orders, r.treatment_cancelled) == (3, 1, 2, 2)
+    assert r.control_rate == pytest.approx(1 / 3) and r.treatment_rate == 1.0
+    pooled = 3 / 5
+    z = (1 / 3 - 1.0) / (pooled * (1 - pooled) * (1 / 3 + 1 / 2)) ** 0.5
+    assert r.z == pytest.approx(z)
