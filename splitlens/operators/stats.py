@@ -230,12 +230,14 @@ def _moments(in_group: Column, value: str) -> dict[str, Column]:
     return {"n": F.count(v), "mean": F.avg(v), "var": F.var_samp(v)}
 
 
-def revenue_ttest(exposed_rows: DataFrame, control: str, treatment: str, alpha: float) -> DataFrame:
-    """Welch test of revenue per user with a normal-approximation interval."""
+def revenue_ttest(exposed_rows: DataFrame, control: str, treatment: str, alpha: float,
+                  value: str = "user_revenue") -> DataFrame:
+    """Welch test of a per-user value (revenue by default) with a
+    normal-approximation interval."""
     rows = exposed_rows.where(F.col("user_group").isin(control, treatment))
     aggs = []
     for prefix, group in (("c", control), ("t", treatment)):
-        for name, agg in _moments(F.col("user_group") == F.lit(group), "user_revenue").items():
+        for name, agg in _moments(F.col("user_group") == F.lit(group), value).items():
             aggs.append(agg.alias(f"{prefix}_{name}"))
     m = rows.agg(*aggs)
     diff = F.col("t_mean") - F.col("c_mean")
@@ -259,6 +261,22 @@ def revenue_ttest(exposed_rows: DataFrame, control: str, treatment: str, alpha:
     )
 
 
+
+def user_profit(exposed_rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Exposed rows with ``user_profit``: the summed profit margin of the
+    distinct CRM orders matched to the user in that group, 0 without any.
+
+    An order repeated on several fact rows counts once; facts are reduced to
+    one row per (user, group, order) before the join.
+    """
+    per_order = facts.where(F.col("crm_order_id").isNotNull()).groupBy(
+        "user_pseudo_id", "user_group", "crm_order_id"
+    ).agg(F.max(F.col("profit_margin").cast(MONEY_DECIMAL)).alias("_margin"))
+    per_user = per_order.groupBy("user_pseudo_id", "user_group").agg(F.sum("_margin").alias("_profit"))
+    return exposed_rows.join(per_user, ["user_pseudo_id", "user_group"], "left").withColumn(
+        "user_profit", F.coalesce(F.col("_profit").cast("double"), F.lit(0.0))
+    ).drop("_profit")
+
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 

@@ -523,6 +523,24 @@ REVENUE_TTEST_SQL = _with(EXP, EVENTS, COHORT, _TTEST_MOMENTS) + f"""SELECT cn A
        CASE WHEN ok THEN diff + {Z_975} * se END AS ci_high
 FROM t"""
 
+PROFIT_TTEST_SQL = _with(
+    EXP, EVENTS, PARSED, COHORT, FACTS,
+    """po AS (
+  SELECT user_pseudo_id, user_group, crm_order_id, max(CAST(profit_margin AS DECIMAL(28,6))) AS margin
+  FROM nf WHERE crm_order_id IS NOT NULL GROUP BY 1, 2, 3),
+pu AS (SELECT user_pseudo_id, user_group, CAST(sum(margin) AS DOUBLE) AS profit FROM po GROUP BY 1, 2),
+xp AS (
+  SELECT x.user_group, coalesce(pu.profit, 0.0) AS user_profit
+  FROM exposed x LEFT JOIN pu ON pu.user_pseudo_id = x.user_pseudo_id AND pu.user_group = x.user_group)""",
+    _TTEST_MOMENTS.replace("user_revenue", "user_profit").replace("LEFT JOIN exposed ON true", "LEFT JOIN xp ON true"),
+) + f"""SELECT cn AS control_users, tn AS treatment_users,
+       cm AS control_mean, tm AS treatment_mean, diff, se, t_stat,
+       {_erfc('abs(t_stat) / sqrt(2.0)')} AS p_value,
+       {_erfc('abs(t_stat) / sqrt(2.0)')} < alpha AS significant,
+       CASE WHEN ok THEN diff - {Z_975} * se END AS ci_low,
+       CASE WHEN ok THEN diff + {Z_975} * se END AS ci_high
+FROM t"""
+
 
 # Monitoring and history reports -------------------------------------------
 

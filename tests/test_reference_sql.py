@@ -70,6 +70,7 @@ PAIRS = {
     "identity_components": reference_sql.IDENTITY_COMPONENTS_SQL,
     "cross_device_leaks": reference_sql.CROSS_DEVICE_LEAKS_SQL,
     "cancellation_guardrail": reference_sql.CANCELLATION_GUARDRAIL_SQL,
+    "profit_ttest": reference_sql.PROFIT_TTEST_SQL,
     "daily_srm": reference_sql.DAILY_SRM_SQL,
     "mde_power": reference_sql.MDE_POWER_SQL,
     "cuped_revenue": reference_sql.CUPED_REVENUE_SQL,
