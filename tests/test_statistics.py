@@ -187,3 +187,23 @@ def test_cancellation_guardrail_counts_distinct_orders(spark):
     pooled = 3 / 5
     z = (1 / 3 - 1.0) / (pooled * (1 - pooled) * (1 / 3 + 1 / 2)) ** 0.5
     assert r.z == pytest.approx(z)
+
+
+def test_user_profit_counts_each_order_once(spark):
+    exposed = spark.createDataFrame(
+        [("u1", "A"), ("u2", "A"), ("u3", "B"), (None, "B")],
+        "user_pseudo_id string, user_group string",
+    )
+    facts = spark.createDataFrame(
+        [
+            ("u1", "A", 10, 5.5),
+            ("u1", "A", 10, 5.5),  # the same order on a second fact row
+            ("u1", "A", 11, -2.0),
+            ("u2", "A", None, None),  # a purchase without a CRM order
+            ("u3", "B", 12, None),  # an order without a margin adds nothing
+            ("u3", "A", 13, 100.0),  # another group of the same user is not this row's profit
+        ],
+        "user_pseudo_id string, user_group string, crm_order_id bigint, profit_margin double",
+    )
+    got = {(r.user_pseudo_id, r.user_group): r.user_profit for r in stats.user_profit(exposed, facts).collect()}
+    assert got == {("u1", "A"): 3.5, ("u2", "A"): 0.0, ("u3", "B"): 0.0, (None, "B"): 0.0}
