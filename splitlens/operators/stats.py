@@ -8,7 +8,7 @@ nothing but the final numbers ever reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.functions.columns import MONEY_DECIMAL, safe_ratio
@@ -225,6 +225,43 @@ def cancellation_guardrail(facts: DataFrame, control: str, treatment: str, alpha
         *ztest_columns(n1, x1, n2, x2, alpha),
     )
 
+
+def sequential_test(daily_counts: DataFrame, alpha: float, mixture_sd: float = 0.01) -> DataFrame:
+    """Always-valid p-values of the conversion difference, day by day.
+
+    ``daily_counts`` holds one row per ``as_of_date`` with the running
+    control/treatment users and converted users. Each day the difference of
+    rates is scored by a mixture sequential probability ratio test with a
+    normal mixture of standard deviation ``mixture_sd`` over the true
+    difference; the p-value is the running minimum of 1 / ratio, so it may be
+    checked every day without raising the false-positive rate above
+    ``alpha``. The table has one row per day, so the running window is small.
+    """
+    n1, x1 = F.col("control_users").cast("double"), F.col("control_converted").cast("double")
+    n2, x2 = F.col("treatment_users").cast("double"), F.col("treatment_converted").cast("double")
+    p1, p2 = F.try_divide(x1, n1), F.try_divide(x2, n2)
+    diff = p2 - p1
+    var = F.try_divide(p1 * (F.lit(1.0) - p1), n1) + F.try_divide(p2 * (F.lit(1.0) - p2), n2)
+    tau2 = F.lit(float(mixture_sd) ** 2)
+    valid = (n1 > 0) & (n2 > 0) & (var > 0)
+    log_ratio = F.when(
+        valid,
+        F.lit(0.5) * F.log(var / (var + tau2)) + tau2 * diff * diff / (F.lit(2.0) * var * (var + tau2)),
+    )
+    day_p = F.exp(F.least(F.lit(0.0), -log_ratio))
+    to_date = Window.orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scored = daily_counts.select(
+        "as_of_date", *ZTEST_COLUMNS[:4],
+        diff.alias("absolute_change"),
+        var.alias("variance"),
+        log_ratio.alias("log_likelihood_ratio"),
+        day_p.alias("_day_p"),
+    )
+    always_valid = F.coalesce(F.min("_day_p").over(to_date), F.lit(1.0))
+    return scored.withColumn("always_valid_p", always_valid).withColumn(
+        "significant", F.col("always_valid_p") < F.lit(alpha)
+    ).drop("_day_p")
+
 def _moments(in_group: Column, value: str) -> dict[str, Column]:
     v = F.when(in_group, F.col(value))
     return {"n": F.count(v), "mean": F.avg(v), "var": F.var_samp(v)}

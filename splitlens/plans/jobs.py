@@ -193,6 +193,13 @@ def cumulative_ztest(spark: SparkSession, data_dir: str, experiment: str = DEFAU
     return verdict.cumulative_ztest(_study(spark, data_dir, experiment))
 
 
+def sequential_ztest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT,
+                     mixture_sd: float = 0.01) -> DataFrame:
+    """Day-by-day always-valid p-values of the conversion test, safe to check daily."""
+    s = _study(spark, data_dir, experiment)
+    return stats.sequential_test(verdict.cumulative_ztest(s), s.exp.alpha, mixture_sd)
+
+
 def revenue_ttest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Welch test of revenue per exposed user, with a 95% interval."""
     s = _study(spark, data_dir, experiment)

@@ -1004,3 +1004,27 @@ dzz AS (SELECT *, {_Z} AS z FROM dzp)
 SELECT d AS as_of_date, control_users, control_converted, treatment_users, treatment_converted, z,
        {_erfc('abs(z) / sqrt(2.0)')} AS p_value, {_erfc('abs(z) / sqrt(2.0)')} < alpha AS significant
 FROM dzz"""
+
+# Mixture SPRT over the running counts; 0.0001 is the squared mixture
+# standard deviation (0.01) of the Spark job's default.
+SEQUENTIAL_ZTEST_SQL = f"""WITH cz AS ({CUMULATIVE_ZTEST_SQL}),
+""" + EXP + """,
+sv AS (
+  SELECT *, CAST(control_converted AS DOUBLE) / NULLIF(control_users, 0) AS p1,
+         CAST(treatment_converted AS DOUBLE) / NULLIF(treatment_users, 0) AS p2
+  FROM cz),
+sw AS (SELECT *, p2 - p1 AS absolute_change,
+              p1 * (1 - p1) / NULLIF(control_users, 0) + p2 * (1 - p2) / NULLIF(treatment_users, 0) AS variance
+       FROM sv),
+sl AS (
+  SELECT *, CASE WHEN control_users > 0 AND treatment_users > 0 AND variance > 0 THEN
+           0.5 * ln(variance / (variance + 0.0001))
+           + 0.0001 * absolute_change * absolute_change / (2 * variance * (variance + 0.0001)) END AS log_likelihood_ratio
+  FROM sw)
+SELECT as_of_date, control_users, control_converted, treatment_users, treatment_converted,
+       absolute_change, variance, log_likelihood_ratio,
+       coalesce(min(exp(least(0.0, -log_likelihood_ratio))) OVER (ORDER BY as_of_date ROWS UNBOUNDED PRECEDING), 1.0)
+         AS always_valid_p,
+       coalesce(min(exp(least(0.0, -log_likelihood_ratio))) OVER (ORDER BY as_of_date ROWS UNBOUNDED PRECEDING), 1.0)
+         < (SELECT alpha FROM exp) AS significant
+FROM sl"""

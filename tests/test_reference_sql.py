@@ -71,6 +71,7 @@ PAIRS = {
     "cross_device_leaks": reference_sql.CROSS_DEVICE_LEAKS_SQL,
     "cancellation_guardrail": reference_sql.CANCELLATION_GUARDRAIL_SQL,
     "profit_ttest": reference_sql.PROFIT_TTEST_SQL,
+    "sequential_ztest": reference_sql.SEQUENTIAL_ZTEST_SQL,
     "daily_srm": reference_sql.DAILY_SRM_SQL,
     "mde_power": reference_sql.MDE_POWER_SQL,
     "cuped_revenue": reference_sql.CUPED_REVENUE_SQL,

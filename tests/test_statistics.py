@@ -207,3 +207,38 @@ def test_user_profit_counts_each_order_once(spark):
     )
     got = {(r.user_pseudo_id, r.user_group): r.user_profit for r in stats.user_profit(exposed, facts).collect()}
     assert got == {("u1", "A"): 3.5, ("u2", "A"): 0.0, ("u3", "B"): 0.0, (None, "B"): 0.0}
+
+
+def test_sequential_p_is_running_minimum_of_mixture_ratio(spark):
+    import datetime as dt
+    import math
+
+    rows = [
+        (dt.date(2026, 4, 1), 0, 0, 0, 0),  # nobody yet: no test, p stays 1
+        (dt.date(2026, 4, 2), 1000, 50, 1000, 90),
+        (dt.date(2026, 4, 3), 2000, 100, 2000, 180),
+        (dt.date(2026, 4, 4), 3000, 150, 3000, 151),  # the gap closes; p must not rise
+    ]
+    counts = spark.createDataFrame(
+        rows,
+        "as_of_date date, control_users bigint, control_converted bigint, "
+        "treatment_users bigint, treatment_converted bigint",
+    )
+    got = {r.as_of_date: r for r in stats.sequential_test(counts, 0.05, mixture_sd=0.01).collect()}
+
+    def day_p(n1, x1, n2, x2, tau2=0.0001):
+        p1, p2 = x1 / n1, x2 / n2
+        v = p1 * (1 - p1) / n1 + p2 * (1 - p2) / n2
+        log_ratio = 0.5 * math.log(v / (v + tau2)) + tau2 * (p2 - p1) ** 2 / (2 * v * (v + tau2))
+        return min(1.0, math.exp(-log_ratio))
+
+    running, want = 1.0, {}
+    for d, n1, x1, n2, x2 in rows:
+        if n1 and n2:
+            running = min(running, day_p(n1, x1, n2, x2))
+        want[d] = running
+    for d, p in want.items():
+        assert got[d].always_valid_p == pytest.approx(p)
+    assert got[dt.date(2026, 4, 1)].always_valid_p == 1.0
+    assert got[dt.date(2026, 4, 3)].significant
+    assert got[dt.date(2026, 4, 4)].always_valid_p <= got[dt.date(2026, 4, 3)].always_valid_p
