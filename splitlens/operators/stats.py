@@ -262,6 +262,42 @@ def sequential_test(daily_counts: DataFrame, alpha: float, mixture_sd: float = 0
         "significant", F.col("always_valid_p") < F.lit(alpha)
     ).drop("_day_p")
 
+
+def sample_size_forecast(daily_counts: DataFrame, start_date, alpha: float, power: float = 0.8,
+                         relative_mde: float = 0.1) -> DataFrame:
+    """Per day: users per group the test needs to detect a ``relative_mde``
+    change of the observed control rate with ``power``, how many are still
+    missing, and when the test would end at the average daily inflow so far.
+
+    ``daily_counts`` is the running per-day table of the cumulative test
+    (one row per day), so everything here is per-row arithmetic.
+    """
+    n1, x1 = F.col("control_users").cast("double"), F.col("control_converted").cast("double")
+    n2 = F.col("treatment_users").cast("double")
+    p = F.try_divide(x1, n1)
+    q = p * F.lit(1.0 + relative_mde)
+    z = normal_quantile(1.0 - alpha / 2.0) + normal_quantile(power)
+    ok = (p > 0) & (q < 1)
+    required = F.when(
+        ok, F.ceil(F.lit(z * z) * (p * (F.lit(1.0) - p) + q * (F.lit(1.0) - q)) / ((q - p) * (q - p)))
+    ).cast("bigint")
+    days_run = (F.datediff(F.col("as_of_date"), F.lit(start_date)) + F.lit(1)).cast("double")
+    need1 = F.greatest(F.lit(0), required - F.col("control_users"))
+    need2 = F.greatest(F.lit(0), required - F.col("treatment_users"))
+    days_left = F.when(
+        required.isNotNull() & (n1 > 0) & (n2 > 0),
+        F.ceil(F.greatest(need1 / (n1 / days_run), need2 / (n2 / days_run))),
+    ).cast("int")
+    return daily_counts.select(
+        "as_of_date", "control_users", "treatment_users",
+        p.alias("control_rate"),
+        required.alias("required_per_group"),
+        need1.cast("bigint").alias("control_still_needed"),
+        need2.cast("bigint").alias("treatment_still_needed"),
+        days_left.alias("days_to_go"),
+        F.date_add(F.col("as_of_date"), days_left).alias("forecast_end_date"),
+    )
+
 def _moments(in_group: Column, value: str) -> dict[str, Column]:
     v = F.when(in_group, F.col(value))
     return {"n": F.count(v), "mean": F.avg(v), "var": F.var_samp(v)}

@@ -200,6 +200,14 @@ def sequential_ztest(spark: SparkSession, data_dir: str, experiment: str = DEFAU
     return stats.sequential_test(verdict.cumulative_ztest(s), s.exp.alpha, mixture_sd)
 
 
+def sample_size_forecast(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT,
+                         power: float = 0.8, relative_mde: float = 0.1) -> DataFrame:
+    """Per day: users still needed per group for the planned power, and the forecast end date."""
+    s = _study(spark, data_dir, experiment)
+    return stats.sample_size_forecast(verdict.cumulative_ztest(s), s.exp.start_date, s.exp.alpha,
+                                      power, relative_mde)
+
+
 def revenue_ttest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Welch test of revenue per exposed user, with a 95% interval."""
     s = _study(spark, data_dir, experiment)

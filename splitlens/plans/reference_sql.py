@@ -1028,3 +1028,29 @@ SELECT as_of_date, control_users, control_converted, treatment_users, treatment_
        coalesce(min(exp(least(0.0, -log_likelihood_ratio))) OVER (ORDER BY as_of_date ROWS UNBOUNDED PRECEDING), 1.0)
          < (SELECT alpha FROM exp) AS significant
 FROM sl"""
+
+# Users per group for 80% power against a 10% relative change of the control
+# rate; 0.8416212335729143 is the standard normal quantile at 0.8.
+SAMPLE_SIZE_FORECAST_SQL = f"""WITH cz AS ({CUMULATIVE_ZTEST_SQL}),
+""" + EXP + f""",
+fr AS (
+  SELECT cz.*, CAST(control_converted AS DOUBLE) / NULLIF(control_users, 0) AS p,
+         CAST(control_converted AS DOUBLE) / NULLIF(control_users, 0) * 1.1 AS q,
+         date_diff('day', exp.start_date, as_of_date) + 1 AS days_run
+  FROM cz CROSS JOIN exp),
+rq AS (
+  SELECT *, CASE WHEN p > 0 AND q < 1 THEN CAST(ceil(pow({Z_975} + 0.8416212335729143, 2)
+                   * (p * (1 - p) + q * (1 - q)) / ((q - p) * (q - p))) AS BIGINT) END AS required_per_group
+  FROM fr),
+nd AS (
+  SELECT *, greatest(0, required_per_group - control_users) AS c_need,
+         greatest(0, required_per_group - treatment_users) AS t_need FROM rq),
+dl AS (
+  SELECT *, CASE WHEN required_per_group IS NOT NULL AND control_users > 0 AND treatment_users > 0 THEN
+           CAST(ceil(greatest(c_need / (control_users / days_run), t_need / (treatment_users / days_run))) AS INTEGER)
+         END AS days_to_go
+  FROM nd)
+SELECT as_of_date, control_users, treatment_users, p AS control_rate, required_per_group,
+       c_need AS control_still_needed, t_need AS treatment_still_needed, days_to_go,
+       CAST(as_of_date + days_to_go AS DATE) AS forecast_end_date
+FROM dl"""

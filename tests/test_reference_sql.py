@@ -72,6 +72,7 @@ PAIRS = {
     "cancellation_guardrail": reference_sql.CANCELLATION_GUARDRAIL_SQL,
     "profit_ttest": reference_sql.PROFIT_TTEST_SQL,
     "sequential_ztest": reference_sql.SEQUENTIAL_ZTEST_SQL,
+    "sample_size_forecast": reference_sql.SAMPLE_SIZE_FORECAST_SQL,
     "daily_srm": reference_sql.DAILY_SRM_SQL,
     "mde_power": reference_sql.MDE_POWER_SQL,
     "cuped_revenue": reference_sql.CUPED_REVENUE_SQL,

@@ -242,3 +242,31 @@ def test_sequential_p_is_running_minimum_of_mixture_ratio(spark):
     assert got[dt.date(2026, 4, 1)].always_valid_p == 1.0
     assert got[dt.date(2026, 4, 3)].significant
     assert got[dt.date(2026, 4, 4)].always_valid_p <= got[dt.date(2026, 4, 3)].always_valid_p
+
+
+def test_sample_size_forecast_against_formula(spark):
+    import datetime as dt
+    import math
+
+    rows = [
+        (dt.date(2026, 4, 1), 0, 0, 0, 0),  # nobody yet: nothing to forecast
+        (dt.date(2026, 4, 2), 200, 0, 190, 3),  # no control buyer: rate 0, no forecast
+        (dt.date(2026, 4, 3), 300, 30, 310, 33),
+    ]
+    counts = spark.createDataFrame(
+        rows,
+        "as_of_date date, control_users bigint, control_converted bigint, "
+        "treatment_users bigint, treatment_converted bigint",
+    )
+    got = {r.as_of_date: r for r in stats.sample_size_forecast(
+        counts, dt.date(2026, 4, 1), 0.05, power=0.8, relative_mde=0.1).collect()}
+    assert got[dt.date(2026, 4, 1)].required_per_group is None
+    assert got[dt.date(2026, 4, 2)].required_per_group is None
+    r = got[dt.date(2026, 4, 3)]
+    p, q = 0.1, 0.11
+    need = math.ceil((1.959963984540054 + 0.8416212335729143) ** 2 * (p * (1 - p) + q * (1 - q)) / (q - p) ** 2)
+    assert r.required_per_group == need
+    assert (r.control_still_needed, r.treatment_still_needed) == (need - 300, need - 310)
+    days = math.ceil(max((need - 300) / (300 / 3), (need - 310) / (310 / 3)))
+    assert r.days_to_go == days
+    assert r.forecast_end_date == dt.date(2026, 4, 3) + dt.timedelta(days=days)
