@@ -29,12 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitlens.llm import grams
 from splitlens.llm.components import connected_components
-from splitlens.llm.tallies import tally
+from splitlens.llm.tallies import BITMAP_SLOTS, bitmap, tally
 from splitlens.session import work_dir
 
 SLOTS = 1 << 20  # counters of n-gram frequency
@@ -84,18 +84,30 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, kind)
 
 
+def fits_bitmaps(percent: int, x: str, y: str) -> Column:
+    """Whether two sets (structs of n and bits) can reach the threshold, as far as sizes and bitmaps tell."""
+    a, b = (lambda k: F.col(f"{x}.bits")[k]), (lambda k: F.col(f"{y}.bits")[k])
+    differing = sum(F.bit_count(a(k).bitwiseXOR(b(k))) for k in range(BITMAP_LONGS))
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    # Sets that reach the threshold differ in at most this many n-grams.
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (100 - percent) * (n + m))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole n-gram sets reach the threshold."""
+    pairs = pairs.distinct().checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(ids)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(likely[np.nan_to_num(ids).astype(np.int64) & (BITMAP_SLOTS - 1)]))
             found = [_set_of(text, words) for text in grams.texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), grams.lists(found, pa.int64())], ["id", "grams"])
 
-    pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    whole = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(ids, "id", "left_semi")
-    whole = whole.mapInArrow(sets, "id bigint, grams array<bigint>").checkpoint()
+    whole = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sets, "id bigint, grams array<bigint>").checkpoint()
     both = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(whole.toDF("a", "x"), "a")
@@ -110,46 +122,32 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     Two documents link when their sets of ``words``-word n-grams share at least
     ``percent`` per cent of their union; component_id is the smallest doc_id
-    reachable over links, the document's own if it has none. Ids must be unique.
+    reachable over links, the document's own if it has none.
     """
     work_dir(docs.sparkSession)
-    signed = signatures(docs, words, percent).checkpoint()
+    signed = signatures(docs, words, percent).withColumn("key", F.xxhash64("n", "prefix")).checkpoint()
     equal = ["n", "d0", "d1"]
-    classes = signed.where("n > 0").groupBy(*equal).agg(F.min("id").alias("id"))
-    members = (
-        signed.join(classes.select("id"), "id", "left_semi")
-        .withColumn("key", F.xxhash64("n", "prefix"))
-        .select("id", "n", "key", "prefix", "bits")
-    )
-    groups = members.groupBy("n", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-    members = members.join(groups, ["n", "key"]).drop("key").checkpoint()
+    classes = signed.where("n > 0").groupBy(*equal, "key").agg(F.min("id").alias("id")).checkpoint()
+    groups = classes.groupBy("n", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
+    members = classes.join(groups, ["n", "key"]).select("leader", "id").checkpoint()
+    bits = signed.join(classes, "id", "left_semi").select("id", F.struct("n", "bits").alias("set"))
 
     # Lists of the groups that hold an n-gram in their prefix; those of one document are of no use.
-    postings = members.where("id = leader").select(F.explode("prefix").alias("gram"), "leader", "n", "members")
-    heads = postings.groupBy("gram").agg(F.min(F.struct("n", "leader")).alias("head"), F.sum("members").alias("total"))
-    listed = postings.drop("members").join(heads.where("total > 1"), "gram")
-    listed = listed.join(members.select("leader", "id", "bits"), "leader").checkpoint()
-
-    close = lambda small, large: F.col(small) * 100 >= F.col(large) * percent
-    first = listed.where((F.col("id") != F.col("head.leader")) & close("head.n", "n"))
-    first = verified(first.select(F.col("head.leader").alias("a"), F.col("id").alias("b")), docs, words, percent)
-    first = first.checkpoint()
-
-    joined = connected_components(first)
-    listed = listed.join(joined, "id", "left").select(
-        "gram", "id", "n", F.coalesce("component_id", "id").alias("part"),
-        *(F.col("bits")[k].alias(f"b{k}") for k in range(BITMAP_LONGS)),
-    )
-    x, y = listed.alias("x"), listed.alias("y")
-    differing = sum(F.bit_count(F.col(f"x.b{k}").bitwiseXOR(F.col(f"y.b{k}"))) for k in range(BITMAP_LONGS))
-    smaller_first = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id")))
-    rest = x.join(
-        y,
-        (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part")) & smaller_first & close("x.n", "y.n")
-        # Sets that reach the threshold differ in at most this many n-grams.
-        & (differing * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))),
-    )
-    rest = verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), docs, words, percent)
+    postings = signed.select("id", "n", "prefix").join(groups.select(F.col("leader").alias("id"), "members"), "id")
+    postings = postings.select(F.explode("prefix").alias("gram"), F.col("id").alias("leader"), "members")
+    heads = postings.groupBy("gram").agg(F.min("leader").alias("head"), F.sum("members").alias("total"))
+    listed = postings.select("gram", "leader").join(heads.where("total > 1").drop("total"), "gram")
+    listed = listed.join(members, "leader").select("gram", "head", "id").join(bits, "id").checkpoint()
+
+    first = listed.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"), F.col("set").alias("y")).distinct()
+    first = first.join(bits.toDF("a", "x"), "a").where(fits_bitmaps(percent, "x", "y")).select("a", "b")
+    first = verified(first, docs, words, percent).checkpoint()
+
+    listed = listed.join(connected_components(first), "id", "left")
+    listed = listed.select("gram", "id", "set", F.coalesce("component_id", "id").alias("part"))
+    rest = listed.toDF("gram", "a", "x", "x_part").join(listed.toDF("gram", "b", "y", "y_part"), "gram")
+    rest = rest.where((F.col("a") < F.col("b")) & (F.col("x_part") != F.col("y_part")) & fits_bitmaps(percent, "x", "y"))
+    rest = verified(rest.select("a", "b"), docs, words, percent)
 
     parts = connected_components(first.union(rest))
     classes = classes.join(parts, "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from splitlens.llm import grams
 from splitlens.llm.spans import Span, digest, listed, parsed, replaced
+from splitlens.llm.tallies import BITMAP_SLOTS, bitmap
 from splitlens.session import work_dir
 
 KINDS = ("email", "ip", "card", "phone", "removed", "generalised")
@@ -40,7 +41,6 @@ MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]",
 NEAR = 8
 MIN_CONTEXTS = 3
 GENERALISE, REMOVE = 0.8, 0.95
-BITMAP_BITS = 1 << 24
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -123,20 +123,17 @@ def found_entities(text: Column) -> Column:
 
 def document_frequency(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(word, n_word): how many rows of ``docs`` hold each word of ``words``; words count without case."""
-    slots = words.select((F.col("word").bitwiseAND(BITMAP_BITS - 1)).alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("at"))
-    slots = slots.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[slots["at"].to_numpy()] = slots["bits"].to_numpy()
-    bitmap = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(words)))
     letters = np.zeros(256, bool)
     letters[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             held = [np.zeros(0, np.uint64)]
             for text in grams.texts(batch.column(0)):
                 found = grams.word_hashes(np.where(letters[text], text, 32).astype(np.uint8))
-                held.append(np.unique(found[bitmap.value[(found & np.uint64(BITMAP_BITS - 1)).astype(np.int64)]]))
+                held.append(np.unique(found[likely[(found & np.uint64(BITMAP_SLOTS - 1)).astype(np.int64)]]))
             found, n = np.unique(np.concatenate(held), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 

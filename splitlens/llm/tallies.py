@@ -1,4 +1,4 @@
-"""Counters of a fixed number, summed over all rows of a table."""
+"""Summaries of a whole table that have a fixed size, whatever the number of rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK = 1 << 14
+BITMAP_SLOTS = 1 << 24
 
 
 def tally(rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
@@ -42,3 +44,17 @@ def tally(rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray]
     for block, values in rows.mapInArrow(count, kind).repartition("block").mapInArrow(merge, kind).collect():
         total[block] = np.frombuffer(values, np.int64)
     return total.ravel()[:size]
+
+
+def bitmap(values: DataFrame) -> np.ndarray:
+    """Which values of the low bits occur in a table of one bigint column.
+
+    ``bitmap(x)[v & (BITMAP_SLOTS - 1)]`` holds for every v in the table and for few others, as long as
+    the table has fewer rows than slots. It lets tasks drop most rows before an exact join.
+    """
+    slots = values.select(F.col(values.columns[0]).bitwiseAND(BITMAP_SLOTS - 1).alias("slot"))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
+    found = slots.groupBy(F.expr("slot div 64").alias("at")).agg(bits).toArrow()
+    words = np.zeros(BITMAP_SLOTS // 64, np.int64)
+    words[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
