@@ -113,9 +113,9 @@ def fit(slots: list[np.ndarray], grades: np.ndarray, max_features: int = MAX_FEA
 def fit_ratings(docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_ROWS) -> QualityModel:
     """Fit on the texts of ``docs`` (doc_id, text) rated in ``ratings`` (doc_id, grade from 0)."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def slots_of(text: pa.Array) -> pa.Array:
-        return grams.lists([features(x) for x in grams.texts(text)], pa.int64())
+        return grams.lists([features(x) for x in grams.texts(text)], pa.int64()).cast(pa.list_(pa.int32()))
 
     chosen = ratings.select("doc_id", "grade").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", slots_of("text").alias("slots"))
