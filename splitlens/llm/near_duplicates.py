@@ -56,12 +56,17 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and 128-bit digest of its set, its prefix and its bitmap."""
+    """Per document: size and 128-bit digest of its set, its prefix, and two bitmaps.
+
+    A bit tells whether an odd number of n-grams fall on it, so bits that differ between two sets count
+    n-grams that only one of them has. ``wide`` has a bit for each n-gram or more, ``bits`` is
+    the same folded to ``BITMAP_LONGS``.
+    """
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes, bitmaps = [], [], [], []
+            sizes, digests, prefixes, bitmaps, wide = [], [], [], [], []
             for text in grams.texts(batch.column(1)):
                 found = _set_of(text, words)
                 n = len(found)
@@ -69,33 +74,53 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 places = (level << np.uint64(57)) | (grams.mix(found) >> np.uint64(7))
                 k = n - -(-percent * n // 100) + 1 if n else 0
                 prefixes.append(np.sort(np.partition(places, k - 1)[:k] if k else places))
-                bits = np.bincount((found & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64), minlength=64 * BITMAP_LONGS)
-                bitmaps.append(np.packbits((bits & 1).astype(bool)).view(np.int64))
+                slots = max(64 * BITMAP_LONGS, 1 << n.bit_length())
+                odd = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+                wide.append(np.packbits(odd.astype(bool)).view(np.int64))
+                bitmaps.append(np.bitwise_xor.reduce(wide[-1].reshape(-1, BITMAP_LONGS)))
                 sizes.append(n)
                 digests.append((found.sum(), grams.mix(found + np.uint64(1)).sum()))
             digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                 grams.lists(prefixes, pa.int64()), grams.lists(bitmaps, pa.int64())],
-                ["id", "n", "d0", "d1", "prefix", "bits"],
+                 grams.lists(prefixes, pa.int64()), grams.lists(bitmaps, pa.int64()), grams.lists(wide, pa.int64())],
+                ["id", "n", "d0", "d1", "prefix", "bits", "wide"],
             )
 
-    kind = "id bigint, n bigint, d0 bigint, d1 bigint, prefix array<bigint>, bits array<bigint>"
+    kind = "id bigint, n bigint, d0 bigint, d1 bigint, prefix array<bigint>, bits array<bigint>, wide array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, kind)
 
 
-def fits_bitmaps(percent: int, x: str, y: str) -> Column:
-    """Whether two sets (structs of n and bits) can reach the threshold, as far as sizes and bitmaps tell."""
-    a, b = (lambda k: F.col(f"{x}.bits")[k]), (lambda k: F.col(f"{y}.bits")[k])
-    differing = sum(F.bit_count(a(k).bitwiseXOR(b(k))) for k in range(BITMAP_LONGS))
+def can_reach(percent: int, x: str, y: str, differing: Column) -> Column:
+    """Whether two sets of sizes x.n and y.n can reach the threshold if at least ``differing`` n-grams are in one only."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    # Sets that reach the threshold differ in at most this many n-grams.
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (100 - percent) * (n + m))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole n-gram sets reach the threshold."""
-    pairs = pairs.distinct().checkpoint()
+def differing_bits(x: str, y: str) -> Column:
+    """Bits that differ between the short bitmaps."""
+    return sum(F.bit_count(F.col(f"{x}.bits")[k].bitwiseXOR(F.col(f"{y}.bits")[k])) for k in range(BITMAP_LONGS))
+
+
+def differing_wide_bits(x: str, y: str) -> Column:
+    """Bits that differ between the wide bitmaps; the longer one is folded, as similar sets differ by one fold at most."""
+    xor = lambda a, b: a.bitwiseXOR(b)
+
+    def folded(longer: Column, other: Column) -> Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(longer, 1, half), F.slice(longer, half + 1, half), xor)
+        return F.when(F.size(longer) > half, halves).otherwise(longer)
+
+    x, y = F.col(f"{x}.wide"), F.col(f"{y}.wide")
+    return F.aggregate(F.zip_with(folded(x, y), folded(y, x), xor), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+
+def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole n-gram sets reach the threshold; wide bitmaps rule out most others first."""
+    wide = signed.select("id", F.struct("n", "wide").alias("set"))
+    pairs = pairs.distinct().join(wide.toDF("a", "x"), "a").join(wide.toDF("b", "y"), "b")
+    pairs = pairs.where(can_reach(percent, "x", "y", F.lit(0))).where(can_reach(percent, "x", "y", differing_wide_bits("x", "y")))
+    pairs = pairs.select("a", "b").distinct().checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(ids)))
 
@@ -139,15 +164,14 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     listed = postings.select("gram", "leader").join(heads.where("total > 1").drop("total"), "gram")
     listed = listed.join(members, "leader").select("gram", "head", "id").join(bits, "id").checkpoint()
 
-    first = listed.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"), F.col("set").alias("y")).distinct()
-    first = first.join(bits.toDF("a", "x"), "a").where(fits_bitmaps(percent, "x", "y")).select("a", "b")
-    first = verified(first, docs, words, percent).checkpoint()
+    first = listed.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    first = verified(first, signed, docs, words, percent).checkpoint()
 
     listed = listed.join(connected_components(first), "id", "left")
     listed = listed.select("gram", "id", "set", F.coalesce("component_id", "id").alias("part"))
     rest = listed.toDF("gram", "a", "x", "x_part").join(listed.toDF("gram", "b", "y", "y_part"), "gram")
-    rest = rest.where((F.col("a") < F.col("b")) & (F.col("x_part") != F.col("y_part")) & fits_bitmaps(percent, "x", "y"))
-    rest = verified(rest.select("a", "b"), docs, words, percent)
+    rest = rest.where((F.col("a") < F.col("b")) & (F.col("x_part") != F.col("y_part")) & can_reach(percent, "x", "y", differing_bits("x", "y")))
+    rest = verified(rest.select("a", "b"), signed, docs, words, percent)
 
     parts = connected_components(first.union(rest))
     classes = classes.join(parts, "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))
