@@ -253,7 +253,7 @@ def profit_ttest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_E
     """Welch test of CRM profit per exposed user, with a 95% interval."""
     s = _study(spark, data_dir, experiment)
     e = s.exp
-    users = stats.user_profit(s.exposed, s.normalized_facts)
+    users = stats.user_profit(s.exposed, s.facts)
     return stats.revenue_ttest(users, e.control_group, e.treatment_group, e.alpha, value="user_profit")
 
 def cancellation_guardrail(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:

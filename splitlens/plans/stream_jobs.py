@@ -1,7 +1,7 @@
 """Streaming jobs run over the shop's tables until caught up.
 
-The tables' folder serves as the landing folder: each job streams the files
-of one table (matched by name) and writes to a fresh folder under the
+Each table serves as a landing place: a job streams the table's file, or all
+part files if the table is a folder, and writes to a fresh folder under the
 shared work folder, then returns the written table.
 """
 
@@ -14,12 +14,15 @@ from splitlens.session import scratch_path
 from splitlens.sources import store
 from splitlens.streaming import jobs as streams
 
+# A fetch may lie in several part files, and it replaces its sync date as a whole.
+ALL_FILES = 2**31 - 1
+
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files ingested as a stream into a table partitioned by shard date."""
     Tables(spark, data_dir)
     base = scratch_path(spark, "event_ingest")
-    streams.ingest_events(spark, data_dir, f"{base}/table", f"{base}/checkpoint", pattern="web_events*.parquet")
+    streams.ingest_events(spark, f"{data_dir}/web_events*.parquet", f"{base}/table", f"{base}/checkpoint")
     return store.read_event_table(spark, f"{base}/table")
 
 
@@ -29,8 +32,8 @@ def stream_order_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "order_stream")
     store.load_store(tables.versions(), f"{base}/store")
     streams.sync_order_stream(
-        spark, data_dir, f"{base}/store", f"{base}/quarantine", f"{base}/checkpoint",
-        pattern="crm_daily_pull*.parquet",
+        spark, f"{data_dir}/crm_daily_pull*.parquet", f"{base}/store", f"{base}/quarantine", f"{base}/checkpoint",
+        files_per_batch=ALL_FILES,
     )
     return store.read_store(spark, f"{base}/store")
 
@@ -41,7 +44,6 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str, experiment: st
     tz = tables.experiment(experiment).time_zone
     base = scratch_path(spark, "daily_counts")
     streams.daily_event_counts(
-        spark, data_dir, f"{base}/state", f"{base}/counts", f"{base}/checkpoint", tz,
-        pattern="web_events*.parquet",
+        spark, f"{data_dir}/web_events*.parquet", f"{base}/state", f"{base}/counts", f"{base}/checkpoint", tz,
     )
     return spark.read.parquet(f"{base}/counts").select("local_date", "event_name", "events", "users")

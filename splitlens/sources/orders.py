@@ -34,15 +34,25 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VERSION_SCHEMA).parquet(path).select(*VERSION_SCHEMA.names)
 
 
+_END = "~end~"
+_NUMBER = r"^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$"
+
+
 def read_pull(spark: SparkSession, path: str) -> DataFrame:
     """A CRM fetch batch: pulled_at, raw_content."""
     return spark.read.schema(PULL_SCHEMA).parquet(path).select(*PULL_SCHEMA.names)
 
 
 def document(raw: Column | str = "raw_content") -> Column:
-    """The parsed document, NULL when the text is not valid JSON."""
+    """The parsed document, NULL when the text is not one complete JSON value.
+
+    The parser stops after the first value and ignores what follows, so the text is
+    parsed as the first element of an array whose second element must come next.
+    """
     c = F.col(raw) if isinstance(raw, str) else raw
-    return F.try_parse_json(c)
+    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
+    complete = F.try_variant_get(parsed, "$[1]", "string") == _END
+    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object_document(doc: Column) -> Column:
@@ -61,7 +71,8 @@ def json_text(doc: Column, path: str) -> Column:
 
 def json_double(doc: Column, path: str) -> Column:
     """A number or numeric string at ``path`` as double, else NULL."""
-    return F.try_variant_get(doc, path, "double")
+    text = F.trim(F.try_variant_get(doc, path, "string"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def json_integer(doc: Column, path: str) -> Column:

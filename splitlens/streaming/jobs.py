@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from splitlens.functions.columns import local_date
 from splitlens.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
-from splitlens.sources.orders import PULL_SCHEMA, document, is_object_document
+from splitlens.sources.orders import PULL_SCHEMA, document
 from splitlens.sources.store import batch_versions, write_partitions
 
 
@@ -59,7 +59,7 @@ def _apply_fetches(store: str, quarantine: str):
         versions = batch_versions(batch)
         write_partitions(versions, store, "sync_date")
         doc = document("raw_content")
-        bad = versions.where(~is_object_document(doc)).select(
+        bad = versions.where(doc.isNull()).select(
             "raw_content", F.col("updated_at").alias("pulled_at"), "sync_date"
         )
         write_partitions(bad, quarantine, "sync_date")
