@@ -22,13 +22,15 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     work_dir(links.sparkSession)
     down = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     down = down.distinct().checkpoint()
+    content = lambda x: x.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    was = content(down)
     for _ in range(max_rounds):
         both = down.union(down.select("v", "u"))
         least = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
         down_next = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         down_next = down_next.distinct()
         least = down_next.groupBy("u").agg(F.min("v").alias("m"))
-        down_next = (
+        down = (
             down_next.join(least, "u")
             .select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
             .where("u <> v")
@@ -36,11 +38,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
             .checkpoint()
         )
         # Stars stay as they are, so equal contents mean the end.
-        was, now = (
-            x.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first() for x in (down, down_next)
-        )
-        down = down_next
-        if was == now:
+        was, before = content(down), was
+        if was == before:
             stars = down.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
             return stars.union(stars.select("component_id", "component_id").distinct())
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -14,9 +14,9 @@ join over groups:
    members are compared by their full sets.
 
 Step 3 runs twice, so that a large group of near copies isn't compared pair by
-pair: first each member with one head of every list it is in, then the members
-that these links haven't yet joined, as far as their sizes and bitmaps allow a
-link. Both filters are exact: they never discard a link.
+pair: first each member with one head of every list it is in, then members of
+different parts, which these links haven't yet joined, as far as their sizes and
+bitmaps allow a link. Both filters are exact: they never discard a link.
 
 A document without words has an empty set and links with nothing. A null text
 counts as empty. Repeated ids count as copies of one another only through their
@@ -142,6 +142,26 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
     )
 
 
+def across_parts(listed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``listed`` (gram, id, set, part) on one list, in different parts, that sizes and bitmaps allow.
+
+    Parts are paired first and then their members, so members of one part never meet. Two parts of
+    one member each are judged at once.
+    """
+    one = F.any_value("set").alias("set")
+    sizes = F.min("set.n").alias("least"), F.max("set.n").alias("most"), F.count("*").alias("members")
+    parts = listed.groupBy("gram", "part").agg(*sizes, one)
+    in_reach = (100 * F.col("x.most") >= percent * F.col("y.least")) & (100 * F.col("y.most") >= percent * F.col("x.least"))
+    linkable = lambda x, y: can_reach(percent, x, y, differing_bits(x, y))
+    several = (F.col("x.members") > 1) | (F.col("y.members") > 1)
+    pairs = parts.alias("x").join(parts.alias("y"), "gram").where(F.col("x.part") < F.col("y.part"))
+    pairs = pairs.where(in_reach & (several | linkable("x.set", "y.set")))
+    pairs = pairs.select("gram", F.col("x.part").alias("x_part"), F.col("y.part").alias("y_part"))
+    pairs = pairs.join(listed.toDF("gram", "a", "x", "x_part"), ["gram", "x_part"])
+    pairs = pairs.join(listed.toDF("gram", "b", "y", "y_part"), ["gram", "y_part"])
+    return pairs.where(linkable("x", "y")).select("a", "b")
+
+
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -167,13 +187,12 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     first = listed.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
     first = verified(first, signed, docs, words, percent).checkpoint()
 
-    listed = listed.join(connected_components(first), "id", "left")
-    listed = listed.select("gram", "id", "set", F.coalesce("component_id", "id").alias("part"))
-    rest = listed.toDF("gram", "a", "x", "x_part").join(listed.toDF("gram", "b", "y", "y_part"), "gram")
-    rest = rest.where((F.col("a") < F.col("b")) & (F.col("x_part") != F.col("y_part")) & can_reach(percent, "x", "y", differing_bits("x", "y")))
-    rest = verified(rest.select("a", "b"), signed, docs, words, percent)
+    near = connected_components(first)
+    listed = listed.join(near.toDF("id", "part"), "id", "left")
+    listed = listed.select("gram", "id", "set", F.coalesce("part", "id").alias("part"))
+    rest = verified(across_parts(listed, percent), signed, docs, words, percent)
 
-    parts = connected_components(first.union(rest))
+    parts = connected_components(near.toDF("a", "b").union(rest))
     classes = classes.join(parts, "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))
     return signed.select("id", *equal).join(classes, equal, "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
