@@ -145,21 +145,23 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
 def across_parts(listed: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``listed`` (gram, id, set, part) on one list, in different parts, that sizes and bitmaps allow.
 
-    Parts are paired first and then their members, so members of one part never meet. Two parts of
-    one member each are judged at once.
+    Parts are paired first and then their members, so members of one part never meet. A part of one
+    member brings its set along and is judged where it meets the other part or its members.
     """
-    one = F.any_value("set").alias("set")
     sizes = F.min("set.n").alias("least"), F.max("set.n").alias("most"), F.count("*").alias("members")
-    parts = listed.groupBy("gram", "part").agg(*sizes, one)
+    parts = listed.groupBy("gram", "part").agg(*sizes, F.any_value("set").alias("set"))
     in_reach = (100 * F.col("x.most") >= percent * F.col("y.least")) & (100 * F.col("y.most") >= percent * F.col("x.least"))
     linkable = lambda x, y: can_reach(percent, x, y, differing_bits(x, y))
-    several = (F.col("x.members") > 1) | (F.col("y.members") > 1)
-    pairs = parts.alias("x").join(parts.alias("y"), "gram").where(F.col("x.part") < F.col("y.part"))
-    pairs = pairs.where(in_reach & (several | linkable("x.set", "y.set")))
-    pairs = pairs.select("gram", F.col("x.part").alias("x_part"), F.col("y.part").alias("y_part"))
+    # The larger part comes first.
+    order = F.struct("x.members", "x.part") > F.struct("y.members", "y.part")
+    pairs = parts.alias("x").join(parts.alias("y"), "gram").where((F.col("x.part") != F.col("y.part")) & order & in_reach)
+    pairs = pairs.where((F.col("x.members") > 1) | linkable("x.set", "y.set"))
+    lone = F.when(F.col("y.members") == 1, F.col("y.set")).alias("lone")
+    pairs = pairs.select("gram", F.col("x.part").alias("x_part"), F.col("y.part").alias("y_part"), lone)
     pairs = pairs.join(listed.toDF("gram", "a", "x", "x_part"), ["gram", "x_part"])
-    pairs = pairs.join(listed.toDF("gram", "b", "y", "y_part"), ["gram", "y_part"])
-    return pairs.where(linkable("x", "y")).select("a", "b")
+    pairs = pairs.where(F.col("lone").isNull() | linkable("x", "lone")).drop("lone")
+    pairs = pairs.join(listed.toDF("gram", "b", "y", "y_part"), ["gram", "y_part"]).where(linkable("x", "y"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
