@@ -101,32 +101,6 @@ def matched_transactions(flat: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def user_totals(flat: DataFrame) -> DataFrame:
-    """Views, cart adds, distinct orders and revenue of every user in ``flat``."""
-    purchase = is_event("purchase")
-    return flat.groupBy("user_pseudo_id").agg(
-        F.count_if(is_event("view_item")).alias("user_item_views"),
-        F.count_if(is_event("add_to_cart")).alias("user_carts"),
-        F.count_distinct(F.when(purchase, F.col("transaction_id"))).alias("user_orders"),
-        F.sum(
-            F.when(purchase, F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).cast(MONEY_DECIMAL)
-        ).alias("_revenue"),
-    )
-
-
-def user_behavior(flat: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per (user, group) of ``assigned``: totals over all the user's events."""
-    joined = assigned.join(user_totals(flat), "user_pseudo_id", "left")
-    return joined.select(
-        "user_group",
-        "user_pseudo_id",
-        F.coalesce(F.col("user_item_views"), F.lit(0)).cast("bigint").alias("user_item_views"),
-        F.coalesce(F.col("user_carts"), F.lit(0)).cast("bigint").alias("user_carts"),
-        F.coalesce(F.col("user_orders"), F.lit(0)).cast("bigint").alias("user_orders"),
-        F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("user_revenue"),
-    )
-
-
 def user_profiles(flat: DataFrame, control: str, treatment: str) -> DataFrame:
     """One row per user of ``flat``: the set of groups recorded for them, the
     behaviour totals and whether they sit in both test groups.
@@ -162,17 +136,6 @@ def behavior_from_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.select(F.explode("groups").alias("user_group"), *BEHAVIOR_COLUMNS[1:], "leaked")
 
 
-def leaked_users(assigned: DataFrame, control: str, treatment: str) -> DataFrame:
-    """Users recorded in both the control and the treatment group."""
-    both = assigned.where(F.col("user_group").isin(control, treatment))
-    return (
-        both.groupBy("user_pseudo_id")
-        .agg(F.min("user_group").alias("_lo"), F.max("user_group").alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select("user_pseudo_id")
-    )
-
-
 def without_users(df: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of ``df`` whose user is not in ``users``; NULL users stay."""
     return anti_join_keep_nulls(df, users, "user_pseudo_id")

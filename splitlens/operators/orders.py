@@ -139,10 +139,6 @@ def split_documents(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
-def invalid_order_documents(versions: DataFrame) -> DataFrame:
-    return split_documents(versions)[1].select("raw_content", "updated_at", "sync_date", "reason")
-
-
 def orders_by_local_day(orders: DataFrame) -> DataFrame:
     """Current orders per local creation date with revenue and outcomes."""
     return orders.groupBy(F.to_date("created_at").alias("created_date")).agg(

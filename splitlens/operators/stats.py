@@ -102,24 +102,11 @@ def srm_counts(behavior: DataFrame, control: str, treatment: str, keys: list[str
     return group_pivot(behavior, control, treatment, {"users": _distinct_users}, keys)
 
 
-def srm_check(before: DataFrame, after: DataFrame, control: str, treatment: str,
-              control_share: float, alpha: float) -> DataFrame:
-    """Chi-square fit of control/treatment users to the designed split."""
-    rows = [
-        srm_counts(df, control, treatment).withColumn("stage", F.lit(stage))
-        for stage, df in (("before", before), ("after", after))
-    ]
-    both = rows[0].unionByName(rows[1])
-    c, t = F.col("control_users"), F.col("treatment_users")
-    return both.select("stage", "control_users", "treatment_users",
-                       *srm_columns(c, t, control_share, alpha))
-
-
 def srm_check_flagged(flagged: DataFrame, control: str, treatment: str, control_share: float,
                       alpha: float) -> DataFrame:
-    """srm_check from behaviour rows carrying a ``leaked`` flag, in one pass.
+    """Chi-square fit of control/treatment users to the designed split, in one pass.
 
-    'before' counts every row, 'after' only rows of users not in both
+    The behaviour rows carry a ``leaked`` flag: 'before' counts every row, 'after' only rows of users not in both
     groups (NULL users stay), as leak removal would leave them.
     """
     kept = ~F.col("leaked") | F.col("user_pseudo_id").isNull()
@@ -335,6 +322,51 @@ def revenue_ttest(exposed_rows: DataFrame, control: str, treatment: str, alpha:
 
 
 
+def ratio_metric_delta_test(exposed_rows: DataFrame, control: str, treatment: str, alpha: float) -> DataFrame:
+    """Test of revenue per order between groups, with a delta-method variance.
+
+    Users are the sampled units and their order counts vary, so the variance of
+    the ratio R comes from each user's revenue - R * orders. R is aggregated
+    first: expanding the square into sums would cancel digits.
+    """
+    sides = {"control": control, "treatment": treatment}
+    rows = exposed_rows.where(F.col("user_group").isin(control, treatment)).select(
+        "user_group",
+        F.coalesce(F.col("user_revenue").cast("double"), F.lit(0.0)).alias("_revenue"),
+        F.coalesce("user_orders", F.lit(0)).alias("_orders"),
+    )
+    picked = lambda group, value: F.when(F.col("user_group") == F.lit(group), value)
+    totals = rows.agg(*(agg for side, group in sides.items() for agg in (
+        F.count(picked(group, F.lit(1))).alias(f"{side}_users"),
+        F.coalesce(F.sum(picked(group, F.col("_orders"))), F.lit(0)).cast("bigint").alias(f"{side}_orders"),
+        F.sum(picked(group, F.col("_revenue").cast(MONEY_DECIMAL))).cast("double").alias(f"_{side}_revenue"),
+    )))
+    for side in sides:
+        totals = totals.withColumn(f"{side}_ratio", F.try_divide(f"_{side}_revenue", f"{side}_orders"))
+    ratios = totals.select(*(f"{side}_ratio" for side in sides))
+    spread = attach_one_row(rows, ratios).agg(*(
+        F.var_samp(picked(group, F.col("_revenue") - F.col(f"{side}_ratio") * F.col("_orders"))).alias(f"_{side}_var")
+        for side, group in sides.items()
+    ))
+    # var / (n * mean(orders)^2) = var * n / orders^2
+    variance = lambda side: F.try_divide(
+        F.col(f"_{side}_var") * F.col(f"{side}_users"), F.pow(F.col(f"{side}_orders").cast("double"), F.lit(2.0))
+    )
+    diff = F.col("treatment_ratio") - F.col("control_ratio")
+    se = F.sqrt(variance("control") + variance("treatment"))
+    q = F.lit(normal_quantile(1.0 - alpha / 2.0))
+    result = attach_one_row(totals, spread).select("*", diff.alias("diff"), se.alias("se"))
+    result = result.withColumn("z", F.when(F.col("se") >= 1e-9, F.try_divide("diff", "se")))
+    p = two_sided_normal_p(F.col("z"))
+    tested = F.col("z").isNotNull()
+    return result.select(
+        "control_users", "treatment_users", "control_orders", "treatment_orders", "control_ratio", "treatment_ratio",
+        "diff", "se", "z", p.alias("p_value"), (p < F.lit(alpha)).alias("significant"),
+        F.when(tested, F.col("diff") - q * F.col("se")).alias("ci_low"),
+        F.when(tested, F.col("diff") + q * F.col("se")).alias("ci_high"),
+    )
+
+
 def user_profit(exposed_rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Exposed rows with ``user_profit``: the summed profit margin of the
     distinct CRM orders matched to the user in that group, 0 without any.

@@ -9,7 +9,6 @@ experiment defaults to ``delivery_banner``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splitlens.operators import cohorts, orders as order_ops, quality, reports, stats
 from splitlens.operators.cohorts import FACT_COLUMNS
@@ -256,6 +255,14 @@ def profit_ttest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_E
     users = stats.user_profit(s.exposed, s.facts)
     return stats.revenue_ttest(users, e.control_group, e.treatment_group, e.alpha, value="user_profit")
 
+
+def ratio_metric_delta_test(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Revenue per order of exposed users compared between groups, with a 95% interval."""
+    s = _study(spark, data_dir, experiment)
+    e = s.exp
+    return stats.ratio_metric_delta_test(s.exposed, e.control_group, e.treatment_group, e.alpha)
+
+
 def cancellation_guardrail(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Cancelled share of leak-free participants' CRM orders per group, with a z-test."""
     from splitlens.config import CANCELLED_STATUS

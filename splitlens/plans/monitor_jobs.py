@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splitlens.operators import audits, segments, stats
 from splitlens.plans.study import DEFAULT_EXPERIMENT, Study
@@ -121,12 +120,3 @@ def bootstrap_arpu_ci(spark: SparkSession, data_dir: str, experiment: str = DEFA
     """Bootstrap interval of the revenue-per-user difference."""
     s = _study(spark, data_dir, experiment)
     return segments.bootstrap_arpu_ci(s.exposed, s.exp.control_group, s.exp.treatment_group, seed=seed)
-
-
-def experiment_groups(study: Study) -> DataFrame:
-    """Each participant's group in one experiment: control, treatment or 'both'."""
-    e = study.exp
-    rows = study.assigned.where(F.col("user_group").isin(e.control_group, e.treatment_group))
-    return rows.groupBy("user_pseudo_id").agg(
-        F.when(F.count_distinct("user_group") > 1, F.lit("both")).otherwise(F.max("user_group")).alias("grp")
-    )

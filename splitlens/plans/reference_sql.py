@@ -542,6 +542,31 @@ xp AS (
 FROM t"""
 
 
+RATIO_METRIC_DELTA_TEST_SQL = _with(EXP, EVENTS, COHORT, """m AS (
+  SELECT *, cy / nullif(co, 0) AS cr, ty / nullif(t_o, 0) AS tr FROM (
+    SELECT count(CASE WHEN user_group = exp.control_group THEN 1 END) AS cn,
+           count(CASE WHEN user_group = exp.treatment_group THEN 1 END) AS tn,
+           coalesce(sum(CASE WHEN user_group = exp.control_group THEN user_orders END), 0) AS co,
+           coalesce(sum(CASE WHEN user_group = exp.treatment_group THEN user_orders END), 0) AS t_o,
+           sum(CASE WHEN user_group = exp.control_group THEN user_revenue END) AS cy,
+           sum(CASE WHEN user_group = exp.treatment_group THEN user_revenue END) AS ty,
+           any_value(exp.control_group) AS c, any_value(exp.treatment_group) AS t, any_value(exp.alpha) AS alpha
+    FROM exp LEFT JOIN exposed ON true)),
+v AS (
+  SELECT var_samp(CASE WHEN user_group = c THEN user_revenue - cr * user_orders END) AS cv,
+         var_samp(CASE WHEN user_group = t THEN user_revenue - tr * user_orders END) AS tv
+  FROM m LEFT JOIN exposed ON true),
+s AS (SELECT *, tr - cr AS diff, sqrt(cv / (cn * pow(co / cn, 2)) + tv / (tn * pow(t_o / tn, 2))) AS se FROM m, v),
+z AS (SELECT *, CASE WHEN se >= 1e-9 THEN diff / se END AS z FROM s)""") + f"""SELECT cn AS control_users, tn AS treatment_users,
+       CAST(co AS BIGINT) AS control_orders, CAST(t_o AS BIGINT) AS treatment_orders,
+       cr AS control_ratio, tr AS treatment_ratio, diff, se, z,
+       {_erfc('abs(z) / sqrt(2.0)')} AS p_value,
+       {_erfc('abs(z) / sqrt(2.0)')} < alpha AS significant,
+       CASE WHEN z IS NOT NULL THEN diff - {Z_975} * se END AS ci_low,
+       CASE WHEN z IS NOT NULL THEN diff + {Z_975} * se END AS ci_high
+FROM z"""
+
+
 # Monitoring and history reports -------------------------------------------
 
 _LOCAL = "CAST(timezone(exp.time_zone, timezone('UTC', make_timestamp(w.event_timestamp))) AS DATE)"

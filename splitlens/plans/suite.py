@@ -187,7 +187,3 @@ def report_suite_job(spark: SparkSession, data_dir: str, out_dir: str,
 def report_suite(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Every report of a test written to its own folder; returns the manifest."""
     return report_suite_job(spark, data_dir, scratch_path(spark, "report_suite"), experiment)
-
-
-def cumulative_monitor(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    return cumulative_ztest(Study.open(spark, data_dir, experiment))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,7 +129,3 @@ def _running_window():
 
     # The day table has one row per day of the window, so one partition suffices.
     return Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def window_days(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

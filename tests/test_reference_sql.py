@@ -71,6 +71,7 @@ PAIRS = {
     "cross_device_leaks": reference_sql.CROSS_DEVICE_LEAKS_SQL,
     "cancellation_guardrail": reference_sql.CANCELLATION_GUARDRAIL_SQL,
     "profit_ttest": reference_sql.PROFIT_TTEST_SQL,
+    "ratio_metric_delta_test": reference_sql.RATIO_METRIC_DELTA_TEST_SQL,
     "sequential_ztest": reference_sql.SEQUENTIAL_ZTEST_SQL,
     "sample_size_forecast": reference_sql.SAMPLE_SIZE_FORECAST_SQL,
     "daily_srm": reference_sql.DAILY_SRM_SQL,

@@ -40,16 +40,17 @@ def test_ztest_null_rules(spark):
                                        (3, 2, 0.2, 0.654721)])
 def test_srm(spark, c, t, chi, p):
     rows = [(f"c{i}", "hidden") for i in range(c)] + [(f"t{i}", "visible") for i in range(t)]
-    df = spark.createDataFrame(rows, "user_pseudo_id string, user_group string")
-    got = stats.srm_check(df, df, "hidden", "visible", 0.5, 0.05).first()
+    rows = [(*row, False) for row in rows]
+    df = spark.createDataFrame(rows, "user_pseudo_id string, user_group string, leaked boolean")
+    got = stats.srm_check_flagged(df, "hidden", "visible", 0.5, 0.05).first()
     assert got.chi_square == pytest.approx(chi, abs=1e-6)
     assert got.p_value == pytest.approx(p, abs=1e-6)
     assert got.mismatch is (p < 0.05)
 
 
 def test_srm_without_users(spark):
-    df = spark.createDataFrame([], "user_pseudo_id string, user_group string")
-    got = stats.srm_check(df, df, "hidden", "visible", 0.5, 0.05).first()
+    df = spark.createDataFrame([], "user_pseudo_id string, user_group string, leaked boolean")
+    got = stats.srm_check_flagged(df, "hidden", "visible", 0.5, 0.05).first()
     assert (got.control_users, got.treatment_users, got.chi_square, got.p_value, got.mismatch) == (0, 0, None, None, None)
 
 
@@ -270,3 +271,28 @@ def test_sample_size_forecast_against_formula(spark):
     days = math.ceil(max((need - 300) / (300 / 3), (need - 310) / (310 / 3)))
     assert r.days_to_go == days
     assert r.forecast_end_date == dt.date(2026, 4, 3) + dt.timedelta(days=days)
+
+
+def ratio_test(spark, hidden, visible):
+    rows = [(g, float(y), n) for g, users in (("hidden", hidden), ("visible", visible)) for y, n in users]
+    df = spark.createDataFrame(rows, "user_group string, user_revenue double, user_orders bigint")
+    return stats.ratio_metric_delta_test(df, "hidden", "visible", 0.05).first()
+
+
+def test_revenue_per_order_by_hand(spark):
+    a, b = [(100, 1), (300, 2), (0, 0)], [(200, 1), (100, 1), (0, 0)]
+    got = ratio_test(spark, a, b)
+    assert (got.diff, got.se, got.p_value) == pytest.approx((16.666667, 47.385339, 0.725044), abs=1e-6)
+    assert (got.control_orders, got.treatment_orders, got.significant) == (3, 2, False)
+    assert ratio_test(spark, b, a).z == pytest.approx(-got.z)
+
+
+def test_revenue_per_order_null_rules(spark):
+    no_orders = ratio_test(spark, [(0, 0), (0, 0)], [(5, 1), (7, 1)])
+    assert (no_orders.control_ratio, no_orders.treatment_ratio, no_orders.diff, no_orders.se) == (None, 6.0, None, None)
+    one_user = ratio_test(spark, [(5, 1)], [(5, 1), (7, 1)])
+    assert (one_user.diff, one_user.se, one_user.p_value) == (1.0, None, None)
+    # Every order costs the same, so the ratio has no spread.
+    same_price = ratio_test(spark, [(0.1, 1), (0.3, 3)], [(0.7, 7), (0.2, 2)])
+    assert same_price.se < 1e-9 and same_price.z is None and same_price.ci_low is None
+    assert ratio_test(spark, [], []).control_users == 0
