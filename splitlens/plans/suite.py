@@ -19,7 +19,7 @@ from splitlens.config import Experiment, load_all_experiments
 from splitlens.operators import cohorts, orders as order_ops, quality, reports, stats
 from splitlens.operators.cohorts import FACT_COLUMNS
 from splitlens.plans.study import DEFAULT_EXPERIMENT, Study, Tables
-from splitlens.plans.verdict import VERDICT_COLUMNS, cumulative_ztest, experiment_verdict
+from splitlens.plans.verdict import VERDICT_COLUMNS, experiment_verdict
 from splitlens.session import scratch_path, work_dir
 from splitlens.sources import store
 from splitlens.sources.events import FLAT_COLUMNS, flatten, group_of
