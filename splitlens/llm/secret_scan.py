@@ -1,7 +1,8 @@
 """Secrets in texts: fixed patterns, and literals assigned to names that tell of a secret.
 
 Three patterns find passwords or tokens after their usual names, cloud access keys and long
-hexadecimal strings. A small lexer adds what they miss: it reads assignments of source and
+hexadecimal strings. A value that goes on after its match, with a space or a symbol, is added as a
+whole. A small lexer adds what they miss: it reads assignments of source and
 configuration syntax (``NAME=value``, ``name: "value"``, ``a.b := 'x' + other``) into names,
 literals and references. Going backwards through the text, a name that tells of a secret hands
 its weight to the literals and names on its right-hand side, and a name handed a weight passes it
@@ -27,14 +28,22 @@ KINDS = ("assign", "access", "hex", "literal")
 MASKS = {"assign": "[SECRET]", "access": "[ACCESS_KEY]", "hex": "[HEX_KEY]", "literal": "[SECRET]"}
 LEAST_SCORE = 0.5
 
-_ASSIGN = re.compile(
-    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
-)
+_NAMED = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+_USUAL = re.compile(_NAMED, re.ASCII | re.IGNORECASE)
+_ASSIGN = re.compile(_NAMED + r"""["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 # Whole runs, so a least length finds the same matches as a run of any length checked afterwards.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_TERM = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"'+;,(){}<>\[\]]++"""
+# Ends at white space, a delimiter or the next parameter of a URL.
+_BARE = r"""(?:[^\s"'+;,(){}<>\[\]&]++|&(?!(?:amp;)?[\w.-]++=))++"""
+_TERM = rf""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|{_BARE}"""
+# All of a value after the usual names: up to the closing quote, or as far as it goes without quotes.
+_OPEN = r"(?!https?:|[\s$%&,;:(){}<>|\\\[\]])"
+_VALUE = re.compile(
+    rf"""{_NAMED}(?:"{_OPEN}((?:[^"\\\n]|\\.){{6,}}+)"|'{_OPEN}((?:[^'\\\n]|\\.){{6,}}+)'|["']?(?!https?:)(?=[A-Za-z0-9+/_.=-])((?:{_BARE}|\+)++))""",
+    re.ASCII | re.IGNORECASE,
+)
 _STATEMENT = re.compile(
     rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+((?:{_TERM})(?:[ \t]*+\+[ \t]*+(?:{_TERM}))*+)""",
     re.ASCII,
@@ -82,12 +91,19 @@ def assigned_literals(text: str, least: float = LEAST_SCORE) -> list[Span]:
     return found
 
 
+def whole_values(text: str) -> list[Span]:
+    """Values of at least six characters after the usual names, whatever characters they hold."""
+    return [("literal", *m.span(m.lastindex)) for m in _VALUE.finditer(text) if len(m[m.lastindex]) >= 6]
+
+
 def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """The spans of the fixed patterns, and those that the lexer adds outside of them."""
-    base = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
+    """The spans of the fixed patterns, and the literals that these don't cover whole."""
+    first = _USUAL.search(text)
+    base = [("assign", *m.span()) for m in _ASSIGN.finditer(text, first.start()) if len(m[1]) >= 6] if first else []
     base += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     base += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    return base, uncovered(assigned_literals(text), base)
+    values = uncovered(whole_values(text), base) if first else []
+    return base, values + uncovered(assigned_literals(text), base + values)
 
 
 def _scan(column: pa.Array) -> pa.Array:

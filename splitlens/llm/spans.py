@@ -24,15 +24,15 @@ def parsed(text: str | None) -> list[Span]:
 
 
 def uncovered(spans: list[Span], by: list[Span]) -> list[Span]:
-    """The spans that overlap none of ``by``, in order of their start."""
+    """The spans that ``by`` doesn't cover from start to end, in order of their start."""
     left, k = [], 0
     taken = sorted((start, end) for _, start, end in by)
-    reach = 0
+    low = high = 0
     for span in sorted(set(spans), key=lambda s: s[1]):
-        while k < len(taken) and taken[k][0] < span[2]:
-            reach = max(reach, taken[k][1])
+        while k < len(taken) and (taken[k][0] <= span[1] or taken[k][0] <= high):
+            low, high = (low if taken[k][0] <= high else taken[k][0]), max(high, taken[k][1])
             k += 1
-        if reach <= span[1]:
+        if not low <= span[1] < span[2] <= high:
             left.append(span)
     return left
 

@@ -69,6 +69,21 @@ def test_secrets(spark, text, spans):
     assert (masked == text) == (spans == "")
 
 
+@pytest.mark.parametrize(
+    "text, masked",
+    [
+        ('password = "abcdef!Gh9kLm2"', '[SECRET]"'),
+        ('password = "correct horse battery" # x', '[SECRET]" # x'),
+        ("token: 'my horse battery'", "token: '[SECRET]'"),
+        ("password=abcdef!Gh, user=bob", "[SECRET], user=bob"),
+        ("http://x/?token=abcdef12&page=2", "http://x/?[SECRET]&page=2"),
+        ('print("Password: " + typed + "!")', 'print("Password: " + typed + "!")'),
+    ],
+)
+def test_secrets_are_masked_to_their_end(spark, text, masked):
+    assert docs(spark, [text]).select(secret_scan.masked(F.col("text"))).first()[0] == masked
+
+
 def plain_personal(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
