@@ -9,12 +9,13 @@ corpus is asked how much a word tells: for entity e and word w,
 is 1 when the word occurs with that entity only and 0 when it says nothing. Words above
 ``REMOVE`` are removed and those above ``GENERALISE`` replaced by their kind, provided
 that they stand near the entity in ``MIN_CONTEXTS`` different surroundings, so a single text and its
-copies prove nothing. Only texts with an entity can change.
+copies prove nothing. They are then removed wherever they stand in a text with that entity, so a
+name in its title or signature goes too. Only texts with an entity can change.
 
-The probabilities are shares of all documents. Only values, as hashes, and the words within
-``NEAR`` words of them are shuffled. How many documents hold a word is then counted for those
-words that pass the context test; a bitmap of fixed size lets tasks skip most others, and a join
-removes the rest, so the counts are exact at any size.
+The probabilities are shares of all documents, counted over whole texts. Only values, as hashes, and
+the words within ``NEAR`` words of them are shuffled. How many documents hold a word, with the entity
+and in all, is then counted for those pairs that pass the context test; bitmaps of fixed size let
+tasks skip most others, and joins remove the rest, so the counts are exact at any size.
 
 A null or empty text has no personal data. Rows are told apart by id and text together; equal
 rows get equal results.
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,19 +86,24 @@ def hashes(words: list[str]) -> np.ndarray:
     return grams.word_hashes(np.frombuffer(" ".join(words).encode("utf-8", "replace"), np.uint8)).view(np.int64)
 
 
+def entities(text: str, spans: list[Span]) -> list[int]:
+    """The hash of each span's value, without white space."""
+    return hashes([re.sub(r"\s", "", text[start:end]) for _, start, end in spans]).tolist()
+
+
 def nearby_words(text: str, spans: list[Span]) -> list[dict]:
-    """Per entity and word near it: hashes of both and of the surroundings, and the word's place."""
+    """Per entity and word near it: hashes of both and of the surroundings."""
     rows = []
-    for kind, start, end in sorted(set(spans), key=lambda s: s[1]):
+    spans = sorted(set(spans), key=lambda s: s[1])
+    for entity, (_, start, end) in zip(entities(text, spans), spans):
         # A word holds at least one character and a gap; longer ones only make the window shorter.
         low, high = max(0, start - 16 * NEAR), end + 16 * NEAR
         before = [m for m in _WORD.finditer(text, low, start) if m.start() > low or low == 0][-NEAR:]
         after = [m for m in _WORD.finditer(text, end, high) if m.end() < high or high >= len(text)][:NEAR]
-        words = [m for m in before + after if not any(s < m.end() and m.start() < e for _, s, e in spans)]
-        if words:
-            entity, *found = hashes([re.sub(r"\s", "", text[start:end]), *(m[0] for m in words)]).tolist()
-            around = hash(tuple(found))
-            rows += [{"entity": entity, "word": w, "around": around, "start": m.start(), "end": m.end()} for w, m in zip(found, words)]
+        words = [m[0] for m in before + after if not any(s < m.end() and m.start() < e for _, s, e in spans)]
+        found = hashes(words).tolist()
+        around = hash(tuple(found))
+        rows += [{"entity": entity, "word": w, "around": around} for w in found]
     return rows
 
 
@@ -110,60 +116,127 @@ def _find(column: pa.Array) -> pa.Array:
         rows.append({f"n_{kind}": counts[kind] for kind in KINDS[:4]})
         base = listed(spans, KINDS)
         rows[-1] |= {"base": base, "base_sha256": digest(base), "near": nearby_words(text, spans) if spans else []}
-    near = pa.struct([(name, pa.int64()) for name in ("entity", "word", "around", "start", "end")])
+    near = pa.struct([(name, pa.int64()) for name in ("entity", "word", "around")])
     counted = [(f"n_{kind}", pa.int64()) for kind in KINDS[:4]]
     return pa.array(rows, pa.struct([*counted, ("base", pa.string()), ("base_sha256", pa.string()), ("near", pa.list_(near))]))
 
 
 def found_entities(text: Column) -> Column:
     counts = ", ".join(f"n_{kind}: bigint" for kind in KINDS[:4])
-    near = "array<struct<entity: bigint, word: bigint, around: bigint, start: bigint, end: bigint>>"
+    near = "array<struct<entity: bigint, word: bigint, around: bigint>>"
     return F.arrow_udf(_find, f"struct<{counts}, base: string, base_sha256: string, near: {near}>")(text)
 
 
-def document_frequency(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """(word, n_word): how many rows of ``docs`` hold each word of ``words``; words count without case."""
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(words)))
+def _likely(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that tasks can run: true for all hashes in a table of one column and for few others."""
+    packed = values.sparkSession.sparkContext.broadcast(np.packbits(bitmap(values)))
+
+    def test(found: np.ndarray) -> np.ndarray:
+        slot = found & (BITMAP_SLOTS - 1)
+        return (packed.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+
+    return test
+
+
+def document_counts(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(entity, word, n): how many rows of ``docs`` (row_key, text) hold each pair of ``pairs``, and each word and entity alone.
+
+    The other column is null for those alone. ``rows`` has the keys of the rows with an entity. Words count
+    without case. Some pairs, words and entities that aren't in ``pairs`` are counted too.
+    """
+    has_entity, told = _likely(rows), _likely(pairs.select("word"))
+    paired = _likely(pairs.select(F.col("entity").bitwiseXOR(F.col("word"))))
     letters = np.zeros(256, bool)
     letters[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
-            held = [np.zeros(0, np.uint64)]
-            for text in grams.texts(batch.column(0)):
-                found = grams.word_hashes(np.where(letters[text], text, 32).astype(np.uint8))
-                held.append(np.unique(found[likely[(found & np.uint64(BITMAP_SLOTS - 1)).astype(np.int64)]]))
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n_word"))
-    return counted.join(words, "word", "left_semi")
+            held, alone, both = [np.zeros(0, np.int64)], [], [np.zeros((2, 0), np.int64)]
+            some = has_entity(batch.column(0).to_numpy())
+            for k, text in enumerate(grams.texts(batch.column(1))):
+                words = grams.word_hashes(np.where(letters[text], text, 32).astype(np.uint8)).view(np.int64)
+                words = np.unique(words[told(words)])
+                held.append(words)
+                if some[k]:
+                    text = batch.column(1)[k].as_py() or ""
+                    for entity in set(entities(text, pattern_spans(text))):
+                        alone.append(entity)
+                        with_it = words[paired(words ^ entity)]
+                        both.append(np.array([np.full(len(with_it), entity), with_it]))
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            both = np.concatenate(both, axis=1)
+            ones = lambda found: pa.array(np.ones(len(found), np.int64))
+            nulls = lambda found: pa.nulls(len(found), pa.int64())
+            for columns in (
+                (nulls(words), pa.array(words), pa.array(n.astype(np.int64))),
+                (pa.array(alone, pa.int64()), nulls(alone), ones(alone)),
+                (pa.array(both[0]), pa.array(both[1]), ones(both[0])),
+            ):
+                yield pa.RecordBatch.from_arrays(list(columns), ["entity", "word", "n"])
+
+    return docs.mapInArrow(count, "entity bigint, word bigint, n bigint").groupBy("entity", "word").agg(F.sum("n").alias("n"))
+
+
+def places(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(row_key, entity, word, start, end): every place of a word of ``pairs`` in the rows that hold its entity.
+
+    Words inside of an entity have no place of their own. Some other pairs have places too.
+    """
+    has_entity, paired = _likely(rows), _likely(pairs.select(F.col("entity").bitwiseXOR(F.col("word"))))
+    names = ["row_key", "entity", "word", "start", "end"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(has_entity(batch.column(0).to_numpy())))
+            for row_key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py() or ""
+                spans = pattern_spans(text)
+                inside = np.zeros(len(text) + 1, np.int64)
+                for _, start, end in spans:
+                    inside[start + 1 : end + 1] = 1
+                inside = np.cumsum(inside)
+                at = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+                words = hashes([text[start:end] for start, end in at.tolist()])
+                free = inside[at[:, 0]] == inside[at[:, 1]]
+                at, words = at[free], words[free]
+                for entity in set(entities(text, spans)):
+                    k = np.flatnonzero(paired(words ^ entity))
+                    if len(k):
+                        same = (np.full(len(k), x) for x in (row_key, entity))
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, words[k], at[k, 0], at[k, 1])], names)
+
+    return docs.mapInArrow(find, ", ".join(f"{name} bigint" for name in names))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, counts by kind, base_sha256, spans) of every row of ``docs`` (doc_id, text)."""
     work_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), found_entities(F.col("text")).alias("f"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    found = docs.select("doc_id", "row_key", found_entities(F.col("text")).alias("f"))
     found = found.select("doc_id", "row_key", "f.*").checkpoint()
-    near = found.select("row_key", F.explode("near").alias("x")).select("row_key", "x.*")
+    rows = found.where("base <> ''").select("row_key")
+    texts = docs.select("row_key", "text")
 
     total = found.count()
-    entities = near.groupBy("entity", "row_key").count().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = near.groupBy("entity", "word", "around", "row_key").count().groupBy("entity", "word", "around").agg(F.count("*").alias("n"))
-    pairs = pairs.groupBy("entity", "word").agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
-    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).checkpoint()
-    frequency = document_frequency(docs, pairs.select("word").distinct())
-    given_word = F.least(F.col("n_both") / F.col("n_word"), F.lit(1.0))
+    near = found.select(F.explode("near").alias("x")).select("x.*").distinct()
+    pairs = near.groupBy("entity", "word").agg(F.count("*").alias("contexts"))
+    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "word").checkpoint()
+    counts = document_counts(texts, rows, pairs).checkpoint()
+    n_word = counts.where("entity IS NULL").select("word", F.col("n").alias("n_word"))
+    n_entity = counts.where("word IS NULL").select("entity", F.col("n").alias("n_entity"))
     share = F.col("n_entity") / F.lit(max(total, 1))
     telling = (
-        pairs.join(frequency, "word").join(entities, "entity")
-        .withColumn("disclosure", F.try_divide(F.log(given_word / share), -F.log(share)))
+        counts.withColumnRenamed("n", "n_both").join(pairs, ["entity", "word"], "left_semi").join(n_word, "word")
+        # Even an entity in no other document would need as much; this leaves few rows for the next join.
+        .where(F.col("n_both") / F.col("n_word") >= F.pow(F.col("n_both") / F.lit(max(total, 1)), F.lit(1 - GENERALISE + 1e-9)))
+        .join(n_entity, "entity")
+        .withColumn("disclosure", F.try_divide(F.log(F.col("n_both") / F.col("n_word") / share), -F.log(share)))
         .where(F.col("disclosure") >= GENERALISE)
         .select("entity", "word", F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised").alias("kind"))
+        .checkpoint()
     )
-    added = near.join(telling, ["entity", "word"]).groupBy("row_key", "start", "end").agg(F.max("kind").alias("kind"))
+    added = places(texts, rows, telling).join(telling, ["entity", "word"])
+    added = added.groupBy("row_key", "start", "end").agg(F.max("kind").alias("kind"))
     # A row's spans are no more than its own words.
     added = added.groupBy("row_key").agg(F.collect_list(F.concat_ws(":", "kind", "start", "end")).alias("added"))
 

@@ -117,6 +117,18 @@ def test_words_that_give_an_entity_away_are_removed(spark):
     assert personal_data.personal_data(docs(spark, told).limit(0)).count() == 0
 
 
+def test_telling_words_are_removed_from_the_whole_text(spark):
+    filler = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda omega sigma".split()
+    rng = random.Random(2)
+    around = lambda n: " ".join(rng.choices(filler, k=n))
+    near = [f"Quizzleton {around(60)} Quizzleton ada@example.org {around(60)} Quizzleton" for _ in range(3)]
+    far = [f"{around(6)} ada@example.org {around(60)} Quizzleton" for _ in range(6)]
+    texts = near + far + [around(9) for _ in range(200)]
+    cleaned = [r.text for r in personal_data.sanitised(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert not any("Quizzleton" in x for x in cleaned)
+    assert cleaned[9:] == texts[9:]
+
+
 def test_token_counts_match_plain_programming(spark):
     pieces = {bytes([b]): -9.0 for b in range(256)} | {b"th": -4.0, b"the": -5.0, b" the": -5.5, b"he": -4.5, b"aa": -18.0, b"aaa": -20.0}
 
