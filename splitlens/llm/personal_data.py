@@ -12,6 +12,12 @@ that they stand near the entity in ``MIN_CONTEXTS`` different surroundings, so a
 copies prove nothing. They are then removed wherever they stand in a text with that entity, so a
 name in its title or signature goes too. Only texts with an entity can change.
 
+Most values occur once or twice, too seldom for that. So values are also taken together in groups that
+tell of one person or place: addresses with one local part or one domain, networks of 256 IP addresses,
+phone numbers that differ in the last four digits, and cards of one issuer. A group is an entity like any
+other, but each text counts as one surrounding, and one more document without the group is assumed for
+each word, so few texts prove less. A value whose groups are as rare has no telling words.
+
 The probabilities are shares of all documents, counted over whole texts. Only values, as hashes, and
 the words within ``NEAR`` words of them are shuffled. How many documents hold a word, with the entity
 and in all, is then counted for those pairs that pass the context test; bitmaps of fixed size let
@@ -26,6 +32,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -86,16 +93,28 @@ def hashes(words: list[str]) -> np.ndarray:
     return grams.word_hashes(np.frombuffer(" ".join(words).encode("utf-8", "replace"), np.uint8)).view(np.int64)
 
 
-def entities(text: str, spans: list[Span]) -> list[int]:
-    """The hash of each span's value, without white space."""
-    return hashes([re.sub(r"\s", "", text[start:end]) for _, start, end in spans]).tolist()
+def groups(kind: str, value: str) -> list[str]:
+    """What a value without white space has in common with related ones."""
+    digits = re.sub("[^0-9]", "", value)
+    if kind == "email":
+        local, domain = value.rsplit("@", 1)
+        return [f"local:{local.split('+')[0]}", f"domain:{domain}"]
+    return [{"ip": f"ip:{value.rpartition('.')[0]}", "phone": f"phone:{digits[:-4]}", "card": f"card:{digits[:6]}"}[kind]]
+
+
+def entities(text: str, spans: list[Span]) -> list[list[int]]:
+    """Hashes of each span's value, which are even, and of its groups, which are odd."""
+    values = ((kind, re.sub(r"\s", "", text[start:end])) for kind, start, end in spans)
+    names = [[value, *groups(kind, value)] for kind, value in values]
+    found = iter(hashes([x for same in names for x in same]).tolist())
+    return [[next(found) & ~1 | (k > 0) for k in range(len(same))] for same in names]
 
 
 def nearby_words(text: str, spans: list[Span]) -> list[dict]:
     """Per entity and word near it: hashes of both and of the surroundings."""
-    rows = []
+    rows, seen = [], set()
     spans = sorted(set(spans), key=lambda s: s[1])
-    for entity, (_, start, end) in zip(entities(text, spans), spans):
+    for (value, *related), (_, start, end) in zip(entities(text, spans), spans):
         # A word holds at least one character and a gap; longer ones only make the window shorter.
         low, high = max(0, start - 16 * NEAR), end + 16 * NEAR
         before = [m for m in _WORD.finditer(text, low, start) if m.start() > low or low == 0][-NEAR:]
@@ -103,7 +122,9 @@ def nearby_words(text: str, spans: list[Span]) -> list[dict]:
         words = [m[0] for m in before + after if not any(s < m.end() and m.start() < e for _, s, e in spans)]
         found = hashes(words).tolist()
         around = hash(tuple(found))
-        rows += [{"entity": entity, "word": w, "around": around} for w in found]
+        told = [(value, w) for w in found] + [x for x in dict.fromkeys(product(related, found)) if x not in seen]
+        seen.update(told)
+        rows += [{"entity": entity, "word": w, "around": around} for entity, w in told]
     return rows
 
 
@@ -159,7 +180,7 @@ def document_counts(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataF
                 held.append(words)
                 if some[k]:
                     text = batch.column(1)[k].as_py() or ""
-                    for entity in set(entities(text, pattern_spans(text))):
+                    for entity in set(chain(*entities(text, pattern_spans(text)))):
                         alone.append(entity)
                         with_it = words[paired(words ^ entity)]
                         both.append(np.array([np.full(len(with_it), entity), with_it]))
@@ -199,7 +220,7 @@ def places(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
                 words = hashes([text[start:end] for start, end in at.tolist()])
                 free = inside[at[:, 0]] == inside[at[:, 1]]
                 at, words = at[free], words[free]
-                for entity in set(entities(text, spans)):
+                for entity in set(chain(*entities(text, spans))):
                     k = np.flatnonzero(paired(words ^ entity))
                     if len(k):
                         same = (np.full(len(k), x) for x in (row_key, entity))
@@ -225,12 +246,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     n_word = counts.where("entity IS NULL").select("word", F.col("n").alias("n_word"))
     n_entity = counts.where("word IS NULL").select("entity", F.col("n").alias("n_entity"))
     share = F.col("n_entity") / F.lit(max(total, 1))
+    given_word = F.col("n_both") / (F.col("n_word") + F.col("entity").bitwiseAND(1))
     telling = (
         counts.withColumnRenamed("n", "n_both").join(pairs, ["entity", "word"], "left_semi").join(n_word, "word")
         # Even an entity in no other document would need as much; this leaves few rows for the next join.
-        .where(F.col("n_both") / F.col("n_word") >= F.pow(F.col("n_both") / F.lit(max(total, 1)), F.lit(1 - GENERALISE + 1e-9)))
+        .where(given_word >= F.pow(F.col("n_both") / F.lit(max(total, 1)), F.lit(1 - GENERALISE + 1e-9)))
         .join(n_entity, "entity")
-        .withColumn("disclosure", F.try_divide(F.log(F.col("n_both") / F.col("n_word") / share), -F.log(share)))
+        .withColumn("disclosure", F.try_divide(F.log(given_word / share), -F.log(share)))
         .where(F.col("disclosure") >= GENERALISE)
         .select("entity", "word", F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised").alias("kind"))
         .checkpoint()

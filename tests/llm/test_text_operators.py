@@ -129,6 +129,20 @@ def test_telling_words_are_removed_from_the_whole_text(spark):
     assert cleaned[9:] == texts[9:]
 
 
+def test_values_that_occur_once_are_judged_with_related_ones(spark):
+    filler = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda omega sigma".split()
+    rng = random.Random(4)
+    around = lambda: " ".join(rng.sample(filler, 6))
+    told = [f"{around()} Quizzleton {name}@quizzle.example {around()}" for name in ("ada", "bob", "cyd", "dee", "eve", "flo")]
+    alone = f"{around()} Zorbania +1 (212) 555-0100 {around()}"
+    listed = f"Plimsoll {' '.join(f'{around()} 10.0.0.{k} Plimsoll' for k in range(5))}"
+    texts = [*told, alone, listed] + [around() for _ in range(600)]
+    cleaned = [r.text for r in personal_data.sanitised(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert not any("Quizzleton" in x for x in cleaned)
+    assert "Zorbania" in cleaned[6] and cleaned[7].count("Plimsoll") == 6
+    assert cleaned[8:] == texts[8:]
+
+
 def test_token_counts_match_plain_programming(spark):
     pieces = {bytes([b]): -9.0 for b in range(256)} | {b"th": -4.0, b"the": -5.0, b" the": -5.5, b"he": -4.5, b"aa": -18.0, b"aaa": -20.0}
 
