@@ -11,7 +11,8 @@ position says where in the training order it comes: passes of a source follow on
 evenly over the whole order, and ``blocks`` cut that order into parts of nearly equal mix.
 
 Tokens are words here: runs of characters other than white space. A null source counts as the
-source "". Texts without words, null or empty, take no budget and are dealt with the others.
+source "". Texts without words, null or empty, take no budget and are dealt with the others, or
+once if their source has no others.
 Rows with equal ids share their places. An empty table gives an empty mix.
 """
 
@@ -62,9 +63,9 @@ def exponent(sources: DataFrame, budget: float, evenness: float, max_repeats: fl
     return high
 
 
-def with_sources(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+def with_sources(rows: DataFrame, sources: DataFrame, count: int, how: str = "inner") -> DataFrame:
     """Join a table of sources, sent to all tasks only if it is small."""
-    return rows.join(F.broadcast(sources) if count <= MAX_BROADCAST_SOURCES else sources, "_source")
+    return rows.join(F.broadcast(sources) if count <= MAX_BROADCAST_SOURCES else sources, "_source", how)
 
 
 def _place(pass_number: Column) -> Column:
@@ -106,7 +107,10 @@ def mixed(docs: DataFrame, budget: int | None = None, evenness: float = 0.5, max
     plan = plan.join(stops, "_source", "left").select("_source", "repeats", "passes", F.coalesce("stop", F.lit(1.0)).alias("stop"))
     plan = plan.checkpoint()
 
-    dealt = with_sources(docs.withColumn("_source", source), plan, count)
+    # A source without tokens has no plan and is dealt once.
+    dealt = with_sources(docs.withColumn("_source", source), plan, count, "left")
+    planned = {"repeats": 1.0, "passes": 1, "stop": -1.0}
+    dealt = dealt.withColumns({name: F.coalesce(name, F.lit(x)) for name, x in planned.items()})
     dealt = dealt.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("passes"))))
     dealt = dealt.withColumn("_place", _place(F.col("mix_pass")))
     dealt = dealt.where((F.col("mix_pass") < F.col("passes")) | (F.col("_place") <= F.col("stop")))

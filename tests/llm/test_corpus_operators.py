@@ -85,6 +85,15 @@ def test_mix_meets_budget_and_repeat_limit(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_sources_without_words(spark):
+    rows = [(k, "big", text(20)) for k in range(50)] + [(90, "blank", " "), (91, "blank", None), (92, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    for table in (docs, docs.where("doc_id >= 90")):
+        mixed = mixing.mixed(table).where("doc_id >= 90").collect()
+        assert sorted((r.doc_id, r.mix_pass) for r in mixed) == [(90, 0), (91, 0), (92, 0)]
+        assert all(0 <= r.mix_position < 1 for r in mixed)
+
+
 def test_verdict_is_that_at_fetch_time(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     entries = [("example.com", day(10), "block"), ("example.com", day(50), "allow"), ("a.example.com", day(20), "spam"), (None, day(1), "block")]
