@@ -127,8 +127,8 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(likely[np.nan_to_num(ids).astype(np.int64) & (BITMAP_SLOTS - 1)]))
+            ids = batch.column(0).fill_null(0).to_numpy()
+            batch = batch.filter(pa.array(likely[ids & (BITMAP_SLOTS - 1)]))
             found = [_set_of(text, words) for text in grams.texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), grams.lists(found, pa.int64())], ["id", "grams"])
 

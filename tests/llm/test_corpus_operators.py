@@ -46,6 +46,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_large_ids_link_beside_a_missing_one(spark):
+    base, low = text(200), 2**60 + 1
+    rows = [(low, base), (None, text(50)), (low + 2, base + " more")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()}
+    assert found == {low: low, low + 2: low, None: None}
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://a/", "<p>x</p>"), (2, None, "<p>x</p>"), (9, "http://b/\n", None), (7, "u", ""), (None, "u", "y"), (1, "u", text(30_000))]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
