@@ -1,21 +1,23 @@
 """Hashes of words and word n-grams, taken from the UTF-8 bytes of Arrow columns.
 
 Words are runs of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return; A-Z count as a-z. Everything is done with numpy on
-a whole text, so a text of any length costs a few array operations and a small
-multiple of its size in memory. Hashes have 64 bits and are the same in every
-process.
+feed and carriage return; A-Z count as a-z. Terms are runs of letters and digits,
+where every character beyond ASCII counts as a letter. Hashing takes numpy some 25
+times the size of what it is given, so long texts are hashed in pieces. Hashes have 64
+bits and are the same in every process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240611).integers(0, 2**64, 256, np.uint64)[_LOWER]
@@ -27,6 +29,7 @@ def _powers(n: int) -> np.ndarray:
 
 
 _POWERS = _powers(256)
+PIECE = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,8 +58,29 @@ def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def pieces(text: np.ndarray) -> Iterator[np.ndarray]:
+    """The text in parts of about ``PIECE`` bytes, cut at white space; a longer word stays whole."""
+    while len(text) > PIECE:
+        end = PIECE
+        while end < len(text) and not _SPACE[text[end : end + PIECE]].any():
+            end += PIECE
+        end += int(_SPACE[text[end : end + PIECE]].argmax()) if end < len(text) else 0
+        yield text[:end]
+        text = text[end:]
+    yield text
+
+
 def word_hashes(text: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, in order."""
+    return _hashes(text) if len(text) <= PIECE else np.concatenate([_hashes(x) for x in pieces(text)])
+
+
+def term_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of each term, in order."""
+    return word_hashes(np.where(_LETTER[text], text, np.uint8(32)))
+
+
+def _hashes(text: np.ndarray) -> np.ndarray:
     global _POWERS
     starts, ends = word_spans(text)
     if not len(starts):
@@ -87,3 +111,32 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(v) for v in values], out=offsets[1:])
     flat = np.concatenate(values) if values else np.zeros(0, np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64), kind))
+
+
+class Vocabulary:
+    """Numbers for a set of words given by their hashes."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = np.unique(words)
+        self.first = np.zeros(1 << 20, bool)
+        self.first[(self.words >> np.uint64(44)).astype(np.int64)] = True
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of known words in a text, and their numbers."""
+        at = np.flatnonzero(self.first[(words >> np.uint64(44)).astype(np.int64)])
+        number = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
+        known = self.words[number] == words[at]
+        return at[known], number[known]
+
+
+def blocks(items: Iterable[tuple], most: int) -> Iterator[list[tuple]]:
+    """Lists of items (id, words, ...) of at most ``most`` words together, or of one longer item."""
+    block, size = [], 0
+    for item in items:
+        if block and size + len(item[1]) > most:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += len(item[1])
+    if block:
+        yield block
