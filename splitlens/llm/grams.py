@@ -50,6 +50,13 @@ def texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[start:end]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that what is made of a part can be passed on before the next."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), rows):
+            yield batch.slice(start, rows)
+
+
 def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) of each word, in bytes."""
     inside = np.zeros(len(text) + 2, np.int8)

@@ -10,12 +10,12 @@ join over groups:
 2. Documents with equal sets form a class, represented by its smallest id.
    Classes with equal prefixes and sizes form a group; only groups are looked up
    by prefix n-gram.
-3. Groups that share an n-gram are expanded into their members, and pairs of
-   members are compared by their full sets.
+3. Groups that share an n-gram are paired if their sizes allow a link. Only then are they
+   expanded into their members, which are compared by their full sets.
 
 Step 3 runs twice, so that a large group of near copies isn't compared pair by
-pair: first each member with one head of every list it is in, then members of
-different parts, which these links haven't yet joined, as far as their sizes and
+pair: first the groups of every list with one head, then groups with members in
+different parts, which these links haven't yet joined, as far as sizes and
 bitmaps allow a link. Both filters are exact: they never discard a link.
 
 A document without words has an empty set and links with nothing. A null text
@@ -65,7 +65,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in grams.slices(batches):
             sizes, digests, prefixes, bitmaps, wide = [], [], [], [], []
             for text in grams.texts(batch.column(1)):
                 found = _set_of(text, words)
@@ -122,13 +122,12 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
     pairs = pairs.where(can_reach(percent, "x", "y", F.lit(0))).where(can_reach(percent, "x", "y", differing_wide_bits("x", "y")))
     pairs = pairs.select("a", "b").distinct().checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(ids)))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(ids), bitorder="little"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.unpackbits(wanted.value).astype(bool)
-        for batch in batches:
-            ids = batch.column(0).fill_null(0).to_numpy()
-            batch = batch.filter(pa.array(likely[ids & (BITMAP_SLOTS - 1)]))
+        for batch in grams.slices(batches):
+            slot = batch.column(0).fill_null(0).to_numpy() & (BITMAP_SLOTS - 1)
+            batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
             found = [_set_of(text, words) for text in grams.texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), grams.lists(found, pa.int64())], ["id", "grams"])
 
@@ -142,14 +141,16 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
     )
 
 
-def across_parts(listed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``listed`` (gram, id, set, part) on one list, in different parts, that sizes and bitmaps allow.
+def across_parts(postings: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (leader, id, set, part) in different parts that sizes and bitmaps allow.
 
-    Parts are paired first and then their members, so members of one part never meet. A part of one
-    member brings its set along and is judged where it meets the other part or its members.
+    ``postings`` (gram, leader) lists groups by n-gram. Parts of a list are paired first, and expanded into their
+    members afterwards, so members of one part never meet. A part of one member brings its set along and
+    is judged where it meets the other part or its members.
     """
-    sizes = F.min("set.n").alias("least"), F.max("set.n").alias("most"), F.count("*").alias("members")
-    parts = listed.groupBy("gram", "part").agg(*sizes, F.any_value("set").alias("set"))
+    groups = members.groupBy("leader", "part").agg(F.count("*").alias("members"), F.any_value("set").alias("set"))
+    sizes = F.min("set.n").alias("least"), F.max("set.n").alias("most"), F.sum("members").alias("members")
+    parts = postings.join(groups, "leader").groupBy("gram", "part").agg(*sizes, F.any_value("set").alias("set")).checkpoint()
     in_reach = (100 * F.col("x.most") >= percent * F.col("y.least")) & (100 * F.col("y.most") >= percent * F.col("x.least"))
     linkable = lambda x, y: can_reach(percent, x, y, differing_bits(x, y))
     # The larger part comes first.
@@ -157,7 +158,9 @@ def across_parts(listed: DataFrame, percent: int) -> DataFrame:
     pairs = parts.alias("x").join(parts.alias("y"), "gram").where((F.col("x.part") != F.col("y.part")) & order & in_reach)
     pairs = pairs.where((F.col("x.members") > 1) | linkable("x.set", "y.set"))
     lone = F.when(F.col("y.members") == 1, F.col("y.set")).alias("lone")
-    pairs = pairs.select("gram", F.col("x.part").alias("x_part"), F.col("y.part").alias("y_part"), lone)
+    pairs = pairs.select("gram", F.col("x.part").alias("x_part"), F.col("y.part").alias("y_part"), lone).checkpoint()
+    met = pairs.select("gram", F.explode(F.array("x_part", "y_part")).alias("part")).distinct()
+    listed = postings.join(members, "leader").join(met, ["gram", "part"], "left_semi").select("gram", "id", "set", "part").checkpoint()
     pairs = pairs.join(listed.toDF("gram", "a", "x", "x_part"), ["gram", "x_part"])
     pairs = pairs.where(F.col("lone").isNull() | linkable("x", "lone")).drop("lone")
     pairs = pairs.join(listed.toDF("gram", "b", "y", "y_part"), ["gram", "y_part"]).where(linkable("x", "y"))
@@ -177,22 +180,23 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     classes = signed.where("n > 0").groupBy(*equal, "key").agg(F.min("id").alias("id")).checkpoint()
     groups = classes.groupBy("n", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
     members = classes.join(groups, ["n", "key"]).select("leader", "id").checkpoint()
-    bits = signed.join(classes, "id", "left_semi").select("id", F.struct("n", "bits").alias("set"))
 
     # Lists of the groups that hold an n-gram in their prefix; those of one document are of no use.
     postings = signed.select("id", "n", "prefix").join(groups.select(F.col("leader").alias("id"), "members"), "id")
-    postings = postings.select(F.explode("prefix").alias("gram"), F.col("id").alias("leader"), "members")
-    heads = postings.groupBy("gram").agg(F.min("leader").alias("head"), F.sum("members").alias("total"))
-    listed = postings.select("gram", "leader").join(heads.where("total > 1").drop("total"), "gram")
-    listed = listed.join(members, "leader").select("gram", "head", "id").join(bits, "id").checkpoint()
+    postings = postings.select(F.explode("prefix").alias("gram"), F.col("id").alias("leader"), "n", "members")
+    heads = postings.groupBy("gram").agg(F.min(F.struct("leader", "n")).alias("head"), F.sum("members").alias("total"))
+    postings = postings.drop("members").join(heads.where("total > 1").drop("total"), "gram").checkpoint()
 
-    first = listed.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    fits = 100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n")
+    first = postings.where(fits).select("leader", F.col("head.leader").alias("a")).distinct()
+    first = first.join(members, "leader").where("a <> id").select("a", F.col("id").alias("b"))
     first = verified(first, signed, docs, words, percent).checkpoint()
 
     near = connected_components(first)
-    listed = listed.join(near.toDF("id", "part"), "id", "left")
-    listed = listed.select("gram", "id", "set", F.coalesce("part", "id").alias("part"))
-    rest = verified(across_parts(listed, percent), signed, docs, words, percent)
+    bits = signed.join(classes, "id", "left_semi").select("id", F.struct("n", "bits").alias("set"))
+    placed = members.join(postings.select("leader").distinct(), "leader", "left_semi").join(bits, "id")
+    placed = placed.join(near.toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id")).checkpoint()
+    rest = verified(across_parts(postings.select("gram", "leader"), placed, percent), signed, docs, words, percent)
 
     parts = connected_components(near.toDF("a", "b").union(rest))
     classes = classes.join(parts, "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))
