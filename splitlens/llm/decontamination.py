@@ -11,9 +11,9 @@
    there too. The answer is the item's ``answer``, or else its last sentence.
 
 Only words of the benchmark matter, and of these only the ones in less than ``COMMON`` of the
-documents, except for items that have few others. A window whose words weigh too little for step 3
-is passed over before step 2. Items are taken ``BLOCK_ITEMS`` at a time, so what the tasks are sent is
-bounded; a larger benchmark means more passes.
+documents; an item with few of these is judged by all its words. A window whose words weigh too little for step 3
+is passed over before step 2. Items are taken in blocks of ``BLOCK_WORDS`` words, so what the tasks
+count and are sent is bounded; a larger benchmark means more passes.
 
 Case and punctuation don't count. Null and empty texts and items match nothing. Repeated items
 each give their own rows; repeated documents with one id give one row per item.
@@ -22,7 +22,6 @@ each give their own rows; repeated documents with one id give one row per item.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from splitlens.llm import grams
 from splitlens.llm.tallies import tally
 
-BLOCK_ITEMS = 5_000
+BLOCK_WORDS = 40_000
 SKETCH_ROWS, RANK = 256, 128
 PASSAGE = 32
 LEAST_COSINE = 0.5
@@ -41,30 +40,6 @@ COMMON = 0.05
 FEW_WORDS = 5
 LIKELY, SURE = 0.5, 0.7
 
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
-
-
-def words_of(text: np.ndarray) -> np.ndarray:
-    """Word hashes without case and punctuation."""
-    return grams.word_hashes(np.where(_LETTER[text], text, 32).astype(np.uint8))
-
-
-class Vocabulary:
-    """Numbers for the benchmark's words."""
-
-    def __init__(self, words: np.ndarray) -> None:
-        self.words = np.unique(words)
-        self.first = np.zeros(1 << 20, bool)
-        self.first[(self.words >> np.uint64(44)).astype(np.int64)] = True
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of known words in a text, and their numbers."""
-        at = np.flatnonzero(self.first[(words >> np.uint64(44)).astype(np.int64)])
-        number = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
-        known = self.words[number] == words[at]
-        return at[known], number[known]
-
 
 def common_share(item: np.ndarray, text: np.ndarray, weights: np.ndarray) -> float:
     """Weight of the longest common subsequence as a share of the item's weight."""
@@ -75,62 +50,29 @@ def common_share(item: np.ndarray, text: np.ndarray, weights: np.ndarray) -> flo
     return float(best[-1] / weights[item].sum())
 
 
-class Matcher:
-    """Items, term weights and latent space of one block of the benchmark."""
+class Space:
+    """Some items, the words that count for them, and the latent space of these words."""
 
-    def __init__(self, ids: list, items: list[np.ndarray], answers: list[np.ndarray], docs: DataFrame) -> None:
-        self.vocabulary = Vocabulary(np.concatenate(items + answers))
-        known = lambda texts: [self.vocabulary.find(x)[1] for x in texts]
-        self.ids, self.items, self.answers = ids, known(items), known(answers)
-        found, sketch, total = self._read(docs)
-        self.weights = np.log((total + 1) / (found + 1)) + 1e-3
-        told = found < COMMON * total
-        for item in self.items:
-            if told[item].sum() < FEW_WORDS:
-                told[item] = True
-        self.told = told
-        self.items, self.answers = ([x[told[x]] for x in texts] for texts in (self.items, self.answers))
-        self.weights[~told] = 0
+    def __init__(self, items: dict[int, np.ndarray], answers: dict[int, np.ndarray], counted: np.ndarray, weights: np.ndarray, sketch: np.ndarray) -> None:
+        self.counted, self.weights = counted, np.where(counted, weights, 0)
+        self.items, self.answers = ({i: x[counted[x]] for i, x in texts.items()} for texts in (items, answers))
         # Right singular vectors from the small side of the sketch.
         scaled = sketch * self.weights
         values, left = np.linalg.eigh(scaled @ scaled.T)
         kept = np.flatnonzero(values > 1e-9 * max(values[-1], 1e-300))[-RANK:]
         self.latent = ((left[:, kept].T @ scaled) / np.sqrt(values[kept])[:, None] * self.weights).T.astype(np.float32)
-        self.sizes: dict[int, np.ndarray] = {}
-        width = np.array([max(8, 1 << (len(x) - 1).bit_length()) for x in items])
-        for size in np.unique(width).tolist():
-            self.sizes[size] = np.flatnonzero(width == size)
-        self.mass = np.array([self.weights[x].sum() for x in self.items])
-        self.vectors = np.array([self._unit(x) for x in self.items])
-
-    def _read(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-        """Documents per word, the random projection of all passages, and the number of documents."""
-        vocabulary, n = self.vocabulary, len(self.vocabulary.words)
-
-        def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            random = np.random.default_rng([TaskContext.get().partitionId(), int(total[0])])
-            for text in grams.texts(batch.column(0)):
-                total[0] += 1
-                at, number = vocabulary.find(words_of(text))
-                if len(at):
-                    total[1 + np.unique(number)] += 1
-                    passage = at // PASSAGE
-                    row = random.integers(1, SKETCH_ROWS + 1, passage[-1] + 1)[passage]
-                    sign = random.choice(np.array([-1, 1], np.int32), passage[-1] + 1)[passage]
-                    np.add.at(total, 1 + row * n + number, sign)
-
-        total = tally(docs.select("text"), 1 + (SKETCH_ROWS + 1) * n, count)
-        return total[1 : 1 + n], total[1 + n :].reshape(SKETCH_ROWS, n).astype(float), int(total[0])
+        width = {i: max(8, 1 << (len(x) - 1).bit_length()) for i, x in items.items()}
+        self.sizes = {size: np.array([i for i in items if width[i] == size]) for size in sorted(set(width.values()))}
+        self.mass = {size: np.array([self.weights[self.items[i]].sum() for i in found]) for size, found in self.sizes.items()}
+        self.vectors = {size: np.array([self._unit(self.items[i]) for i in found]) for size, found in self.sizes.items()}
 
     def _unit(self, numbers: np.ndarray) -> np.ndarray:
         vector = self.latent[numbers].sum(0)
         return vector / max(float(np.linalg.norm(vector)), 1e-12)
 
-    def matches(self, text: np.ndarray) -> dict[int, tuple[float, float]]:
-        """Per item found in a text: common share and cosine of its best window."""
-        words = words_of(text)
-        at, number = self.vocabulary.find(words)
-        at, number = at[self.told[number]], number[self.told[number]]
+    def matches(self, n_words: int, at: np.ndarray, number: np.ndarray) -> dict[int, tuple[float, float]]:
+        """Items found in a text of ``n_words``, given the places and numbers of its known words."""
+        at, number = at[self.counted[number]], number[self.counted[number]]
         found: dict[int, tuple[float, float]] = {}
         if not len(at):
             return found
@@ -138,15 +80,15 @@ class Matcher:
         summed = np.zeros((len(at) + 1, self.latent.shape[1]))
         np.cumsum(self.latent[number], 0, out=summed[1:])
         for size, items in self.sizes.items():
-            starts = np.arange(0, len(words), size // 4)
+            starts = np.arange(0, n_words, size // 4)
             low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + size)
             # A window holds at least three quarters of an item that it is laid over best.
             held = mass[high] - mass[low]
-            heavy = held >= 0.75 * LIKELY * self.mass[items].min()
+            heavy = held >= 0.75 * LIKELY * self.mass[size].min()
             vectors = summed[high[heavy]] - summed[low[heavy]]
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)[:, None]
-            cosines = vectors @ self.vectors[items].T
-            enough = held[heavy][:, None] >= 0.75 * LIKELY * self.mass[items]
+            cosines = vectors @ self.vectors[size].T
+            enough = held[heavy][:, None] >= 0.75 * LIKELY * self.mass[size]
             for window, k in np.argwhere(enough & (cosines >= LEAST_COSINE)):
                 item, start = int(items[k]), starts[heavy][window]
                 words_near = number[slice(*np.searchsorted(at, (start - size, start + 2 * size)))]
@@ -163,6 +105,49 @@ class Matcher:
         return common_share(item, text, self.weights) if both >= LIKELY * self.weights[item].sum() > 0 else 0.0
 
 
+class Matcher:
+    """One block of the benchmark, to be looked for in documents."""
+
+    def __init__(self, ids: list, items: list[np.ndarray], answers: list[np.ndarray], docs: DataFrame) -> None:
+        self.ids, self.vocabulary = ids, grams.Vocabulary(np.concatenate(items + answers))
+        items, answers = ([self.vocabulary.find(x)[1] for x in texts] for texts in (items, answers))
+        found, sketch, total = self._read(docs)
+        weights = np.log((total + 1) / (found + 1)) + 1e-3
+        rare = found < COMMON * total
+        # Items with few rare words are judged by all of theirs, in a space of their own.
+        telling = np.array([rare[x].sum() >= FEW_WORDS for x in items])
+        self.spaces = [
+            Space({i: items[i] for i in chosen}, {i: answers[i] for i in chosen}, counted, weights, sketch)
+            for chosen, counted in ((np.flatnonzero(telling), rare), (np.flatnonzero(~telling), np.ones(len(rare), bool)))
+            if len(chosen)
+        ]
+
+    def _read(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+        """Documents per word, the random projection of all passages, and the number of documents."""
+        vocabulary, n = self.vocabulary, len(self.vocabulary.words)
+
+        def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            random = np.random.default_rng([TaskContext.get().partitionId(), int(total[0])])
+            for text in grams.texts(batch.column(0)):
+                total[0] += 1
+                at, number = vocabulary.find(grams.term_hashes(text))
+                if len(at):
+                    total[1 + np.unique(number)] += 1
+                    passage = at // PASSAGE
+                    row = random.integers(1, SKETCH_ROWS + 1, passage[-1] + 1)[passage]
+                    sign = random.choice(np.array([-1, 1], np.int32), passage[-1] + 1)[passage]
+                    np.add.at(total, 1 + row * n + number, sign)
+
+        total = tally(docs.select("text"), 1 + (SKETCH_ROWS + 1) * n, count)
+        return total[1 : 1 + n], total[1 + n :].reshape(SKETCH_ROWS, n).astype(float), int(total[0])
+
+    def matches(self, text: np.ndarray) -> dict[int, tuple[float, float]]:
+        """Per item found in a text: common share and cosine of its best window."""
+        words = grams.term_hashes(text)
+        at, number = self.vocabulary.find(words)
+        return {i: best for space in self.spaces for i, best in space.matches(len(words), at, number).items()}
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, common_share, cosine) for each item of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text)."""
     kind = "doc_id bigint, item_id bigint, common_share double, cosine double"
@@ -170,9 +155,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     last_sentence = F.regexp_extract("text", r"([^.!?\n]+)[.!?\s]*$", 1)
     answer = F.col("answer") if "answer" in benchmark.columns else last_sentence
     rows = benchmark.select(F.col("item_id").cast("bigint"), "text", answer.alias("answer")).toLocalIterator()
-    hashed = lambda text: words_of(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
+    hashed = lambda text: grams.term_hashes(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
     items = ((item_id, hashed(text), hashed(answer)) for item_id, text, answer in rows)
-    for block in batched((x for x in items if len(x[1])), BLOCK_ITEMS):
+    for block in grams.blocks((x for x in items if len(x[1])), BLOCK_WORDS):
         matcher = docs.sparkSession.sparkContext.broadcast(Matcher(*map(list, zip(*block)), docs))
 
         def search(batches: Iterator[pa.RecordBatch], matcher=matcher) -> Iterator[pa.RecordBatch]:
