@@ -5,10 +5,12 @@ become validity intervals, and an as-of join finds for each capture the interval
 active at its fetch time. An entry covers the domain's subdomains too; the longest listed domain
 decides. Of entries for one domain at one time, the alphabetically last verdict holds.
 
-Intervals are also cut by calendar month, and captures look only at their own month, so neither a
-domain that changes often nor one with very many captures makes a join of all pairs.
+Intervals are also cut by calendar month, as far as there are captures in it, and captures look only at their own
+month, so neither a domain that changes often nor one with very many captures makes a join of all pairs.
+Hosts are matched with listed domains before captures are, so captures never meet under a common ending like "com".
 
-A capture without a readable host, without a fetch time or without an active entry gets a null verdict.
+The columns added replace those of the same name. An empty table of captures gives an empty result, one of entries null
+verdicts. A capture without a readable host, without a fetch time or without an active entry gets a null verdict.
 Entries with a null in any column are ignored. Rows with equal ids are judged one by one.
 """
 
@@ -18,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ADDED = ("host", "verdict", "listed_domain", "listed_since")
+
+
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port or a final dot; null if there is none."""
     found = F.regexp_extract(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*+://(?:[^/?#@]*+@)?([^/?#:@]++)", 1)
@@ -35,26 +40,24 @@ def intervals(entries: DataFrame) -> DataFrame:
 def judged(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` (url, fetched_at and others) with host, verdict, listed_domain and listed_since."""
     month = lambda time: F.trunc(time, "month")
-    span = captures.agg(month(F.min("fetched_at")).alias("first"), month(F.max("fetched_at")).alias("last")).first()
-    first, last = (F.lit(x).cast("date") for x in span)
-    active = intervals(entries).where((month("valid_from") <= last) & (F.col("valid_until").isNull() | (month("valid_until") >= first)))
-    months = F.sequence(
-        F.greatest(month("valid_from"), first), F.least(F.coalesce(month("valid_until"), last), last), F.expr("interval 1 month")
-    )
-    active = active.select("*", F.explode(months).alias("month"))
+    rows = captures.select(F.struct(*captures.columns).alias("row"), "url", "fetched_at", host(F.col("url")).alias("host"))
+    slim = rows.where("host is not null and fetched_at is not null").select("url", "fetched_at", "host").distinct()
+    slim = slim.withColumn("month", month("fetched_at"))
+    # There are no more months than the calendar has.
+    captured = [x.month for x in slim.select("month").distinct().collect()]
+    months = F.array(*map(F.lit, captured)) if captured else F.array().cast("array<date>")
+    until = month(F.coalesce("valid_until", F.lit("9999-12-31").cast("timestamp")))
+    active = intervals(entries).withColumn("month", F.explode(F.filter(months, lambda m: m.between(month("valid_from"), until))))
 
-    slim = captures.select("url", "fetched_at").where("url is not null and fetched_at is not null").distinct()
-    slim = slim.withColumn("host", host(F.col("url"))).where("host is not null")
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    looked_up = slim.select("url", "fetched_at", month("fetched_at").alias("month"), F.explode(parents).alias("domain"))
-    hits = looked_up.join(active, ["domain", "month"]).where(
+    hosts = slim.select("host").distinct().select("host", F.explode(parents).alias("domain"))
+    hits = slim.join(hosts.join(active, "domain"), ["host", "month"]).where(
         (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until")))
     )
     longest = F.max(F.struct(F.length("domain").alias("n"), "domain", "verdict", "valid_from")).alias("hit")
-    hits = hits.groupBy("url", "fetched_at").agg(longest).toDF("_url", "_time", "_hit")
-    joined = captures.join(hits, (captures["url"] == hits["_url"]) & (captures["fetched_at"] == hits["_time"]), "left")
-    return joined.select(
-        *(captures[c] for c in captures.columns), host(captures["url"]).alias("host"), F.col("_hit.verdict").alias("verdict"),
-        F.col("_hit.domain").alias("listed_domain"), F.col("_hit.valid_from").alias("listed_since"),
+    hits = hits.groupBy("url", "fetched_at").agg(longest)
+    kept = [f"row.{c}" for c in captures.columns if c not in ADDED]
+    return rows.join(hits, ["url", "fetched_at"], "left").select(
+        *kept, "host", F.col("hit.verdict").alias("verdict"), F.col("hit.domain").alias("listed_domain"), F.col("hit.valid_from").alias("listed_since")
     )
