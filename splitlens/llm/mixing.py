@@ -13,7 +13,8 @@ evenly over the whole order, and ``blocks`` cut that order into parts of nearly
 Tokens are words here: runs of characters other than white space. A null source counts as the
 source "". Texts without words, null or empty, take no budget and are dealt with the others, or
 once if their source has no others.
-Rows with equal ids share their places. An empty table gives an empty mix.
+Rows with equal ids share their places. The columns added replace those of the same name. An empty table gives
+an empty mix.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from splitlens.session import work_dir
 
 MAX_BROADCAST_SOURCES = 10_000
+ADDED = ("mix_pass", "mix_position", "mix_block")
 HALVINGS = 5  # per job: 31 exponents are tried at once
 
 
@@ -108,16 +110,16 @@ def mixed(docs: DataFrame, budget: int | None = None, evenness: float = 0.5, max
     plan = plan.checkpoint()
 
     # A source without tokens has no plan and is dealt once.
-    dealt = with_sources(docs.withColumn("_source", source), plan, count, "left")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", source.alias("_source"))
+    dealt = with_sources(rows, plan, count, "left")
     planned = {"repeats": 1.0, "passes": 1, "stop": -1.0}
     dealt = dealt.withColumns({name: F.coalesce(name, F.lit(x)) for name, x in planned.items()})
     dealt = dealt.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("passes"))))
     dealt = dealt.withColumn("_place", _place(F.col("mix_pass")))
     dealt = dealt.where((F.col("mix_pass") < F.col("passes")) | (F.col("_place") <= F.col("stop")))
     position = F.least((F.col("mix_pass") + F.col("_place")) / F.col("repeats"), F.lit(1 - 2.0**-53))
-    return dealt.select(
-        *(docs[c] for c in docs.columns), "mix_pass", position.alias("mix_position"), F.floor(position * blocks).alias("mix_block")
-    )
+    kept = [f"row.{c}" for c in docs.columns if c not in ADDED]
+    return dealt.select(*kept, "mix_pass", position.alias("mix_position"), F.floor(position * blocks).alias("mix_block"))
 
 
 def document_mix(spark, sf_dir: str) -> DataFrame:
