@@ -6,7 +6,8 @@ folder as Parquet and hands the written table on, so a lost executor never costs
 than one stage.
 
 An empty table passes through all stages. Null texts are kept: they are neither junk,
-duplicates nor leaks.
+duplicates nor leaks. Rows are told apart by their id and text: of equal rows one stays, unless its text is
+null or has no words, and rows that share an id but not a text are judged one by one.
 """
 
 from __future__ import annotations
@@ -25,18 +26,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("quality_kept") | F.col("text").isNull()).select(*docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row with a key made of its id and text."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicate_components(docs.select("doc_id", "text"))
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near duplicates, one with the smallest id."""
+    rows = keyed(docs)
+    groups = near_duplicates.near_duplicate_components(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
+    members = groups.join(rows.select("key", "row.doc_id").distinct(), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    members = members.join(first, "component_id").select("key", "copies", (F.col("key") == F.col("first.key")).alias("stays")).checkpoint()
+    left = rows.join(members.where("not stays"), "key", "left_anti")
+    copied = members.where("stays and copies > 1")
+    single = left.join(copied, "key", "left_anti").union(left.join(copied, "key", "left_semi").dropDuplicates(["key"]))
+    return single.select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    rows = keyed(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = decontamination.contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,3 +136,67 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, tmp_path):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, rows, str(tmp_path)).columns == docs.columns
     assert {r.doc_id % 2 for r in corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect()} == {1}
+
+
+def test_pipeline_tells_rows_apart_by_id_and_text(spark, tmp_path):
+    copied, clean = text(60), text(60)
+    rows = [(1, copied), (1, copied), (2, copied), (2, clean), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'en' as lang", "'s' as source", "1L as n_chars")
+    docs = docs.selectExpr("*", "7 as key", "8 as row")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == sorted([(1, copied), (2, clean), (3, ""), (3, "")])
+    # The whole pipeline on the same rows, none of which is labelled.
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, clean)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).where("mix_pass = 0").collect()
+    assert sorted((r.doc_id, r.text or "") for r in mixed) == sorted([(1, copied), (3, ""), (3, "")])
+
+
+def test_reworded_passages_are_found_in_any_order(spark):
+    items = [text(pick) for pick in (20, 30, 45, 60) for _ in range(10)]
+    # Every tenth word differs; two of the passages consist of words that most texts hold.
+    common = " ".join(WORDS[:12])
+    items += [" ".join(RNG.choices(WORDS[:12], k=40)) for _ in range(2)]
+    rows = [(k, f"{text(100)} {common} {text(60)}") for k in range(200)]
+    rows += [(1000 + k, f"{text(80)} {edited(item, len(item.split()) // 10)} {text(50)}") for k, item in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    asked = lambda ids: spark.createDataFrame([(k, items[k]) for k in ids], "item_id bigint, text string")
+    pairs = lambda ids: {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, asked(ids)).collect()}
+    found = pairs(range(len(items)))
+    assert {doc - 1000 == item for doc, item in found} == {True} and len(found) >= 0.9 * len(items)
+    assert pairs(reversed(range(len(items)))) == found
+
+
+def test_verdicts_equal_those_of_plain_lookups(spark):
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    names = ["com", "a.com", "b.a.com", "c.b.a.com", "org", "x.org"]
+    entries = sorted({(RNG.choice(names), day(RNG.randrange(300))): RNG.choice("bas") for _ in range(40)}.items())
+    hosts = [*names, "www.a.com", "n.et"]
+    rows = [(k, f"http://{RNG.choice(hosts)}/{RNG.randrange(9)}", day(RNG.randrange(-40, 400))) for k in range(300)]
+    rows += [(300, "http://a.com/", dt.datetime(1971, 5, 1)), (301, "http://a.com/", dt.datetime(9000, 1, 1))]
+    want = {}
+    for k, url, time in rows:
+        name = url.split("/")[2]
+        holds = [(len(d), at, v) for (d, at), v in entries if (name == d or name.endswith("." + d)) and at <= time]
+        want[k] = max(holds)[2] if holds else None
+    captures = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp")
+    captures = captures.selectExpr("*", "'mine' as host", "1 as month", "2 as hit", "3 as domain")
+    listed = spark.createDataFrame([(d, at, v) for (d, at), v in entries], "domain string, listed_at timestamp, verdict string")
+    found = url_lists.judged(captures, listed)
+    assert len(set(found.columns)) == len(found.columns) == 10
+    assert {r.page_id: r.verdict for r in found.collect()} == want
+    assert url_lists.judged(captures.limit(0), listed).count() == 0
+    assert url_lists.judged(captures, listed.limit(0)).where("verdict is null").count() == len(rows)
+
+
+def test_mix_replaces_columns_of_its_own_names(spark):
+    rows = [(k, "ab"[k % 2], text(9)) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    more = docs.selectExpr("*", "1 as stop", "2 as repeats", "3 as passes", "4 as mix_pass", "5 as row", "6 as tokens")
+    mixed = mixing.mixed(more)
+    assert mixed.columns == [*docs.columns, "stop", "repeats", "passes", "row", "tokens", "mix_pass", "mix_position", "mix_block"]
+    drop = ["stop", "repeats", "passes", "row", "tokens"]
+    assert sorted(map(tuple, mixed.drop(*drop).collect())) == sorted(map(tuple, mixing.mixed(docs).collect()))
+    assert {(r.stop, r.repeats, r.passes) for r in mixed.collect()} == {(1, 2, 3)}
