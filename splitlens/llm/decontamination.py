@@ -77,24 +77,29 @@ class Space:
         if not len(at):
             return found
         mass = np.append(0, np.cumsum(self.weights[number]))
-        summed = np.zeros((len(at) + 1, self.latent.shape[1]))
-        np.cumsum(self.latent[number], 0, out=summed[1:])
+        summed = None
         for size, items in self.sizes.items():
             starts = np.arange(0, n_words, size // 4)
             low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + size)
             # A window holds at least three quarters of an item that it is laid over best.
             held = mass[high] - mass[low]
-            heavy = held >= 0.75 * LIKELY * self.mass[size].min()
-            vectors = summed[high[heavy]] - summed[low[heavy]]
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)[:, None]
+            heavy = np.flatnonzero(held >= 0.75 * LIKELY * self.mass[size].min())
+            if not len(heavy):
+                continue
+            if summed is None:
+                summed = np.zeros((len(at) + 1, self.latent.shape[1]))
+                np.cumsum(self.latent[number], 0, out=summed[1:])
+            vectors = (summed[high[heavy]] - summed[low[heavy]]).astype(np.float32)
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) + np.float32(1e-12)
             cosines = vectors @ self.vectors[size].T
-            enough = held[heavy][:, None] >= 0.75 * LIKELY * self.mass[size]
-            for window, k in np.argwhere(enough & (cosines >= LEAST_COSINE)):
-                item, start = int(items[k]), starts[heavy][window]
+            window, k = np.nonzero(cosines >= LEAST_COSINE * lengths[:, None])
+            enough = held[heavy[window]] >= 0.75 * LIKELY * self.mass[size][k]
+            for window, k in zip(window[enough].tolist(), k[enough].tolist()):
+                item, start = int(items[k]), starts[heavy[window]]
                 words_near = number[slice(*np.searchsorted(at, (start - size, start + 2 * size)))]
                 share = self._share(self.items[item], words_near)
                 if share >= SURE or share >= LIKELY and self._share(self.answers[item], words_near) >= SURE:
-                    found[item] = max(found.get(item, (0.0, 0.0)), (share, float(cosines[window, k])))
+                    found[item] = max(found.get(item, (0.0, 0.0)), (share, float(cosines[window, k] / lengths[window])))
         return found
 
     def _share(self, item: np.ndarray, text: np.ndarray) -> float:
@@ -116,9 +121,10 @@ class Matcher:
         rare = found < COMMON * total
         # Items with few rare words are judged by all of theirs, in a space of their own.
         telling = np.array([rare[x].sum() >= FEW_WORDS for x in items])
+        others = np.isin(np.arange(len(rare)), np.concatenate([[], *(x for x, told in zip(items, telling) if not told)]))
         self.spaces = [
             Space({i: items[i] for i in chosen}, {i: answers[i] for i in chosen}, counted, weights, sketch)
-            for chosen, counted in ((np.flatnonzero(telling), rare), (np.flatnonzero(~telling), np.ones(len(rare), bool)))
+            for chosen, counted in ((np.flatnonzero(telling), rare), (np.flatnonzero(~telling), others))
             if len(chosen)
         ]
 
@@ -150,6 +156,7 @@ class Matcher:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, common_share, cosine) for each item of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text)."""
+    grams.bound_batches(docs.sparkSession)
     kind = "doc_id bigint, item_id bigint, common_share double, cosine double"
     result = docs.sparkSession.createDataFrame([], kind)
     last_sentence = F.regexp_extract("text", r"([^.!?\n]+)[.!?\s]*$", 1)
