@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 RECEIVED_STATUS = "ПОЛУЧЕН"
 CANCELLED_STATUS = "canceled"
 
-# Largest experiments table accepted when a job reads it whole.
-MAX_EXPERIMENTS = 1000
-
 
 @dataclass(frozen=True)
 class Experiment:
@@ -87,13 +84,5 @@ def load_experiment(experiments: DataFrame, key: str) -> Experiment:
 
 
 def load_all_experiments(experiments: DataFrame) -> list[Experiment]:
-    """Every configured experiment, ordered by key; the table must stay small."""
-    rows = (
-        experiments.select(*_COLUMNS)
-        .orderBy("experiment_key")
-        .limit(MAX_EXPERIMENTS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_EXPERIMENTS:
-        raise ValueError(f"more than {MAX_EXPERIMENTS} experiments configured")
-    return [_from_row(r) for r in rows]
+    """Every configured experiment, ordered by key, for jobs that write reports of each."""
+    return [_from_row(r) for r in experiments.select(*_COLUMNS).orderBy("experiment_key").toLocalIterator()]

@@ -12,7 +12,7 @@ one row per map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitlens.functions.columns import MONEY_DECIMAL
@@ -101,8 +101,8 @@ def matched_transactions(flat: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def user_profiles(flat: DataFrame, control: str, treatment: str) -> DataFrame:
-    """One row per user of ``flat``: the set of groups recorded for them, the
+def user_profiles(flat: DataFrame, control: str | Column, treatment: str | Column, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user (and ``keys``) of ``flat``: the set of groups recorded for them, the
     behaviour totals and whether they sit in both test groups.
 
     A single aggregation serves assignments, behaviour and leak detection.
@@ -110,7 +110,7 @@ def user_profiles(flat: DataFrame, control: str, treatment: str) -> DataFrame:
     is combined map-side, so a heavy cookie never gathers in one task.
     NULL users keep zero totals, as an equality join would give them.
     """
-    prof = flat.groupBy("user_pseudo_id").agg(
+    prof = flat.groupBy(*keys, "user_pseudo_id").agg(
         F.collect_set("user_group").alias("groups"),
         F.count_if(is_event("view_item")).alias("user_item_views"),
         F.count_if(is_event("add_to_cart")).alias("user_carts"),
@@ -121,6 +121,7 @@ def user_profiles(flat: DataFrame, control: str, treatment: str) -> DataFrame:
     )
     known = F.col("user_pseudo_id").isNotNull()
     return prof.where(F.size("groups") > 0).select(
+        *keys,
         "user_pseudo_id",
         "groups",
         F.when(known, F.col("user_item_views")).otherwise(0).cast("bigint").alias("user_item_views"),

@@ -82,33 +82,12 @@ def order_snapshot(versions: DataFrame) -> DataFrame:
     return order_snapshot_state(versions).select(*SNAPSHOT_COLUMNS)
 
 
-def merge_fetch(state: DataFrame, fetch: DataFrame) -> DataFrame:
-    """Upsert a fetch into a snapshot state by CRM id, newer versions only.
-
-    A fetched version is applied when its (updated_at, raw_content) is
-    greater than the current one; merging the same fetch again finds no
-    newer version and leaves the state unchanged.
-    """
-    fresh = typed_versions(fetch.select("raw_content", F.col("pulled_at").alias("updated_at")))
-    current = state.select(
-        "crm_order_id", F.struct("updated_at", "raw_content").alias("_cur")
-    )
-    newer = fresh.join(current, "crm_order_id", "left").where(
-        F.col("_cur").isNull() | (F.struct("updated_at", "raw_content") > F.col("_cur"))
-    ).drop("_cur")
-    incoming = _snapshot_state(newer)
-    cols = state.columns
-    merged = (
-        state.withColumn("_src", F.lit(0))
-        .unionByName(incoming.select(*cols).withColumn("_src", F.lit(1)))
-    )
-    payload = [c for c in cols if c not in ("crm_order_id", "updated_at", "raw_content", "version_count")]
+def merge_states(state: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One snapshot state of two over different versions: the newest version of each order, all of them counted."""
+    payload = [c for c in state.columns if c not in ("crm_order_id", "updated_at", "raw_content", "version_count")]
     best = F.max(F.struct("updated_at", "raw_content", *payload)).alias("_best")
-    return merged.groupBy("crm_order_id").agg(best, F.sum("version_count").alias("version_count")).select(
-        "crm_order_id",
-        *[F.col(f"_best.{c}").alias(c) for c in ["updated_at", "raw_content"] + payload],
-        F.col("version_count").cast("bigint").alias("version_count"),
-    ).select(*cols)
+    merged = state.unionByName(fresh).groupBy("crm_order_id").agg(best, F.sum("version_count").alias("version_count"))
+    return merged.select("crm_order_id", "_best.*", "version_count")
 
 
 def status_history(versions: DataFrame) -> DataFrame:
@@ -239,6 +218,32 @@ def customer_order_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def negative_margin_buyer_history(snapshot: DataFrame) -> DataFrame:
+    """Every order of the buyers (phones) with a negative-margin order, and how many received orders came before it.
+
+    Received orders are counted per phone and day first, then within the day, so no
+    phone's whole history meets in one task.
+    """
+    margin = json_double(document("raw_content"), "$.margin_sum")
+    orders = snapshot.withColumns({"phone": strip_whitespace(F.col("phone")), "profit_margin": margin}).where("phone <> ''")
+    orders = orders.join(orders.where("profit_margin < 0").select("phone").distinct(), "phone", "left_semi")
+    orders = orders.withColumns({
+        "_day": F.to_date("created_at"),
+        "_at": F.unix_micros("created_at"),
+        "_received": ((F.col("order_status") == RECEIVED_STATUS) & F.col("created_at").isNotNull()).cast("int"),
+    })
+    before = Window.partitionBy("phone").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = orders.where("_day is not null").groupBy("phone", "_day").agg(F.sum("_received").alias("_received"))
+    days = days.select("phone", "_day", F.sum("_received").over(before).alias("_past"))
+    same_day = Window.partitionBy("phone", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    orders = orders.withColumn("_today", F.when(F.col("_at").isNotNull(), F.sum("_received").over(same_day)))
+    earlier = F.coalesce("_past", F.lit(0)) + F.coalesce("_today", F.lit(0))
+    return orders.join(days, ["phone", "_day"], "left").select(
+        "phone", "crm_order_id", "site_order_id", "created_at", "order_status", "revenue", "profit_margin",
+        F.coalesce(F.col("profit_margin") < 0, F.lit(False)).alias("negative_margin"), earlier.cast("bigint").alias("earlier_received"),
+    )
+
+
 def order_sync_audit(store: DataFrame) -> DataFrame:
     """Per sync date: versions, unreadable documents, orders, new orders, status changes."""
     tagged = store.withColumn("_id", order_id())

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitlens.functions.columns import safe_ratio
 from splitlens.sources.events import traffic_source_medium
 
 NUMERIC_FEATURES = ["pre_events", "pre_views", "pre_carts", "pre_purchases", "pre_days", "pre_sessions", "pre_revenue"]
@@ -61,16 +62,9 @@ def holdout_flag(user: F.Column, seed: int, share: float) -> F.Column:
 
 
 def _pipeline(label: str = "label") -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
-        outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
-        handleInvalid="keep",
-    )
-    log_cols = [f"log_{c}" for c in NUMERIC_FEATURES]
-    assembler = VectorAssembler(inputCols=log_cols + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features")
-    lr = LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    # Hashing needs no list of all categories, which may grow with the data.
+    hasher = FeatureHasher(inputCols=[f"log_{c}" for c in NUMERIC_FEATURES] + CATEGORICAL_FEATURES, outputCol="features", numFeatures=1 << 12)
+    return Pipeline(stages=[hasher, LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01)])
 
 
 def _with_logs(df: DataFrame) -> DataFrame:
@@ -96,26 +90,53 @@ def purchase_propensity(features: DataFrame, seed: int = 11, holdout_share: floa
     return out, auc
 
 
-def uplift_model(features: DataFrame, exposed_rows: DataFrame, control: str, treatment: str) -> DataFrame:
+def uplift_model(features: DataFrame, exposed_rows: DataFrame, control: str, treatment: str, holdout_share: float = 0.0, seed: int = 7) -> DataFrame:
     """Per-user predicted uplift of conversion: a model per group (T-learner).
 
-    Each group's exposed users train a conversion model; every exposed user
-    is scored by both, and the uplift is the treatment minus the control
-    probability.
+    Each group's exposed users train a conversion model, except for those held out; every exposed user
+    is scored by both, and the uplift is the treatment minus the control probability. A group without
+    training users is taken to never convert.
     """
     users = exposed_rows.where(F.col("user_group").isin(control, treatment)).select(
         "user_pseudo_id", "user_group", (F.col("user_orders") > 0).cast("double").alias("converted")
     )
-    data = _with_logs(features.drop("label")).join(users, "user_pseudo_id", "inner")
-    probs = {}
+    held_out = holdout_flag(F.col("user_pseudo_id"), seed, holdout_share).alias("in_holdout")
+    data = _with_logs(features.drop("label")).join(users, "user_pseudo_id", "inner").select("*", held_out).checkpoint()
+    scored = data.select("user_pseudo_id", "user_group", "converted", "in_holdout", *[f"log_{c}" for c in NUMERIC_FEATURES], *CATEGORICAL_FEATURES)
     for name, group in (("p_control", control), ("p_treatment", treatment)):
-        model = _pipeline("converted").fit(data.where(F.col("user_group") == group))
-        probs[name] = model.transform(data).select(
-            "user_pseudo_id", "user_group", vector_to_array("probability")[1].alias(name)
-        )
-    joined = probs["p_control"].join(probs["p_treatment"], ["user_pseudo_id", "user_group"], "inner")
-    return joined.join(data.select("user_pseudo_id", "user_group", "converted"), ["user_pseudo_id", "user_group"]).select(
+        training = data.where((F.col("user_group") == group) & ~F.col("in_holdout"))
+        if training.isEmpty():
+            scored = scored.withColumn(name, F.lit(0.0))
+            continue
+        scored = _pipeline("converted").fit(training).transform(scored).withColumn(name, vector_to_array("probability")[1])
+        scored = scored.drop("features", "rawPrediction", "probability", "prediction")
+    return scored.select(
         "user_pseudo_id", "user_group", "p_control", "p_treatment",
         (F.col("p_treatment") - F.col("p_control")).alias("uplift"),
-        F.col("converted").cast("int").alias("converted"),
+        F.col("converted").cast("int").alias("converted"), "in_holdout",
     )
+
+
+def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with their place ``rank``, from 0, in the given order.
+
+    Rows are sorted over all partitions; each partition ranks its own, after as many as lie in those before it.
+    """
+    dealt = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
+    ahead = dealt.groupBy("_part").agg(F.count("*").alias("_rows")).select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_ahead"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return dealt.withColumn("rank", place).join(ahead, "_part").withColumn("rank", F.col("rank") + F.col("_ahead")).drop("_part", "_ahead")
+
+
+def uplift_by_bin(scored: DataFrame, control: str, treatment: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed uplift of scored users, in ``bins`` of equal size from the highest prediction down."""
+    ranked = with_rank(scored, F.desc("uplift"), F.col("user_pseudo_id"))
+    number = F.floor(F.col("rank") * bins / F.lit(max(scored.count(), 1))).cast("int") + 1
+    counts = []
+    for name, group in (("control", control), ("treatment", treatment)):
+        of_group = F.col("user_group") == group
+        counts += [F.count_if(of_group).alias(f"{name}_users"), F.count_if(of_group & (F.col("converted") == 1)).alias(f"{name}_converted")]
+    rate = lambda name: safe_ratio(F.col(f"{name}_converted"), F.col(f"{name}_users"))
+    binned = ranked.groupBy(number.alias("bin")).agg(*counts, F.avg("uplift").alias("predicted_uplift"))
+    return binned.withColumn("observed_uplift", rate("treatment") - rate("control")).orderBy("bin")

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitlens.operators import cohorts, orders as order_ops, quality, reports, stats
+from splitlens.operators import cohorts, micro_conversions, orders as order_ops, quality, reports, stats
 from splitlens.operators.cohorts import FACT_COLUMNS
 from splitlens.plans import verdict
 from splitlens.plans.study import DEFAULT_EXPERIMENT, Study
+from splitlens.session import work_dir
 from splitlens.sources.events import FLAT_COLUMNS
 
 
@@ -187,6 +188,13 @@ def experiment_verdict(spark: SparkSession, data_dir: str, experiment: str = DEF
     return _study(spark, data_dir, experiment).verdict()
 
 
+def micro_conversion_tests(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Each step from item view to purchase, in time order, compared between the groups."""
+    s = _study(spark, data_dir, experiment)
+    work_dir(spark)
+    return micro_conversions.micro_conversion_tests(s.flat, s.leak_free, s.exp.control_group, s.exp.treatment_group, s.exp.alpha)
+
+
 def cumulative_ztest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """The conversion z-test from the window start to each day."""
     return verdict.cumulative_ztest(_study(spark, data_dir, experiment))

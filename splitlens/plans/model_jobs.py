@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from splitlens.operators import models
 from splitlens.plans.study import DEFAULT_EXPERIMENT, Study
-from splitlens.session import scratch_path
+from splitlens.session import scratch_path, work_dir
 from splitlens.sources.store import write_table
 
 
@@ -33,8 +33,19 @@ def purchase_propensity(spark: SparkSession, data_dir: str, experiment: str = DE
     return propensity_scores(spark, data_dir, experiment)[0]
 
 
-def heterogeneous_effect_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Per exposed user: predicted conversion under each group and the uplift."""
+def _scored_users(spark: SparkSession, data_dir: str, experiment: str, holdout_share: float) -> tuple[Study, DataFrame]:
     s = Study.open(spark, data_dir, experiment)
+    work_dir(spark)
     feats = models.user_features(s.tables.events(), s.exp.start_date, s.exp.end_date)
-    return models.uplift_model(feats, s.exposed, s.exp.control_group, s.exp.treatment_group)
+    return s, models.uplift_model(feats, s.exposed, s.exp.control_group, s.exp.treatment_group, holdout_share)
+
+
+def heterogeneous_effect_model(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Per exposed user: predicted conversion under each group and the uplift."""
+    return _scored_users(spark, data_dir, experiment, 0.0)[1].drop("in_holdout")
+
+
+def uplift_model_holdout(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Predicted against observed uplift of users that the model was not trained on, by tenth."""
+    s, scored = _scored_users(spark, data_dir, experiment, 0.2)
+    return models.uplift_by_bin(scored.where("in_holdout").checkpoint(), s.exp.control_group, s.exp.treatment_group)

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitlens.operators import history, orders as order_ops
+from splitlens.operators import baskets, history, orders as order_ops
 from splitlens.plans.study import Tables
 from splitlens.session import scratch_path
-from splitlens.sources import store
-from splitlens.sources.orders import read_pull
+from splitlens.sources import snapshot, store
 
 
 def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +52,28 @@ def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.all_versions(tables.versions(), tables.pull())
 
 
-def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every CRM order: stored versions, then the fetch merged in."""
+def stored_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of stored versions with every fetch merged in, as written, with the chosen documents."""
     tables = Tables(spark, data_dir)
-    state = history.order_snapshot_state(tables.versions().select("raw_content", "updated_at"))
-    merged = history.merge_fetch(state, read_pull(spark, tables.path("crm_daily_pull")))
-    return merged.select(*history.SNAPSHOT_COLUMNS)
+    path = scratch_path(spark, "order_snapshot")
+    snapshot.start(tables.versions().select("raw_content", "updated_at"), path)
+    snapshot.merge(tables.pull(), path)
+    return snapshot.read(spark, path)
+
+
+def order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every CRM order: stored versions, then the fetches merged in."""
+    return stored_snapshot(spark, data_dir).select(*history.SNAPSHOT_COLUMNS)
+
+
+def negative_margin_buyer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order of the buyers who have one with a negative margin."""
+    return history.negative_margin_buyer_history(stored_snapshot(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found in the same order, with support and lift."""
+    return baskets.products_bought_together(stored_snapshot(spark, data_dir))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from splitlens.config import Experiment, load_all_experiments
 from splitlens.operators import cohorts, orders as order_ops, quality, reports, stats
 from splitlens.operators.cohorts import FACT_COLUMNS
 from splitlens.plans.study import DEFAULT_EXPERIMENT, Study, Tables
-from splitlens.plans.verdict import VERDICT_COLUMNS, experiment_verdict
+from splitlens.plans import verdict
+from splitlens.plans.verdict import experiment_verdict
 from splitlens.session import scratch_path, work_dir
 from splitlens.sources import store
 from splitlens.sources.events import FLAT_COLUMNS, flatten, group_of
@@ -54,20 +55,13 @@ def study_from_shared(tables: Tables, shared: DataFrame, experiments: list[Exper
 
 
 def all_experiment_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-to-end verdict of every configured experiment, from one read of the shards."""
+    """The end-to-end verdict of every configured experiment, from one read of the shards.
+
+    Each event meets the tests that run on its day, and users are summed up per test: one
+    plan, whatever the number of tests.
+    """
     tables = Tables(spark, data_dir)
-    exps = load_all_experiments(tables.experiments())
-    shared = shared_flat_events(tables, exps)
-    parts = [
-        experiment_verdict(study_from_shared(tables, shared, exps, i)).select(
-            F.lit(e.key).alias("experiment_key"), *VERDICT_COLUMNS
-        )
-        for i, e in enumerate(exps)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return verdict.all_verdicts(tables.events(), tables.experiments())
 
 
 def _experiment_groups(study: Study) -> DataFrame:

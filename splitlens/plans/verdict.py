@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from splitlens.operators import stats
+from splitlens.functions.columns import safe_ratio
+from splitlens.operators import cohorts, stats
 from splitlens.operators.stats import attach_one_row
+from splitlens.sources.events import group_of
 
 VERDICT_COLUMNS = [
     "user_group",
@@ -57,6 +59,45 @@ def experiment_verdict(study) -> DataFrame:
     ).orderBy("_pos").drop("_pos")
 
 
+TEST_SETTINGS = ("experiment_key", "control_group", "treatment_group", "control_share", "alpha")
+
+
+def all_verdicts(events: DataFrame, experiments: DataFrame) -> DataFrame:
+    """``experiment_verdict`` of every row of ``experiments``, in one pass over the events."""
+    days = experiments.where("start_date <= end_date").select(
+        *TEST_SETTINGS, "property_key", F.explode(F.sequence("start_date", "end_date")).alias("event_date")
+    )
+    tagged = events.join(days, "event_date").select(
+        *TEST_SETTINGS, "event_name", "user_pseudo_id", group_of(F.col("property_key")).alias("user_group"),
+        F.col("ecommerce.transaction_id").alias("transaction_id"), F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
+    )
+    users = cohorts.user_profiles(tagged, F.col("control_group"), F.col("treatment_group"), TEST_SETTINGS)
+    users = users.withColumn("user_group", F.explode("groups")).where(~F.col("leaked") & F.col("user_pseudo_id").isNotNull())
+    seen, bought = F.col("user_item_views") > 0, F.col("user_orders") > 0
+    counts = {}
+    for name in ("control", "treatment"):
+        group = F.col("user_group") == F.col(f"{name}_group")
+        counts |= {f"{name}_kept": group, f"{name}_users": group & seen, f"{name}_converted": group & seen & bought}
+    found = users.groupBy("experiment_key").agg(*(F.count_if(c).alias(name) for name, c in counts.items()))
+    found = experiments.select(*TEST_SETTINGS).join(found, "experiment_key", "left")
+    found = found.withColumns({name: F.coalesce(name, F.lit(0)).cast("bigint") for name in counts})
+
+    number = lambda name: F.col(name).cast("double")
+    sizes = [number(f"{name}_{c}") for name in ("control", "treatment") for c in ("users", "converted")]
+    _, srm_p, mismatch = stats.srm_columns(F.col("control_kept"), F.col("treatment_kept"), F.col("control_share"), F.col("alpha"))
+    tests = found.select(
+        "*", *stats.ztest_columns(*sizes, F.col("alpha")), *stats.lift_columns(*sizes)[2:],
+        srm_p.alias("srm_p_value"), mismatch.alias("srm_mismatch"),
+    )
+    rows = F.inline(F.array(*(
+        F.struct(F.col(f"{name}_group").alias("user_group"), F.col(f"{name}_users").alias("total_users"), F.col(f"{name}_converted").alias("converted_users"))
+        for name in ("control", "treatment")
+    )))
+    tests = tests.select("experiment_key", *VERDICT_COLUMNS[4:], rows)
+    rate = safe_ratio(F.col("converted_users"), F.col("total_users")).alias("conversion_rate")
+    return tests.select("experiment_key", *VERDICT_COLUMNS[:3], rate, *VERDICT_COLUMNS[4:])
+
+
 def cumulative_ztest(study) -> DataFrame:
     """The conversion z-test over the window from its start to each day.
 

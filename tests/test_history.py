@@ -11,6 +11,7 @@ import pytest
 
 from splitlens.operators import history
 from splitlens.operators.quantiles import exact_median
+from splitlens.sources import snapshot
 from tests.shop_rows import order_doc
 
 UTC = dt.timezone.utc
@@ -63,24 +64,29 @@ def test_transitions_and_median(spark):
     assert got[(None, None)].median_hours is None
 
 
-def test_snapshot_merge_is_idempotent(spark):
-    stored = versions_df(spark, [(1, "new", 0), (2, "new", 0)])
-    state = history.order_snapshot_state(stored)
-    fetch = spark.createDataFrame(
-        [(order_doc(1, "s1", "sent", "2026-04-01T10:00:00Z", 100, 10, 5), dt.datetime(2026, 4, 3, tzinfo=UTC)),
-         (order_doc(9, "s9", "new", "2026-04-02T10:00:00Z", 50, 5, 1), dt.datetime(2026, 4, 3, tzinfo=UTC)),
-         ("{broken", dt.datetime(2026, 4, 3, tzinfo=UTC))],
-        "raw_content string, pulled_at timestamp",
+def test_snapshot_counts_every_version_once(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 4, n, tzinfo=UTC)
+    fetched = lambda rows: spark.createDataFrame(
+        [(at, doc if isinstance(doc, str) else order_doc(*doc, "2026-04-01T10:00:00Z", 100, 10, 5)) for at, doc in rows],
+        "pulled_at timestamp, raw_content string",
     )
-    once = history.merge_fetch(state, fetch)
-    twice = history.merge_fetch(once, fetch)
-    a = sorted((r.crm_order_id, r.order_status, r.version_count) for r in once.collect())
-    b = sorted((r.crm_order_id, r.order_status, r.version_count) for r in twice.collect())
-    assert a == [(1, "sent", 2), (2, "new", 1), (9, "new", 1)]
-    assert a == b
-    full = history.order_snapshot(history.all_versions(
-        stored.withColumn("sync_date", stored.updated_at.cast("date")), fetch))
-    assert sorted((r.crm_order_id, r.order_status, r.version_count) for r in full.collect()) == a
+    path = str(tmp_path / "snapshot")
+    snapshot.start(versions_df(spark, [(1, "new", 24), (2, "new", 0)]), path)
+    state = lambda: sorted((r.crm_order_id, r.order_status, r.version_count) for r in snapshot.read(spark, path).collect())
+    first = fetched([(day(9), (1, "s1", "sent")), (day(9), (5, "s5", "new")), (day(9), "{broken")])
+    for _ in range(2):  # the second time changes nothing
+        snapshot.merge(first, path)
+        assert state() == [(1, "sent", 2), (2, "new", 1), (5, "new", 1)]
+    # An older fetch that comes late counts, but its status is not the newest.
+    late = fetched([(day(8), (1, "s1", "packed")), (day(8), (1, "s1", "packed"))])
+    snapshot.merge(late.union(first), path)
+    assert state() == [(1, "sent", 4), (2, "new", 1), (5, "new", 1)]
+    # A merge that stopped before its end is begun anew.
+    later = fetched([(day(10), (2, "s2", "sent"))])
+    history.order_snapshot_state(later.selectExpr("raw_content", "pulled_at as updated_at")).write.parquet(f"{path}/3/orders")
+    assert state() == [(1, "sent", 4), (2, "new", 1), (5, "new", 1)]
+    snapshot.merge(later, path)
+    assert state() == [(1, "sent", 4), (2, "sent", 2), (5, "new", 1)]
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
