@@ -101,6 +101,18 @@ def matched_transactions(flat: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def behavior_totals() -> list[Column]:
+    """Aggregates over a user's flat events: item views, carts, distinct orders and revenue (a decimal, or NULL)."""
+    return [
+        F.count_if(is_event("view_item")).alias("user_item_views"),
+        F.count_if(is_event("add_to_cart")).alias("user_carts"),
+        F.count_distinct(F.when(is_event("purchase"), F.col("transaction_id"))).alias("user_orders"),
+        F.sum(
+            F.when(is_event("purchase"), F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).cast(MONEY_DECIMAL)
+        ).alias("_revenue"),
+    ]
+
+
 def user_profiles(flat: DataFrame, control: str | Column, treatment: str | Column, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per user (and ``keys``) of ``flat``: the set of groups recorded for them, the
     behaviour totals and whether they sit in both test groups.
@@ -110,15 +122,7 @@ def user_profiles(flat: DataFrame, control: str | Column, treatment: str | Colum
     is combined map-side, so a heavy cookie never gathers in one task.
     NULL users keep zero totals, as an equality join would give them.
     """
-    prof = flat.groupBy(*keys, "user_pseudo_id").agg(
-        F.collect_set("user_group").alias("groups"),
-        F.count_if(is_event("view_item")).alias("user_item_views"),
-        F.count_if(is_event("add_to_cart")).alias("user_carts"),
-        F.count_distinct(F.when(is_event("purchase"), F.col("transaction_id"))).alias("user_orders"),
-        F.sum(
-            F.when(is_event("purchase"), F.coalesce(F.col("purchase_revenue"), F.lit(0.0))).cast(MONEY_DECIMAL)
-        ).alias("_revenue"),
-    )
+    prof = flat.groupBy(*keys, "user_pseudo_id").agg(F.collect_set("user_group").alias("groups"), *behavior_totals())
     known = F.col("user_pseudo_id").isNotNull()
     return prof.where(F.size("groups") > 0).select(
         *keys,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from splitlens.functions.columns import MONEY_DECIMAL, safe_ratio
 from splitlens.functions.stats import chi_square_1df_p, normal_cdf, normal_quantile, two_sided_normal_p
+from splitlens.operators.cohorts import BEHAVIOR_COLUMNS, behavior_totals
 
 SUMMARY_COLUMNS = [
     "user_group",
@@ -322,6 +323,32 @@ def revenue_ttest(exposed_rows: DataFrame, control: str, treatment: str, alpha:
 
 
 
+def pretest_balance(users: DataFrame, before: DataFrame, control: str, treatment: str) -> DataFrame:
+    """Whether the groups behaved alike before the test, one row per measure.
+
+    ``users`` (user_pseudo_id, user_group) meet their totals over the flat events ``before`` the test; users
+    without events count as 0. ``std_diff`` is the difference of means in pooled standard deviations.
+    """
+    totals = before.groupBy("user_pseudo_id").agg(*behavior_totals()).withColumnRenamed("_revenue", "user_revenue")
+    rows = users.join(totals, "user_pseudo_id", "left")
+    sides, aggs, measures = {"c": control, "t": treatment}, [], BEHAVIOR_COLUMNS[2:]
+    for measure in measures:
+        value = F.coalesce(F.col(measure).cast("double"), F.lit(0.0))
+        for side, group in sides.items():
+            of_group = F.when(F.col("user_group") == F.lit(group), value)
+            aggs.append(F.struct(F.count(of_group).alias("n"), F.avg(of_group).alias("mean"), F.var_samp(of_group).alias("var")).alias(f"{side}_{measure}"))
+    each = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(f"c_{m}").alias("c"), F.col(f"t_{m}").alias("t")) for m in measures))
+    found = rows.agg(*aggs).select(F.inline(each))
+    diff, spread = F.col("t.mean") - F.col("c.mean"), F.col("c.var") + F.col("t.var")
+    known = (F.col("c.n") >= 2) & (F.col("t.n") >= 2) & (spread > 0)
+    error = F.sqrt(F.try_divide(F.col("c.var"), F.col("c.n")) + F.try_divide(F.col("t.var"), F.col("t.n")))
+    return found.select(
+        "measure", F.col("c.mean").alias("control_mean"), F.col("t.mean").alias("treatment_mean"),
+        F.when(known, F.try_divide(diff, F.sqrt(spread / 2))).alias("std_diff"),
+        F.when(known, two_sided_normal_p(F.try_divide(diff, error))).alias("p_value"),
+    )
+
+
 def ratio_metric_delta_test(exposed_rows: DataFrame, control: str, treatment: str, alpha: float) -> DataFrame:
     """Test of revenue per order between groups, with a delta-method variance.
 

@@ -8,6 +8,8 @@ experiment defaults to ``delivery_banner``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from splitlens.operators import cohorts, micro_conversions, orders as order_ops, quality, reports, stats
@@ -195,6 +197,20 @@ def micro_conversion_tests(spark: SparkSession, data_dir: str, experiment: str =
     return micro_conversions.micro_conversion_tests(s.flat, s.leak_free, s.exp.control_group, s.exp.treatment_group, s.exp.alpha)
 
 
+def pretest_balance(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The groups' behaviour in the week before the test, compared per measure."""
+    s = _study(spark, data_dir, experiment)
+    before = s.with_window(s.exp.start_date - dt.timedelta(days=7), s.exp.start_date - dt.timedelta(days=1)).flat
+    users = s.group_users(s.leak_free).where("user_pseudo_id is not null").select("user_pseudo_id", "user_group")
+    return stats.pretest_balance(users, before, s.exp.control_group, s.exp.treatment_group)
+
+
+def rollout_projection(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Each group's costs and profit on clean transactions, projected to a rollout."""
+    s = _study(spark, data_dir, experiment)
+    return reports.rollout_projection(s.clean, s.exp.control_group, s.exp.treatment_group)
+
+
 def cumulative_ztest(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """The conversion z-test from the window start to each day."""
     return verdict.cumulative_ztest(_study(spark, data_dir, experiment))
