@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlens.llm import decontamination, mixing, near_duplicates, quality_model, secret_scan
-from splitlens.session import scratch_path
+from splitlens.session import scratch_path, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,12 +27,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Each row with a key made of its id and text."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row"))
+    """Each row with a key: its id, or a hash of id and text where several rows share the id or lack one."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("again")).checkpoint()
+    row = F.struct(*docs.columns).alias("row")
+    if repeated.isEmpty():
+        return docs.select(F.col("doc_id").cast("bigint").alias("key"), row)
+    rows = docs.select("doc_id", "text", row).join(repeated, F.col("doc_id") == F.col("again"), "left")
+    key = F.when(F.col("again").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    return rows.select(key.alias("key"), "row")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, one with the smallest id."""
+    work_dir(spark)
     rows = keyed(docs)
     groups = near_duplicates.near_duplicate_components(rows.select(F.col("key").alias("doc_id"), "row.text"))
     groups = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
@@ -41,12 +48,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     members = members.join(first, "component_id").select("key", "copies", (F.col("key") == F.col("first.key")).alias("stays")).checkpoint()
     left = rows.join(members.where("not stays"), "key", "left_anti")
     copied = members.where("stays and copies > 1")
+    if copied.isEmpty():
+        return left.select("row.*")
     single = left.join(copied, "key", "left_anti").union(left.join(copied, "key", "left_semi").dropDuplicates(["key"]))
     return single.select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    work_dir(spark)
     rows = keyed(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     leaks = decontamination.contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -30,6 +31,7 @@ def _powers(n: int) -> np.ndarray:
 
 _POWERS = _powers(256)
 PIECE = 1 << 20
+BATCH_ROWS = 2000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,6 +52,13 @@ def texts(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[start:end]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send tasks at most ``BATCH_ROWS`` rows at a time: by default it is 10,000, whatever the texts' size."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The batches in parts, so that what is made of a part can be passed on before the next."""
     for batch in batches:

@@ -150,7 +150,7 @@ def across_parts(postings: DataFrame, members: DataFrame, percent: int) -> DataF
     """
     groups = members.groupBy("leader", "part").agg(F.count("*").alias("members"), F.any_value("set").alias("set"))
     sizes = F.min("set.n").alias("least"), F.max("set.n").alias("most"), F.sum("members").alias("members")
-    parts = postings.join(groups, "leader").groupBy("gram", "part").agg(*sizes, F.any_value("set").alias("set")).checkpoint()
+    parts = postings.join(groups, "leader").groupBy("gram", "part").agg(*sizes, F.any_value("set").alias("set"))
     in_reach = (100 * F.col("x.most") >= percent * F.col("y.least")) & (100 * F.col("y.most") >= percent * F.col("x.least"))
     linkable = lambda x, y: can_reach(percent, x, y, differing_bits(x, y))
     # The larger part comes first.
@@ -174,6 +174,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     ``percent`` per cent of their union; component_id is the smallest doc_id
     reachable over links, the document's own if it has none.
     """
+    grams.bound_batches(docs.sparkSession)
     work_dir(docs.sparkSession)
     signed = signatures(docs, words, percent).withColumn("key", F.xxhash64("n", "prefix")).checkpoint()
     equal = ["n", "d0", "d1"]
@@ -185,10 +186,11 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     postings = signed.select("id", "n", "prefix").join(groups.select(F.col("leader").alias("id"), "members"), "id")
     postings = postings.select(F.explode("prefix").alias("gram"), F.col("id").alias("leader"), "n", "members")
     heads = postings.groupBy("gram").agg(F.min(F.struct("leader", "n")).alias("head"), F.sum("members").alias("total"))
-    postings = postings.drop("members").join(heads.where("total > 1").drop("total"), "gram").checkpoint()
+    heads = heads.where("total > 1").select("gram", F.col("head.leader").alias("head"), F.col("head.n").alias("head_n"))
+    postings = postings.drop("members").join(heads, "gram").checkpoint()
 
-    fits = 100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n")
-    first = postings.where(fits).select("leader", F.col("head.leader").alias("a")).distinct()
+    fits = 100 * F.least("n", "head_n") >= percent * F.greatest("n", "head_n")
+    first = postings.where(fits).select("leader", F.col("head").alias("a")).distinct()
     first = first.join(members, "leader").where("a <> id").select("a", F.col("id").alias("b"))
     first = verified(first, signed, docs, words, percent).checkpoint()
 
