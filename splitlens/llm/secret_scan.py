@@ -27,6 +27,7 @@ from splitlens.llm.spans import Span, digest, listed, replaced, uncovered
 KINDS = ("assign", "access", "hex", "literal")
 MASKS = {"assign": "[SECRET]", "access": "[ACCESS_KEY]", "hex": "[HEX_KEY]", "literal": "[SECRET]"}
 LEAST_SCORE = 0.5
+LEAST_LENGTH = 8
 
 _NAMED = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
 _USUAL = re.compile(_NAMED, re.ASCII | re.IGNORECASE)
@@ -58,13 +59,17 @@ NAME_WEIGHTS = (
 )
 
 
+# Placeholders, addresses, and code between the end of one string and the start of the next.
+_TEMPLATE = re.compile(r"^\s|\s$|^\$|\$\{|\{\{|^%|^<|^https?:")
+
+
 def name_weight(name: str) -> float:
     return next((weight for words, weight in NAME_WEIGHTS if words.search(name)), 0.0)
 
 
 def randomness(literal: str) -> float:
     """0 to 1 from length and entropy per character; 0 for short ones, templates and texts with spaces."""
-    if len(literal) < 8 or re.search(r"\s|^\$|\$\{|\{\{|^https?:", literal):
+    if len(literal) < LEAST_LENGTH or re.search(r"\s|^\$|\$\{|\{\{|^https?:", literal):
         return 0.0
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -86,7 +91,8 @@ def assigned_literals(text: str, least: float = LEAST_SCORE) -> list[Span]:
             start, end = term.start() + quoted, term.end() - quoted
             if not quoted and _NAME.fullmatch(term[0]):
                 handed[term[0]] = max(handed.get(term[0], 0.0), weight)
-            if weight * randomness(text[start:end]) >= least:
+            plain = quoted and name_weight(name) == 1 and end - start >= LEAST_LENGTH and not _TEMPLATE.search(text[start:end])
+            if plain or weight * randomness(text[start:end]) >= least:
                 found.append(("literal", start, end))
     return found
 

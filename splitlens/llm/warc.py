@@ -9,12 +9,16 @@ Of pages with equal payloads, the one with the smallest page_id is written as a
 others as revisits that refer to it. A null payload counts as empty; pages whose payload is shorter
 than ``least_revisit`` bytes are all responses. Rows with the smallest id of a payload are all
 responses, and so is a page without an id. An empty table gives no archives and no rows.
+
+The reader also takes records of other writers. What such a record doesn't say is null, or taken from its
+payload; digests are checked where there are any.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +34,7 @@ EMPTY_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 ARCHIVE_BYTES = 16 << 20  # of records before compression
 SAMPLE_BYTES = 1 << 20
 DICTIONARY_BYTES = 32 << 10
+PAGE_ID = re.compile(r"<urn:page:(-?[0-9]+)>")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -109,30 +114,32 @@ def parsed(content: bytes) -> dict:
     """Fields of a record after checks of its version, lengths and digests."""
     head, _, rest = content.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = int(fields["content-length"])
     block = rest[:length]
     if not version.startswith("WARC/1.") or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"malformed record {fields.get('warc-record-id')}")
-    payload = block.partition(b"\r\n\r\n")[2]
-    checks = [(fields["warc-block-digest"], block)]
-    if fields["warc-type"] == "response":
-        checks.append((fields["warc-payload-digest"], payload))
-        if len(payload) != int(fields["payload-length"]):
-            raise ValueError(f"wrong payload length in {fields['warc-record-id']}")
-    for label, data in checks:
-        if label != f"sha1:{sha1_label(data)}":
+    http = fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(b"\r\n\r\n")[2] if http else block
+    revisit = fields["warc-type"] == "revisit"
+    size = fields.get("payload-length", None if revisit else len(payload))
+    digest = fields.get("warc-payload-digest", None if revisit else f"sha1:{sha1_label(payload)}")
+    if not revisit and len(payload) != int(size):
+        raise ValueError(f"wrong payload length in {fields['warc-record-id']}")
+    for label, data in ((fields.get("warc-block-digest"), block), (None if revisit else digest, payload)):
+        if label and label.startswith("sha1:") and label != f"sha1:{sha1_label(data)}":
             raise ValueError(f"wrong digest in {fields['warc-record-id']}")
-    number = lambda name: fields.get(name, "").removeprefix("<urn:page:").rstrip(">")
-    page = lambda name: int(number(name)) if number(name) else None
+    number = lambda name: PAGE_ID.fullmatch(fields.get(name, ""))
+    page = lambda name: int(number(name)[1]) if number(name) else None
     return {
         "page_id": page("warc-record-id"),
-        "payload_bytes": int(fields["payload-length"]),
-        "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+        "payload_bytes": None if size is None else int(size),
+        "payload_digest": digest and digest.removeprefix("sha1:"),
         "record_type": fields["warc-type"],
         "refers_to": page("warc-refers-to"),
-        "url": fields["warc-target-uri"],
+        "url": fields.get("warc-target-uri"),
         "payload": payload,
+        "record_id": fields.get("warc-record-id"),
     }
 
 
@@ -166,7 +173,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:
 def read_archives(spark, path: str, payload: bool = True) -> DataFrame:
     """One row per record of the archives under ``path``; a damaged record is an error."""
     kinds = {"page_id": "bigint", "payload_bytes": "bigint", "payload_digest": "string", "record_type": "string",
-             "refers_to": "bigint", "url": "string"} | ({"payload": "binary"} if payload else {})
+             "refers_to": "bigint", "url": "string", "record_id": "string"} | ({"payload": "binary"} if payload else {})
     arrow = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     schema = pa.schema([(name, arrow[kind]) for name, kind in kinds.items()])
 

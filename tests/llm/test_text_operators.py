@@ -12,7 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from splitlens.llm import personal_data, quality_rules, secret_scan, token_counts
+from splitlens.llm import personal_data, quality_rules, secret_scan, token_counts, warc
 from splitlens.llm.spans import parsed
 
 ODD_TEXTS = [None, "", " \n\t", "a", "word " * 3000, "x" * 50_000, "é中 \U0001f600 a\x0bb\x1cc", "A b\nA b\n\nA b"]
@@ -159,3 +159,41 @@ def test_token_counts_match_plain_programming(spark):
         words = regex.findall(token_counts.PRE_TOKEN, texts[doc_id] or "")
         assert n == sum(plain(w.encode()) for w in words), texts[doc_id]
     assert math.isfinite(sum(n for _, n in found))
+
+
+def test_plain_secrets_under_telling_names():
+    # All values are made up.
+    for line, secret in (
+        ('db_pwd = "sunshineforever"', "sunshineforever"),
+        ('pwd = "correct horse battery"', "correct horse battery"),
+        ("'smtp_passphrase': 'all lower case words'", "all lower case words"),
+    ):
+        base, added = secret_scan.secret_spans(line)
+        assert not base and [line[start:end] for _, start, end in added] == [secret]
+    for line in ('db_pwd = "${DB_PWD_FROM_ENV}"', 'pwd = "<your password here>"', 'colour = "sunshineforever"', 'pwd = "short"'):
+        assert secret_scan.secret_spans(line) == ([], [])
+
+
+def test_fixed_patterns_on_random_texts():
+    """The patterns as stated, with their least lengths checked after the match, on texts made of their pieces."""
+    pick = random.Random(12)
+    pieces = ["password", "API-KEY", "api_key", "Secret", "token", "=", ":", " ", "  ", '"', "'", "AKIA", "ABCDEFGH", "12345678", "abcdef", "0a1b2c", "/+.", "é", "\n", "x"]
+    named = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    for _ in range(4000):
+        text = "".join(pick.choices(pieces, k=pick.randrange(25)))
+        want = [("assign", *m.span()) for m in named.finditer(text) if len(m[2]) >= 6]
+        want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert secret_scan.secret_spans(text)[0] == want
+
+
+def test_records_of_other_writers():
+    block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi</p>"
+    head = f"WARC/1.0\r\nWARC-Type:response\r\nWARC-Record-ID: <urn:uuid:0>\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
+    found = warc.parsed(head.encode() + block + b"\r\n\r\n")
+    assert (found["page_id"], found["payload"], found["payload_bytes"], found["url"], found["record_id"]) == (None, b"<p>hi</p>", 9, None, "<urn:uuid:0>")
+    info = b"software: x\r\n"
+    found = warc.parsed(f"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: {len(info)}\r\n\r\n".encode() + info + b"\r\n\r\n")
+    assert (found["record_type"], found["payload"]) == ("warcinfo", info)
+    with pytest.raises(ValueError, match="digest"):
+        warc.parsed(head.replace("Content-Type", "WARC-Payload-Digest: sha1:AAAA\r\nContent-Type").encode() + block + b"\r\n\r\n")
