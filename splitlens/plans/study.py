@@ -126,7 +126,10 @@ class Study:
 
     @cached_property
     def leak_free(self) -> DataFrame:
-        """Behaviour rows of users not in both groups; NULL users stay."""
+        """Behaviour rows of users not in both groups.
+
+        Events without an id are nobody's: their rows stay, in each of their groups, and no count of users holds them.
+        """
         keep = ~F.col("leaked") | F.col("user_pseudo_id").isNull()
         return self._behavior_flagged.where(keep).select(*cohorts.BEHAVIOR_COLUMNS)
 

@@ -166,3 +166,11 @@ def test_bins_of_equal_size_over_all_partitions(spark):
 def test_snapshot_jobs_read_the_fetch(spark, shop):
     found = {r.crm_order_id: (r.order_status, r.version_count) for r in store_jobs.order_snapshot(spark, shop).collect()}
     assert found[2] == ("sent", 2) and found[50] == ("sent", 1) and found[3] == ("new", 1)
+
+
+def test_events_without_an_id_are_no_leaked_user(spark, tmp_path):
+    events = [event(user, "view_item", "2026-04-02 10:00", group=g) for user, g in (("a", "A"), ("b", "B"), ("both", "A"), ("both", "B"), (None, "A"), (None, "B"))]
+    folder = write_shop(spark, str(tmp_path), events, [])
+    found = {(r.user_pseudo_id, r.user_group) for r in jobs.leak_free_behavior(spark, folder, "banner").collect()}
+    assert found == {("a", "A"), ("b", "B"), (None, "A"), (None, "B")}
+    assert [(r.user_group, r.total_users) for r in jobs.experiment_verdict(spark, folder, "banner").collect()] == [("A", 1), ("B", 1)]
