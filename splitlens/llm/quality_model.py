@@ -18,6 +18,7 @@ any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ from splitlens.llm import grams
 
 SLOTS = 1 << 18
 MAX_ROWS = 12_000
+PART_ROWS = 1000
 MAX_FEATURES = 512
 SHARES = (0.02, 0.1, 0.4)
 
@@ -78,18 +80,27 @@ def fit(slots: list[np.ndarray], grades: np.ndarray, max_features: int = MAX_FEA
     levels = int(grades.max(initial=0))
     if not len(grades) or grades.min() == levels:
         return QualityModel(np.zeros(SLOTS), np.full(max(levels, 1), -50.0))
-    rows = np.repeat(np.arange(len(slots)), [len(x) for x in slots])
-    flat = np.concatenate(slots)
+
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row and slot of every feature, some texts at a time: all at once would take many times their size."""
+        for start in range(0, len(slots), PART_ROWS):
+            part = slots[start : start + PART_ROWS]
+            yield np.repeat(np.arange(start, start + len(part)), [len(x) for x in part]), np.concatenate(part)
+
     centred = grades - grades.mean()
-    found = np.bincount(flat, minlength=SLOTS)
-    strength = np.abs(np.bincount(flat, centred[rows], SLOTS)) / np.sqrt(np.maximum(found, 1))
+    found, summed = np.zeros(SLOTS), np.zeros(SLOTS)
+    for rows, flat in parts():
+        found += np.bincount(flat, minlength=SLOTS)
+        summed += np.bincount(flat, centred[rows], SLOTS)
+    strength = np.abs(summed) / np.sqrt(np.maximum(found, 1))
     strength[found < 5] = 0
     chosen = np.argsort(-strength, kind="stable")[:max_features]
     column = np.full(SLOTS, -1)
     column[chosen] = np.arange(len(chosen))
-    kept = column[flat] >= 0
     x = np.zeros((len(slots), len(chosen) + levels), np.float32)
-    x[rows[kept], column[flat[kept]]] = 1
+    for rows, flat in parts():
+        kept = column[flat] >= 0
+        x[rows[kept], column[flat[kept]]] = 1
 
     beta = np.zeros(x.shape[1])
     penalty = np.append(np.full(len(chosen), ridge), np.full(levels, 1e-3))
