@@ -15,7 +15,7 @@ from splitlens.config import CANCELLED_STATUS, RECEIVED_STATUS
 from splitlens.functions.columns import strip_whitespace
 from splitlens.operators.orders import latest_per_key
 from splitlens.operators.quantiles import exact_median
-from splitlens.sources.orders import document, is_object_document, json_created_at, json_double, json_integer, json_text
+from splitlens.sources.orders import document, is_object_document, json_created_at, json_double, json_integer, json_text, with_document
 
 MICROS_PER_HOUR = 3600 * 1_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -36,8 +36,8 @@ def order_id() -> F.Column:
 
 def typed_versions(versions: DataFrame) -> DataFrame:
     """Readable versions with the fields the history reports use."""
-    doc = document("raw_content")
-    parsed = versions.select(
+    doc = F.col("document")
+    parsed = with_document(versions).select(
         "raw_content",
         "updated_at",
         F.when(is_object_document(doc), json_integer(doc, "$.id")).alias("crm_order_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from splitlens.config import CANCELLED_STATUS, RECEIVED_STATUS
 from splitlens.functions.columns import money_sum, round_half_away, safe_ratio
-from splitlens.sources.orders import document, is_object_document, json_created_at, order_fields
+from splitlens.sources.orders import is_object_document, json_created_at, order_fields, with_document
 
 ORDER_COLUMNS = [
     "crm_order_id",
@@ -55,9 +55,8 @@ def parse_versions(versions: DataFrame, tz: str) -> DataFrame:
     ``created_at`` is the wall-clock time in ``tz``; ``logistics_ratio`` is
     shipping costs as a percentage of the total, rounded to 2 decimals.
     """
-    doc = document("raw_content")
-    fields = order_fields(doc, tz)
-    parsed = versions.select(
+    fields = order_fields(F.col("document"), tz)
+    parsed = with_document(versions).select(
         *[c.alias(name) for name, c in fields.items()],
         "updated_at",
         "raw_content",
@@ -123,8 +122,8 @@ def superseded_order_versions(
 
 
 def invalid_reason() -> F.Column:
-    """First failed check of a stored document, NULL when it is usable."""
-    doc = document("raw_content")
+    """First failed check of a stored ``document``, NULL when it is usable."""
+    doc = F.col("document")
     return (
         F.when(~is_object_document(doc), F.lit("invalid_json"))
         .when(json_created_at(doc).isNull(), F.lit("bad_created_at"))
@@ -133,7 +132,7 @@ def invalid_reason() -> F.Column:
 
 def split_documents(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantined) stored versions; quarantined rows carry ``reason``."""
-    tagged = versions.withColumn("reason", invalid_reason())
+    tagged = with_document(versions).withColumn("reason", invalid_reason()).drop("document")
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = tagged.where(F.col("reason").isNotNull())
     return valid, quarantined

@@ -2,7 +2,8 @@
 and the typed fields parsed from each JSON document.
 
 Each document is parsed once into a VARIANT and every field is taken from
-it; a document that is not valid JSON gives NULL fields.
+it; a document that is not valid JSON gives NULL fields. Numbers keep the text
+they were written with: ``1.50`` read as text is ``1.50``.
 """
 
 from __future__ import annotations
@@ -34,25 +35,44 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VERSION_SCHEMA).parquet(path).select(*VERSION_SCHEMA.names)
 
 
-_END = "~end~"
-_NUMBER = r"^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$"
-
-
 def read_pull(spark: SparkSession, path: str) -> DataFrame:
     """A CRM fetch batch: pulled_at, raw_content."""
     return spark.read.schema(PULL_SCHEMA).parquet(path).select(*PULL_SCHEMA.names)
 
 
+_END = "~end~"
+_NUMBER = r"^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$"
+
+# A number that a parser would write differently: with an exponent, or a fraction that ends in 0.
+_REWRITTEN_NUMBER = r"[0-9](?:[eE][-+]?[0-9]+|[.][0-9]*0)\s*(?:[,\]}]|$)|-0\s*(?:[,\]}]|$)"
+# From the end of the last match: whatever is no number, strings as a whole, then one JSON number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)(?=\s*+(?:[,\]}]|$))"
+)
+
+
 def document(raw: Column | str = "raw_content") -> Column:
     """The parsed document, NULL when the text is not one complete JSON value.
 
     The parser stops after the first value and ignores what follows, so the text is
     parsed as the first element of an array whose second element must come next.
+    Documents with numbers that parsing would rewrite have their numbers quoted first.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
-    complete = F.try_variant_get(parsed, "$[1]", "string") == _END
-    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+    exact = F.when(c.rlike(_REWRITTEN_NUMBER), F.regexp_replace(c, _NEXT_NUMBER, '$1"$2"')).otherwise(c)
+    parsed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END}"]')))
+    complete = lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == _END, F.try_variant_get(p, "$[0]", "variant"))
+    return F.transform(F.array(parsed), complete)[0]
+
+
+def with_document(versions: DataFrame) -> DataFrame:
+    """``versions`` with each row's parsed document as ``document``.
+
+    The column is generated, not projected: Spark copies a projected expression into
+    every filter and field that uses it, and would parse the text again for each.
+    """
+    return versions.select("*", F.explode_outer(F.array(document("raw_content"))).alias("document"))
 
 
 def is_object_document(doc: Column) -> Column:
