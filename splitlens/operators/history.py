@@ -45,6 +45,7 @@ def typed_versions(versions: DataFrame) -> DataFrame:
         json_text(doc, "$.status.name").alias("order_status"),
         json_created_at(doc).alias("created_at"),
         json_double(doc, "$.grand_total").alias("revenue"),
+        json_double(doc, "$.margin_sum").alias("profit_margin"),
         json_text(doc, "$.shipping.delivery_service.source_name").alias("delivery_service"),
         json_text(doc, "$.buyer.phone").alias("phone"),
     )
@@ -64,7 +65,7 @@ SNAPSHOT_COLUMNS = [
 
 def _snapshot_state(typed: DataFrame) -> DataFrame:
     """Newest version per CRM id with every field, plus the version count."""
-    payload = ["site_order_id", "order_status", "created_at", "revenue", "delivery_service", "phone"]
+    payload = ["site_order_id", "order_status", "created_at", "revenue", "profit_margin", "delivery_service", "phone"]
     best = F.max(F.struct("updated_at", "raw_content", *payload)).alias("_best")
     return typed.groupBy("crm_order_id").agg(best, F.count(F.lit(1)).alias("version_count")).select(
         "crm_order_id",
@@ -224,8 +225,7 @@ def negative_margin_buyer_history(snapshot: DataFrame) -> DataFrame:
     Received orders are counted per phone and day first, then within the day, so no
     phone's whole history meets in one task.
     """
-    margin = json_double(document("raw_content"), "$.margin_sum")
-    orders = snapshot.withColumns({"phone": strip_whitespace(F.col("phone")), "profit_margin": margin}).where("phone <> ''")
+    orders = snapshot.withColumn("phone", strip_whitespace(F.col("phone"))).where("phone <> ''")
     orders = orders.join(orders.where("profit_margin < 0").select("phone").distinct(), "phone", "left_semi")
     orders = orders.withColumns({
         "_day": F.to_date("created_at"),

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitlens.operators import baskets, history, orders as order_ops
+from splitlens.operators import baskets, history, order_value, orders as order_ops
 from splitlens.plans.study import Tables
-from splitlens.session import scratch_path
+from splitlens.session import scratch_path, work_dir
 from splitlens.sources import snapshot, store
 
 
+SHOP_TIME_ZONE = "Europe/Kyiv"
+
+
 def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions merged with the newest fetch, written as a store."""
     tables = Tables(spark, data_dir)
@@ -76,6 +79,23 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(stored_snapshot(spark, data_dir))
 
 
+def buyer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers by the week of their first order: how many come back, and the profit they bring."""
+    return order_value.buyer_retention_cohorts(stored_snapshot(spark, data_dir), SHOP_TIME_ZONE)
+
+
+def order_settlement_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders and profit as known after every sync, to tell when they stop changing."""
+    versions = _all_versions(spark, data_dir)
+    work_dir(spark)
+    return order_value.order_settlement_curve(versions, SHOP_TIME_ZONE)
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and profit credited to traffic sources by first, last and shared touch."""
+    return order_value.channel_attribution(Tables(spark, data_dir).events(), stored_snapshot(spark, data_dir))
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status runs of every CRM order as validity intervals."""
     return history.order_status_history(_all_versions(spark, data_dir))
@@ -104,7 +124,6 @@ def order_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookies linked into people through the buyer phone of their orders."""
     from splitlens.operators import identity
-    from splitlens.session import work_dir
 
     tables = Tables(spark, data_dir)
     work_dir(spark)

@@ -58,11 +58,13 @@ def _apply_fetches(store: str, quarantine: str):
     def apply(batch: DataFrame, _batch_id: int) -> None:
         versions = batch_versions(batch)
         write_partitions(versions, store, "sync_date")
-        doc = document("raw_content")
-        bad = versions.where(doc.isNull()).select(
-            "raw_content", F.col("updated_at").alias("pulled_at"), "sync_date"
-        )
-        write_partitions(bad, quarantine, "sync_date")
+        bad = versions.withColumn("bad", document("raw_content").isNull())
+        write_partitions(bad.where("bad").select("raw_content", F.col("updated_at").alias("pulled_at"), "sync_date"), quarantine, "sync_date")
+        # A date without bad documents is emptied: an earlier arrival of its fetch may have had some.
+        clean = bad.groupBy("sync_date").agg(F.max("bad").alias("bad")).where("not bad").select("sync_date")
+        none = batch.select("raw_content", "pulled_at").limit(0)
+        for row in clean.toLocalIterator():
+            none.write.mode("overwrite").parquet(f"{quarantine}/sync_date={row.sync_date}")
 
     return apply
 

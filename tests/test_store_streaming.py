@@ -3,6 +3,7 @@ neither lose nor repeat rows, and streamed results equal batch results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from splitlens.operators import audits
 from splitlens.sources import store
 from splitlens.sources.events import EVENT_COLUMNS, read_events
-from splitlens.sources.orders import read_pull, read_versions
+from splitlens.sources.orders import PULL_SCHEMA, read_pull, read_versions
 from splitlens.streaming import jobs as streams
 from tests.conftest import data_dir
 
@@ -93,3 +94,15 @@ def test_daily_counts_stream_equals_batch(spark, tmp_path):
     batch = audits.with_local_date(src, "Europe/Kyiv").groupBy("local_date", "event_name").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_pseudo_id").alias("users"))
     assert multiset(got) == multiset(batch, ["local_date", "event_name", "events", "users"])
+
+
+def test_quarantine_follows_the_newest_arrival_of_a_fetch(spark, tmp_path):
+    """The documents are made up, one of them broken on purpose."""
+    night = lambda day: dt.datetime(2026, 4, day, 1, tzinfo=dt.timezone.utc)
+    arrivals = [[(night(8), "{broken"), (night(9), "{broken"), (night(9), '{"id": 1}')], [(night(9), '{"id": 1}'), (night(9), '{"id": 2}')]]
+    found = []
+    for k, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, PULL_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing/{k}")
+        streams.sync_order_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/store", f"{tmp_path}/bad", f"{tmp_path}/ckpt")
+        found.append(sorted((r.sync_date.day, r.raw_content) for r in spark.read.parquet(f"{tmp_path}/bad").collect()))
+    assert found == [[(8, "{broken"), (9, "{broken")], [(8, "{broken")]]
