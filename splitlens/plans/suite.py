@@ -8,15 +8,14 @@ so a lost executor recomputes from the checkpoint, not from the source.
 
 from __future__ import annotations
 
-import itertools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from splitlens.config import Experiment, load_all_experiments
-from splitlens.operators import cohorts, orders as order_ops, quality, reports, stats
+from splitlens.config import Experiment
+from splitlens.operators import cohorts, experiment_pairs, orders as order_ops, quality, reports, stats
 from splitlens.operators.cohorts import FACT_COLUMNS
 from splitlens.plans.study import DEFAULT_EXPERIMENT, Study, Tables
 from splitlens.plans import verdict
@@ -64,39 +63,17 @@ def all_experiment_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict.all_verdicts(tables.events(), tables.experiments())
 
 
-def _experiment_groups(study: Study) -> DataFrame:
-    """Each participant's group: the control or treatment value, or 'both'."""
-    e = study.exp
-    rows = study.assigned.where(
-        F.col("user_group").isin(e.control_group, e.treatment_group) & F.col("user_pseudo_id").isNotNull()
-    )
-    return rows.groupBy("user_pseudo_id").agg(
-        F.when(F.count_distinct("user_group") > 1, F.lit("both")).otherwise(F.max("user_group")).alias("grp")
-    )
-
-
 def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participants of every pair of experiments, cross-tabulated by group."""
     tables = Tables(spark, data_dir)
-    exps = load_all_experiments(tables.experiments())
-    shared = shared_flat_events(tables, exps)
-    groups = [_experiment_groups(study_from_shared(tables, shared, exps, i)) for i in range(len(exps))]
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in ("experiment_a", "group_a", "experiment_b", "group_b")]
-        + [T.StructField("users", T.LongType())]
-    )
-    out = spark.createDataFrame([], schema)
-    for (i, a), (j, b) in itertools.combinations(enumerate(exps), 2):
-        ga = groups[i].withColumnRenamed("grp", "group_a")
-        gb = groups[j].withColumnRenamed("grp", "group_b")
-        joined = ga.join(gb, "user_pseudo_id", "full_outer")
-        pair = joined.groupBy("group_a", "group_b").agg(F.count_distinct("user_pseudo_id").alias("users"))
-        out = out.unionByName(
-            pair.select(
-                F.lit(a.key).alias("experiment_a"), "group_a", F.lit(b.key).alias("experiment_b"), "group_b", "users"
-            )
-        )
-    return out
+    work_dir(spark)
+    return experiment_pairs.experiment_overlap(tables.events(), tables.experiments())
+
+
+def experiment_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of experiments that ran at the same time, whether one changed the other's effect on conversion."""
+    tables = Tables(spark, data_dir)
+    return experiment_pairs.experiment_interactions(tables.events(), tables.experiments())
 
 
 def clean_transactions_job(spark: SparkSession, data_dir: str, out_dir: str,
