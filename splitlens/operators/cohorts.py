@@ -181,25 +181,27 @@ FACT_COLUMNS = (
 )
 
 
-def participant_facts(flat: DataFrame, orders: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
+def participant_facts(flat: DataFrame, orders: DataFrame) -> DataFrame:
     """Every participant with first session, purchases and order details.
 
     Equivalent to assignments LEFT JOIN first sessions LEFT JOIN purchases
-    LEFT JOIN orders. Purchases are joined to orders first, skipping NULL
-    transaction ids, and participants without purchases are added by an
-    anti join, so neither non-buyers nor one heavy cookie pile up in a task.
+    LEFT JOIN orders, from one read of the events: they are reduced to one row per user and
+    distinct purchase, with the groups and first session start seen on the way, and checkpointed. No user's
+    purchases are gathered in a list, and people without any skip the joins.
+    Events without a user id share no session or purchase; each of their groups gives one row.
     """
-    assigned = assigned if assigned is not None else assignments(flat)
-    sessions = first_sessions(flat, assigned)
-    purchases = participant_purchases(flat, assigned)
+    record = F.struct(*FACT_PURCHASE_COLUMNS[1:], F.col("event_time").alias("purchase_time"))
+    seen = flat.groupBy("user_pseudo_id", F.when(is_event("purchase"), record).alias("purchase")).agg(
+        F.collect_set("user_group").alias("groups"), F.min(F.when(is_event("session_start"), F.col("event_time"))).alias("session_start")
+    ).checkpoint()
+    known = F.col("user_pseudo_id").isNotNull()
+    people = seen.groupBy("user_pseudo_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"),
+        F.when(known, F.min("session_start")).alias("session_start"),
+        (known & (F.count("purchase") > 0)).alias("buys"),
+    ).select("user_pseudo_id", F.explode("groups").alias("user_group"), "session_start", "buys")
+    purchases = seen.where(known & F.col("purchase").isNotNull()).select("user_pseudo_id", "purchase.*")
     order_side = orders.select(F.col("site_order_id").alias("_site_order_id"), *FACT_ORDER_COLUMNS)
-    purchase_orders = left_join_nullable_key(
-        purchases, order_side, "transaction_id", "_site_order_id"
-    ).drop("_site_order_id")
-    people = assigned.join(sessions, "user_pseudo_id", "left")
-    buyers = people.join(purchase_orders, "user_pseudo_id", "inner")
-    non_buyers = people.join(purchases.select("user_pseudo_id").distinct(), "user_pseudo_id", "left_anti")
-    schema = {f.name: f.dataType for f in buyers.schema.fields}
-    for name in FACT_PURCHASE_COLUMNS + FACT_ORDER_COLUMNS:
-        non_buyers = non_buyers.withColumn(name, F.lit(None).cast(schema[name]))
-    return buyers.select(*FACT_COLUMNS).unionByName(non_buyers.select(*FACT_COLUMNS))
+    purchase_orders = left_join_nullable_key(purchases, order_side, "transaction_id", "_site_order_id")
+    buyers = people.where("buys").join(purchase_orders, "user_pseudo_id").select(*FACT_COLUMNS)
+    return buyers.unionByName(people.where("not buys").drop("buys"), allowMissingColumns=True)

@@ -144,7 +144,8 @@ class Study:
     # facts ------------------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
-        return cohorts.participant_facts(self.flat, self.orders, self.assigned)
+        work_dir(self.spark)
+        return cohorts.participant_facts(self.flat, self.orders)
 
     @cached_property
     def normalized_facts(self) -> DataFrame:
