@@ -4,13 +4,17 @@ neither lose nor repeat rows, and streamed results equal batch results."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from splitlens.operators import audits
 from splitlens.sources import store
-from splitlens.sources.events import EVENT_COLUMNS, read_events
+from splitlens.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, read_events
 from splitlens.sources.orders import PULL_SCHEMA, read_pull, read_versions
 from splitlens.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -48,6 +52,34 @@ def test_dedupe_round_trip(spark, tmp_path):
     assert multiset(store.read_event_table(spark, path)) == once
 
 
+def made_up_events(spark, rows, days):
+    """Events that differ in time, user and page, with the dates in turn."""
+    return spark.range(rows).select(
+        F.date_add(F.lit(dt.date(2026, 4, 1)), (F.col("id") % days).cast("int")).alias("event_date"),
+        (F.col("id") * 1000).alias("event_timestamp"), F.lit("page_view").alias("event_name"),
+        F.col("id").cast("string").alias("user_pseudo_id"), F.lit(None).cast(EVENT_SCHEMA["user_properties"].dataType).alias("user_properties"),
+        F.array(F.struct(F.lit("page_location").alias("key"), F.struct(
+            F.concat(F.lit("/"), "id").alias("string_value"), F.lit(None).cast("bigint").alias("int_value")).alias("value"))).alias("event_params"),
+        *(F.lit(None).cast(EVENT_SCHEMA[c].dataType).alias(c) for c in EVENT_COLUMNS[6:]))
+
+
+def task_metrics(tmp_path, job, data, settings=""):
+    """Run a job of splitlens.plans in a session of its own and return the metrics of its tasks."""
+    script = f"""
+from pyspark.sql import SparkSession
+from splitlens.plans import store_jobs, stream_jobs
+settings = {{"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": "file://{tmp_path}/log",
+            "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false", "spark.checkpoint.dir": "{tmp_path}/work", {settings}}}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+{job}(spark, "{data}")
+spark.stop()
+"""
+    (tmp_path / "log").mkdir()
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[1])
+    events = [json.loads(line) for log in (tmp_path / "log").glob("local-*") for line in log.open()]
+    return [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+
+
 def split_into_files(spark, df, folder, parts):
     """Write ``df`` as ``parts`` separate Parquet files in ``folder``."""
     os.makedirs(folder, exist_ok=True)
@@ -68,6 +100,15 @@ def test_event_ingest_exactly_once_with_restart(spark, tmp_path):
     assert multiset(got, EVENT_COLUMNS) == multiset(src, EVENT_COLUMNS)
 
 
+def test_event_ingest_writes_mixed_dates_without_spilling(spark, tmp_path):
+    made_up_events(spark, 1000, 30).coalesce(1).write.parquet(f"{tmp_path}/data/web_events.parquet")
+    # A sort of more than 100 rows would spill.
+    tasks = task_metrics(tmp_path, "stream_jobs.stream_event_ingest", f"{tmp_path}/data",
+                         '"spark.shuffle.spill.numElementsForceSpillThreshold": "100"')
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 1000
+    assert sum(t["Disk Bytes Spilled"] for t in tasks) == 0
+
+
 def test_order_stream_equals_batch_sync(spark, tmp_path):
     src = data_dir("sf0.01")
     versions = read_versions(spark, f"{src}/crm_order_versions.parquet")
