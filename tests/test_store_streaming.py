@@ -80,6 +80,14 @@ spark.stop()
     return [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
 
 
+def test_dedupe_shuffles_each_row_once(spark, tmp_path):
+    events = made_up_events(spark, 1000, 5)
+    events.union(events.limit(10)).write.parquet(f"{tmp_path}/data/web_events.parquet")
+    tasks = task_metrics(tmp_path, "store_jobs.dedupe_event_shards", f"{tmp_path}/data")
+    assert sum(t["Shuffle Write Metrics"]["Shuffle Records Written"] for t in tasks) == 1010
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 1000
+
+
 def split_into_files(spark, df, folder, parts):
     """Write ``df`` as ``parts`` separate Parquet files in ``folder``."""
     os.makedirs(folder, exist_ok=True)
