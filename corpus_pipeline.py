@@ -26,23 +26,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("quality_kept") | F.col("text").isNull()).select(*docs.columns)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Each row with a key: its id, or a hash of id and text where several rows share the id or lack one."""
+def keyed(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """Each row with a key, and whether all keys are ids.
+
+    The key is the row's id, or a hash of id and text where several rows share the id or lack one.
+    """
     repeated = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("again")).checkpoint()
     row = F.struct(*docs.columns).alias("row")
     if repeated.isEmpty():
-        return docs.select(F.col("doc_id").cast("bigint").alias("key"), row)
+        return docs.select(F.col("doc_id").cast("bigint").alias("key"), row), True
     rows = docs.select("doc_id", "text", row).join(repeated, F.col("doc_id") == F.col("again"), "left")
     key = F.when(F.col("again").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
-    return rows.select(key.alias("key"), "row")
+    return rows.select(key.alias("key"), "row"), False
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates, one with the smallest id."""
     work_dir(spark)
-    rows = keyed(docs)
+    rows, by_id = keyed(docs)
     groups = near_duplicates.near_duplicate_components(rows.select(F.col("key").alias("doc_id"), "row.text"))
-    groups = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
+    groups = groups.where("n_shingles > 0").withColumnRenamed("doc_id", "key")
+    if by_id:  # a group is named after its smallest id
+        return rows.join(groups.where("key <> component_id"), "key", "left_anti").select("row.*")
+    # Written out, as what follows reads the groups twice: their plan is long, and planning it twice over takes memory.
+    groups = groups.groupBy("key", "component_id").agg(F.count("*").alias("copies")).checkpoint()
     members = groups.join(rows.select("key", "row.doc_id").distinct(), "key")
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
     members = members.join(first, "component_id").select("key", "copies", (F.col("key") == F.col("first.key")).alias("stays")).checkpoint()
@@ -57,7 +64,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     work_dir(spark)
-    rows = keyed(docs)
+    rows, _ = keyed(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     leaks = decontamination.contaminated(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
     return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")

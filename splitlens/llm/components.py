@@ -25,10 +25,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     content = lambda x: x.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     was = content(down)
     for _ in range(max_rounds):
-        both = down.union(down.select("v", "u"))
-        least = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
-        down_next = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        down_next = down_next.distinct()
+        least = down.select(F.explode(F.array("u", "v")).alias("x"), "v").groupBy("x").agg(F.min("v").alias("m"))
+        down_next = down.join(least.withColumnRenamed("x", "v"), "v").select("u", F.col("m").alias("v")).distinct()
         least = down_next.groupBy("u").agg(F.min("v").alias("m"))
         down = (
             down_next.join(least, "u")

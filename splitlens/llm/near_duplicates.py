@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from splitlens.llm import grams
 from splitlens.llm.components import connected_components
-from splitlens.llm.tallies import BITMAP_SLOTS, bitmap, tally
+from splitlens.llm.tallies import BITMAP_SLOTS, packed_bitmap, tally
 from splitlens.session import work_dir
 
 SLOTS = 1 << 20  # counters of n-gram frequency
@@ -122,7 +122,7 @@ def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int, p
     pairs = pairs.where(can_reach(percent, "x", "y", F.lit(0))).where(can_reach(percent, "x", "y", differing_wide_bits("x", "y")))
     pairs = pairs.select("a", "b").distinct().checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(ids), bitorder="little"))
+    wanted = docs.sparkSession.sparkContext.broadcast(packed_bitmap(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in grams.slices(batches):

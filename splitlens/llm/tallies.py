@@ -46,15 +46,20 @@ def tally(rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray]
     return total.ravel()[:size]
 
 
+def packed_bitmap(values: DataFrame) -> np.ndarray:
+    """The values of ``bitmap`` as bytes of eight, the first in the lowest bit."""
+    slots = values.select(F.col(values.columns[0]).bitwiseAND(BITMAP_SLOTS - 1).alias("slot"))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
+    found = slots.groupBy(F.expr("slot div 64").alias("at")).agg(bits).toArrow()
+    words = np.zeros(BITMAP_SLOTS // 64, np.int64)
+    words[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return words.view(np.uint8)
+
+
 def bitmap(values: DataFrame) -> np.ndarray:
     """Which values of the low bits occur in a table of one bigint column.
 
     ``bitmap(x)[v & (BITMAP_SLOTS - 1)]`` holds for every v in the table and for few others, as long as
     the table has fewer rows than slots. It lets tasks drop most rows before an exact join.
     """
-    slots = values.select(F.col(values.columns[0]).bitwiseAND(BITMAP_SLOTS - 1).alias("slot"))
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
-    found = slots.groupBy(F.expr("slot div 64").alias("at")).agg(bits).toArrow()
-    words = np.zeros(BITMAP_SLOTS // 64, np.int64)
-    words[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+    return np.unpackbits(packed_bitmap(values), bitorder="little").view(bool)

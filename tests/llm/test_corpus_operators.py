@@ -154,6 +154,28 @@ def test_pipeline_tells_rows_apart_by_id_and_text(spark, tmp_path):
     assert sorted((r.doc_id, r.text or "") for r in mixed) == sorted([(1, copied), (3, ""), (3, "")])
 
 
+def test_groups_of_near_duplicates_are_computed_once(spark, monkeypatch):
+    read, components = spark.sparkContext.accumulator(0), near_duplicates.near_duplicate_components
+
+    def counted(docs):
+        def count(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        found = components(docs)
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(near_duplicates, "near_duplicate_components", counted)
+    copied = text(60)
+    rows = [(5, copied), (3, copied + " more"), (4, copied), (8, text(60)), (9, None), (10, None)]
+    for more, kept in ([], [3, 8, 9, 10]), ([(3, copied + " more"), (8, text(60))], [3, 8, 8, 9, 10]):
+        docs = spark.createDataFrame(rows + more, "doc_id bigint, text string")
+        before = read.value
+        assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == kept
+        assert read.value - before == len(rows + more)
+
+
 def test_reworded_passages_are_found_in_any_order(spark):
     items = [text(pick) for pick in (20, 30, 45, 60) for _ in range(10)]
     # Every tenth word differs; two of the passages consist of words that most texts hold.
